@@ -82,13 +82,14 @@ def spells_with_state(
     time_ms: str,
     value: str,
     gap_ms: int,
-    lateness: str,
+    lateness: str | None,
 ) -> DataFrame:
     """Streaming spells with user-defined state that expires ``gap_ms`` of event time after a spell's end.
 
     ``event_time`` is a timestamp column carrying the watermark; ``lateness``
-    is its delay and must cover how late events can arrive. Output columns:
-    key, spell_start_ms, spell_end_ms, events, amount; one row per spell, once.
+    is its delay and must cover how late events can arrive (None when ``df``
+    already has a watermark on ``event_time``). Output columns: key,
+    spell_start_ms, spell_end_ms, events, amount; one row per spell, once.
     """
 
     def step(key_values: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -130,10 +131,11 @@ def spells_with_state(
             )
 
     key_type = df.schema[key].dataType.simpleString()
+    timed = df.select(key, event_time, time_ms, value)
+    if lateness is not None:
+        timed = timed.withWatermark(event_time, lateness)
     return (
-        df.select(key, event_time, time_ms, value)
-        .withWatermark(event_time, lateness)
-        .groupBy(key)
+        timed.groupBy(key)
         .applyInPandasWithState(
             step,
             outputStructType=f"{key} {key_type}, spell_start_ms bigint, spell_end_ms bigint, events bigint, amount double",
