@@ -33,6 +33,12 @@ def reward_messages(totals: DataFrame) -> DataFrame:
     return keyed(totals, "CustomerCardNo", encode_json(F.col("TotalPurchase"), F.col("AggregatedRewards")))
 
 
+def reward_changelog(changes: DataFrame) -> DataFrame:
+    """Per-batch reward changes as published: batch id, card, totals and the JSON value sent for the card."""
+    value = encode_json(F.col("TotalPurchase"), F.col("AggregatedRewards")).alias("value")
+    return changes.select("batch_id", "CustomerCardNo", "TotalPurchase", "AggregatedRewards", value)
+
+
 def customer_rewards(spark: SparkSession, item_records: DataFrame) -> DataFrame:
     """Reward totals per PRIME card from Avro line-item records; undecodable records are skipped."""
     items = decode_item_records(spark, item_records).filter(F.col("decoded"))

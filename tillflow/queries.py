@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 
 from tillflow.plans import changelog, invoices, landed_files, line_items, rewards, sales, text, topic_health
 from tillflow.session import new_run_dir
+from tillflow.sinks.tables import read_snapshot, read_upsert
+from tillflow.streaming import jobs
+from tillflow.streaming.runner import supervise
+
+JOB_TIMEOUT_S = 3600
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -25,6 +30,10 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "invoice_records")
 
 
+def _path(tables_dir: str, name: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
 # Decoding and record hygiene ------------------------------------------------
 
 
@@ -64,8 +73,13 @@ def ingest_lag_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def land_invoices_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed invoices, one row per record, with raw text for bad records and a UTC day."""
-    return invoices.landed_invoices(_records(spark, tables_dir))
+    """The landing job run over the invoices topic; returns the day-partitioned table it wrote."""
+    run = new_run_dir(spark, "land-invoices")
+    supervise(
+        jobs.land_invoices_table(spark, _path(tables_dir, "invoice_records"), f"{run}/table", f"{run}/checkpoint", trigger="available_now"),
+        JOB_TIMEOUT_S,
+    )
+    return spark.read.parquet(f"{run}/table")
 
 
 # Flattening -----------------------------------------------------------------
@@ -84,8 +98,14 @@ def flatten_invoice_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_line_item_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The line-item table an incremental load builds from the whole topic (14 columns)."""
-    return rewards.invoice_line_items(_records(spark, tables_dir), "records")
+    """Two scheduled runs of the incremental load (the second finds nothing new); returns the table."""
+    run = new_run_dir(spark, "incremental-load")
+    for _ in range(2):
+        supervise(
+            jobs.incremental_line_item_load(spark, _path(tables_dir, "invoice_records"), f"{run}/table", f"{run}/checkpoint"),
+            JOB_TIMEOUT_S,
+        )
+    return spark.read.parquet(f"{run}/table")
 
 
 # Notifications --------------------------------------------------------------
@@ -173,8 +193,13 @@ def customer_rewards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rewards_upsert_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest reward totals per PRIME card, as the upsert table holds them."""
-    return rewards.customer_rewards(spark, table(spark, tables_dir, "item_records"))
+    """The upsert job run over the line-item topic; returns the table as a reader sees it."""
+    run = new_run_dir(spark, "rewards-upsert")
+    supervise(
+        jobs.rewards_upsert(spark, _path(tables_dir, "item_records"), f"{run}/table", f"{run}/checkpoint", trigger="available_now"),
+        JOB_TIMEOUT_S,
+    )
+    return read_upsert(spark, f"{run}/table", ["CustomerCardNo"])
 
 
 def customer_rewards_from_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -302,6 +327,16 @@ def tumbling_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.tumbling_store_sales(_records(spark, tables_dir))
 
 
+def late_aware_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The late-aware window job run over the invoices topic; returns the closed windows it appended."""
+    run = new_run_dir(spark, "late-aware-sales")
+    supervise(
+        jobs.late_aware_store_sales(spark, _path(tables_dir, "invoice_records"), f"{run}/windows", f"{run}/checkpoint", trigger="available_now"),
+        JOB_TIMEOUT_S,
+    )
+    return spark.read.parquet(f"{run}/windows")
+
+
 def sliding_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store sales in one-hour windows sliding every 15 minutes."""
     return sales.sliding_store_sales(_records(spark, tables_dir))
@@ -341,8 +376,13 @@ def join_invoices_rewards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count of every word in the text lines."""
-    return text.word_count(table(spark, tables_dir, "text_lines"))
+    """The word-count job run over the text lines as a stream; returns its snapshot table."""
+    run = new_run_dir(spark, "word-count")
+    supervise(
+        jobs.word_count(spark, _path(tables_dir, "text_lines"), f"{run}/snapshot", f"{run}/checkpoint", trigger="available_now"),
+        JOB_TIMEOUT_S,
+    )
+    return read_snapshot(spark, f"{run}/snapshot")
 
 
 def text_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

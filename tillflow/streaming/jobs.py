@@ -158,10 +158,22 @@ def rewards_snapshot(
 
 
 def rewards_upsert(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, trigger: Trigger = None, topic: str = ITEMS_TOPIC
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    trigger: Trigger = None,
+    topic: str = ITEMS_TOPIC,
+    max_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
-    """Reward totals per PRIME card kept in an upsert table: each batch's changed cards replace their rows."""
-    totals = rewards.rewards_per_card(_decoded_items(spark, source, topic).filter(F.col("decoded")))
+    """Reward totals per PRIME card kept in an upsert table: each batch's changed cards replace their rows.
+
+    The table's data folder is also the job's changelog: one row per card per
+    batch in which its totals changed, tagged with the batch id (see
+    ``tillflow.sinks.tables.read_changelog``).
+    """
+    items = line_items.decode_item_records(spark, read_topic(spark, source, topic, max_per_trigger=max_per_trigger))
+    totals = rewards.rewards_per_card(items.filter(F.col("decoded")))
     return [write_upsert(totals, sink, ["CustomerCardNo"], checkpoint, trigger=trigger, name="rewards_upsert")]
 
 
