@@ -40,9 +40,11 @@ ONE_MINUTE = "1 minute"
 REDELIVERY_WINDOW = "10 minutes"
 
 
-def word_count(spark: SparkSession, source: str, sink: str, checkpoint: str, trigger: Trigger = None) -> list[StreamingQuery]:
+def word_count(
+    spark: SparkSession, source: str, sink: str, checkpoint: str, trigger: Trigger = None, max_files: int | None = None
+) -> list[StreamingQuery]:
     """Running count of every word in a stream of text lines, kept as a snapshot table at ``sink``."""
-    counts = text.word_count(read_lines(spark, source))
+    counts = text.word_count(read_lines(spark, source, max_files=max_files))
     return [write_snapshot(counts, sink, checkpoint, trigger=trigger, name="word_count")]
 
 
