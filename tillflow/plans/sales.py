@@ -350,14 +350,20 @@ def sliding_store_sales(records: DataFrame, size: str = "60 minutes", slide: str
     )
 
 
-def approx_distinct_cards_by_store(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per store: records and a HyperLogLog++ estimate of distinct cards, in bounded memory."""
+def approx_distinct_cards_by_store(records: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per store: records and a HyperLogLog sketch estimate of distinct cards, in bounded memory.
+
+    Each store keeps one DataSketches HLL sketch of at most 2^``lg_k``
+    registers (exact while a store has few cards); partial sketches are merged
+    after the shuffle, so a store with a large share of the records costs no
+    more memory than any other.
+    """
     dec = _decoded_headers(records, ["StoreID", "CustomerCardNo"]).filter(F.col("StoreID").isNotNull())
     return reduce_by_key(
         dec,
         ["StoreID"],
         F.count(F.lit(1)).alias("invoices"),
-        F.approx_count_distinct("CustomerCardNo", rsd).cast("double").alias("est_customers"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("CustomerCardNo", lg_k)), F.lit(0)).cast("double").alias("est_customers"),
     )
 
 

@@ -32,9 +32,13 @@ def text_file_stats(lines: DataFrame) -> DataFrame:
     )
 
 
-def distinct_words_approx(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Total word pieces, exact, and a HyperLogLog++ estimate of distinct pieces, in bounded memory."""
+def distinct_words_approx(lines: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Total word pieces, exact, and a HyperLogLog sketch estimate of distinct pieces, in bounded memory.
+
+    One sketch of at most 2^``lg_k`` registers per task, merged at the end;
+    the relative standard error at the default size is about 0.4%.
+    """
     return words(lines).agg(
         F.count(F.lit(1)).alias("pieces"),
-        F.approx_count_distinct("word", rsd).cast("double").alias("est_words"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)), F.lit(0)).cast("double").alias("est_words"),
     )
