@@ -22,3 +22,13 @@ def as_text(df: DataFrame) -> DataFrame:
         "offset",
         "timestamp",
     )
+
+
+def decode_once(df: DataFrame, keep: list, expr: Column, name: str) -> DataFrame:
+    """``keep`` columns plus ``expr`` (a decoded payload) as ``name``, computed once per row.
+
+    The decoded value comes out of a one-element generator, so later filters
+    on its fields stay above it instead of being pushed down into a second
+    copy of the parse; every payload is decoded exactly once.
+    """
+    return df.select(*keep, F.explode_outer(F.array(expr)).alias(name))

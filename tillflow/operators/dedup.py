@@ -1,14 +1,16 @@
 """Deduplication: keep one row of each set of copies.
 
-Batch input uses an aggregation (``min`` of a struct ordered by the tie-break
-columns), which Spark computes partially on the map side before the shuffle.
-Streaming input uses a watermark on arrival time so that the set of seen keys
-is forgotten once no copy can still arrive.
+Batch input ranks each set of copies with a window over the key, ordered by
+the tie-break columns: one shuffle by key and one sort, with nothing done on
+the map side, which suits data where copies are rare and far apart (a map-side
+combine would sort every partition to remove almost nothing). Streaming input
+uses a watermark on arrival time so that the set of seen keys is forgotten
+once no copy can still arrive.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -20,12 +22,12 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str], count_as: st
     size of each set of copies is added under that name.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
-    aggs = [F.min(F.struct(*order, *rest)).alias("_first")]
+    copies = Window.partitionBy(*keys)
+    ranked = df.withColumn("_rank", F.row_number().over(copies.orderBy(*order)))
     if count_as:
-        aggs.append(F.count(F.lit(1)).alias(count_as))
-    picked = df.groupBy(*keys).agg(*aggs)
+        ranked = ranked.withColumn(count_as, F.count(F.lit(1)).over(copies))
     tail = [count_as] if count_as else []
-    return picked.select(*keys, *[F.col("_first")[c].alias(c) for c in order + rest], *tail)
+    return ranked.filter(F.col("_rank") == 1).select(*keys, *order, *rest, *tail)
 
 
 def drop_redeliveries(df: DataFrame, keys: list[str], arrival: str, within: str) -> DataFrame:

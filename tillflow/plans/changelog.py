@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.json_codec import decode_json, payload_text
+from tillflow.functions.records import decode_once
 from tillflow.operators.sequence import with_previous
 from tillflow.schemas import REWARD_VALUE
 
@@ -16,12 +17,11 @@ HOUR_US = 3_600_000_000
 
 def decode_reward_records(reward_records: DataFrame) -> DataFrame:
     """One row per changelog record: coordinates, update time, card and the two totals."""
-    parsed = reward_records.select(
-        "partition",
-        "offset",
-        F.col("timestamp").alias("updated_at"),
-        payload_text(F.col("key")).alias("CustomerCardNo"),
-        decode_json(payload_text(F.col("value")), REWARD_VALUE).alias("_v"),
+    parsed = decode_once(
+        reward_records,
+        ["partition", "offset", F.col("timestamp").alias("updated_at"), payload_text(F.col("key")).alias("CustomerCardNo")],
+        decode_json(payload_text(F.col("value")), REWARD_VALUE),
+        "_v",
     )
     return parsed.select(
         "partition", "offset", "updated_at", "CustomerCardNo", F.col("_v")["TotalPurchase"].alias("TotalPurchase"),

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.json_codec import bad_payload_reason, decode_json, encode_json, payload_text
+from tillflow.functions.records import decode_once
 from tillflow.operators.dedup import first_per_key
 from tillflow.operators.flatten import item_count
 from tillflow.schemas import ADDRESS_FIELDS, HEADER_FIELDS, INVOICE, invoice_schema
@@ -30,7 +31,7 @@ def decode_records(records: DataFrame, fields: list[str] | None = None, keep: li
     schema = invoice_schema(fields)
     keep = COORDINATES if keep is None else keep
     base = records.withColumn("arrival", F.col("timestamp"))
-    parsed = base.select(*keep, decode_json(payload_text(F.col("value")), schema).alias("_inv"))
+    parsed = decode_once(base, keep, decode_json(payload_text(F.col("value")), schema), "_inv")
     return parsed.select(*keep, *[F.col("_inv")[f.name].alias(f.name) for f in schema.fields])
 
 
