@@ -81,3 +81,40 @@ def changelog_audit(reward_records: DataFrame) -> DataFrame:
         F.min("updated_at").alias("first_update"),
         F.max("updated_at").alias("last_update"),
     )
+
+
+# DuckDB statements stating what the changelog queries return.
+DECODE_REWARD_RECORDS_SQL = """
+SELECT "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS updated_at,
+    CASE WHEN key IS NOT NULL THEN decode(key) END AS CustomerCardNo,
+    CASE WHEN json_type(j, '$.TotalPurchase') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.TotalPurchase') AS DOUBLE) END AS TotalPurchase,
+    CASE WHEN json_type(j, '$.AggregatedRewards') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(j, '$.AggregatedRewards') AS BIGINT) END AS AggregatedRewards
+FROM (
+    SELECT *, CASE WHEN value IS NOT NULL AND octet_length(value) > 0 AND json_valid(decode(value))
+                        AND json_type(decode(value)) = 'OBJECT' THEN decode(value) END AS j
+    FROM reward_records
+)
+"""
+
+LATEST_REWARDS_SQL = f"""
+SELECT CustomerCardNo,
+    arg_max(TotalPurchase, (updated_at, "offset", "partition")) AS TotalPurchase,
+    arg_max(AggregatedRewards, (updated_at, "offset", "partition")) AS AggregatedRewards,
+    max(updated_at) AS updated_at, count(*) AS updates
+FROM ({DECODE_REWARD_RECORDS_SQL}) GROUP BY CustomerCardNo
+"""
+
+CHANGELOG_AUDIT_SQL = f"""
+WITH ordered AS (
+    SELECT d.CustomerCardNo, d.updated_at, d.TotalPurchase, r.value,
+        lag(r.value) OVER w AS prev_value, lag(d.TotalPurchase) OVER w AS prev_purchase,
+        row_number() OVER w AS rn
+    FROM ({DECODE_REWARD_RECORDS_SQL}) d JOIN reward_records r USING ("partition", "offset")
+    WINDOW w AS (PARTITION BY d.CustomerCardNo ORDER BY d.updated_at, d."offset", d."partition")
+)
+SELECT CustomerCardNo, count(*) AS updates,
+    count(*) FILTER (WHERE rn > 1 AND value IS NOT DISTINCT FROM prev_value) AS replays,
+    count(*) FILTER (WHERE TotalPurchase < prev_purchase) AS decreases,
+    min(updated_at) AS first_update, max(updated_at) AS last_update
+FROM ordered GROUP BY CustomerCardNo
+"""

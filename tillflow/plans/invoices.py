@@ -210,3 +210,86 @@ def invoice_messages(invoices: DataFrame) -> DataFrame:
         F.col("InvoiceNumber").alias("key"),
         encode_json(*[F.col(f.name) for f in INVOICE.fields]).alias("value"),
     )
+
+
+# DuckDB statements stating what the invoice queries return, over tables
+# registered as views under their names. Each JSON field is typed by the same
+# rules as the decoder: a value of the wrong JSON type reads as null.
+
+
+def _sql_string(path: str, doc: str = "j") -> str:
+    return f"json_extract_string({doc}, '$.{path}')"
+
+
+def _sql_long(path: str, doc: str = "j") -> str:
+    return f"CASE WHEN json_type({doc}, '$.{path}') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract({doc}, '$.{path}') AS BIGINT) END"
+
+
+def _sql_int(path: str, doc: str = "j") -> str:
+    long = _sql_long(path, doc)
+    return f"CASE WHEN ({long}) BETWEEN -2147483648 AND 2147483647 THEN CAST({long} AS INTEGER) END"
+
+
+def _sql_double(path: str, doc: str = "j") -> str:
+    return (
+        f"CASE WHEN json_type({doc}, '$.{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract({doc}, '$.{path}') AS DOUBLE) "
+        f"WHEN json_type({doc}, '$.{path}') = 'VARCHAR' AND json_extract_string({doc}, '$.{path}') IN ('NaN', 'Infinity', '-Infinity') "
+        f"THEN CAST(json_extract_string({doc}, '$.{path}') AS DOUBLE) END"
+    )
+
+
+_SQL_FIELD = {"string": _sql_string, "long": _sql_long, "int": _sql_int, "double": _sql_double}
+_SQL_HEADER_TYPES = {
+    "InvoiceNumber": "string", "CreatedTime": "long", "StoreID": "string", "PosID": "string", "CashierID": "string",
+    "CustomerType": "string", "CustomerCardNo": "string", "TotalAmount": "double", "NumberOfItems": "int",
+    "PaymentMethod": "string", "CGST": "double", "SGST": "double", "CESS": "double", "DeliveryType": "string",
+}
+_SQL_HEADER = ",\n    ".join(f"{_SQL_FIELD[t](name)} AS {name}" for name, t in _SQL_HEADER_TYPES.items())
+_SQL_ITEM_TYPES = {"ItemCode": "string", "ItemDescription": "string", "ItemPrice": "double", "ItemQty": "int", "TotalValue": "double"}
+SQL_ITEM_FIELDS = ", ".join(f"{_SQL_FIELD[t](name, 'it')} AS {name}" for name, t in _SQL_ITEM_TYPES.items())
+
+# Every invoice record with its payload decoded: coordinates, the payload as
+# text when it is one JSON object (j), header fields, address fields,
+# item_count and the item list as JSON elements (items).
+DECODED_INVOICE_RECORDS_SQL = f"""
+SELECT "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS arrival, value, j,
+    {_SQL_HEADER},
+    CASE WHEN json_type(j, '$.DeliveryAddress') = 'OBJECT' THEN json_extract_string(j, '$.DeliveryAddress.City') END AS City,
+    CASE WHEN json_type(j, '$.DeliveryAddress') = 'OBJECT' THEN json_extract_string(j, '$.DeliveryAddress.State') END AS State,
+    CASE WHEN json_type(j, '$.DeliveryAddress') = 'OBJECT' THEN json_extract_string(j, '$.DeliveryAddress.PinCode') END AS PinCode,
+    json_type(j, '$.DeliveryAddress') = 'OBJECT' AS has_address,
+    CASE WHEN json_type(j, '$.InvoiceLineItems') = 'ARRAY' THEN CAST(json_array_length(j, '$.InvoiceLineItems') AS INTEGER) END AS item_count,
+    CASE WHEN json_type(j, '$.InvoiceLineItems') = 'ARRAY' THEN json_extract(j, '$.InvoiceLineItems[*]') END AS items
+FROM (
+    SELECT *, CASE WHEN value IS NOT NULL AND octet_length(value) > 0 AND json_valid(decode(value))
+                        AND json_type(decode(value)) = 'OBJECT' THEN decode(value) END AS j
+    FROM invoice_records
+)
+"""
+
+# First delivery of each invoice number: smallest arrival, then partition, then offset.
+FIRST_DELIVERIES_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY InvoiceNumber ORDER BY arrival, "partition", "offset") AS rn
+    FROM ({DECODED_INVOICE_RECORDS_SQL}) WHERE InvoiceNumber IS NOT NULL
+) WHERE rn = 1
+"""
+
+DECODE_INVOICES_SQL = f"""
+SELECT "partition", "offset", arrival, {", ".join(_SQL_HEADER_TYPES)}, City, State, PinCode, item_count
+FROM ({DECODED_INVOICE_RECORDS_SQL})
+"""
+
+BAD_INVOICE_RECORDS_SQL = """
+SELECT "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS arrival,
+    CASE WHEN value IS NOT NULL THEN decode(value) END AS raw,
+    CASE WHEN value IS NULL THEN 'null' WHEN octet_length(value) = 0 THEN 'empty' ELSE 'malformed' END AS reason
+FROM invoice_records
+WHERE value IS NULL OR octet_length(value) = 0 OR NOT json_valid(decode(value))
+    OR json_type(CASE WHEN json_valid(decode(value)) THEN decode(value) END) <> 'OBJECT'
+"""
+
+DEDUPLICATE_INVOICES_SQL = f"""
+SELECT InvoiceNumber, "partition", "offset", arrival, CreatedTime, StoreID, CustomerType, CustomerCardNo, TotalAmount
+FROM ({FIRST_DELIVERIES_SQL})
+"""

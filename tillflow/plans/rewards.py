@@ -9,7 +9,7 @@ from tillflow.functions.json_codec import encode_json
 from tillflow.functions.loyalty import LOYALTY_RATE, earned_points, reward_totals
 from tillflow.functions.records import keyed
 from tillflow.operators.flatten import flatten_items
-from tillflow.plans.invoices import decode_records, first_deliveries
+from tillflow.plans.invoices import DECODED_INVOICE_RECORDS_SQL, SQL_ITEM_FIELDS, decode_records, first_deliveries
 from tillflow.plans.line_items import decode_item_records
 from tillflow.schemas import LAYOUTS
 
@@ -109,3 +109,18 @@ def fan_out_outputs(decoded: DataFrame) -> dict[str, DataFrame]:
     items = flatten_items(decoded, "files")
     lines = keyed(items, None, encode_json(*[F.col(c) for c in LAYOUTS["files"]]))
     return {"notifications": notes, "line_items": lines}
+
+
+# DuckDB statement stating the reward totals straight from invoice records (see plans.invoices).
+
+CUSTOMER_REWARDS_FROM_INVOICES_SQL = f"""
+WITH lines AS (
+    SELECT CustomerType, CustomerCardNo, it FROM (
+        SELECT CustomerType, CustomerCardNo, unnest(items) AS it FROM ({DECODED_INVOICE_RECORDS_SQL})
+    )
+), typed AS (SELECT CustomerType, CustomerCardNo, {SQL_ITEM_FIELDS} FROM lines)
+SELECT CustomerCardNo, sum(TotalValue) AS TotalPurchase,
+    CAST(sum(CASE WHEN NOT isnan(TotalValue * 0.2) AND TotalValue * 0.2 > -2147483649 AND TotalValue * 0.2 < 2147483648
+                  THEN CAST(trunc(TotalValue * 0.2) AS INTEGER) END) AS BIGINT) AS AggregatedRewards
+FROM typed WHERE CustomerType = 'PRIME' GROUP BY CustomerCardNo
+"""

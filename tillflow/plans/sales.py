@@ -19,7 +19,13 @@ from tillflow.operators.folds import count_by_value, reduce, reduce_by_key
 from tillflow.operators.joins import TimeBound, join_streams
 from tillflow.operators.spells import spells
 from tillflow.operators.windows import window_agg
-from tillflow.plans.invoices import decode_records, deduplicated_headers, first_deliveries
+from tillflow.plans.invoices import (
+    DECODED_INVOICE_RECORDS_SQL,
+    FIRST_DELIVERIES_SQL,
+    decode_records,
+    deduplicated_headers,
+    first_deliveries,
+)
 
 DAY_MS = 86_400_000
 HOUR_MS = 3_600_000
@@ -444,3 +450,61 @@ def pair_invoices_rewards(invoice_rows: DataFrame, reward_rows: DataFrame, secon
 def join_invoices_rewards(records: DataFrame, reward_records: DataFrame, seconds: int = REWARD_PAIRING_SECONDS) -> DataFrame:
     """Invoices paired with the reward updates of their card arriving within ``seconds`` after them."""
     return pair_invoices_rewards(invoice_side(records), reward_side(reward_records), seconds)
+
+
+# DuckDB statements stating what some reports return (see plans.invoices).
+
+SALES_TOTALS_SQL = f"""
+SELECT count(*) AS records, count(InvoiceNumber) AS invoices, sum(TotalAmount) AS amount, max(TotalAmount) AS max_amount,
+    min(CreatedTime) AS first_created, max(CreatedTime) AS last_created, CAST(sum(item_count) AS BIGINT) AS items
+FROM ({DECODED_INVOICE_RECORDS_SQL})
+"""
+
+CUSTOMER_TYPE_COUNTS_SQL = f"""
+SELECT CustomerType, count(*) AS count FROM ({DECODED_INVOICE_RECORDS_SQL}) GROUP BY CustomerType
+"""
+
+STORE_SALES_SQL = f"""
+SELECT StoreID, count(*) AS invoices, sum(TotalAmount) AS amount, CAST(sum(item_count) AS BIGINT) AS items,
+    count(*) FILTER (WHERE DeliveryType = 'HOME-DELIVERY') AS home_deliveries
+FROM ({DECODED_INVOICE_RECORDS_SQL}) GROUP BY StoreID
+"""
+
+TUMBLING_STORE_SALES_SQL = f"""
+SELECT make_timestamp(CreatedTime // 900000 * 900000 * 1000) AS window_start,
+    make_timestamp((CreatedTime // 900000 + 1) * 900000 * 1000) AS window_end,
+    StoreID, count(*) AS invoices, sum(TotalAmount) AS amount
+FROM ({DECODED_INVOICE_RECORDS_SQL}) WHERE CreatedTime IS NOT NULL
+GROUP BY 1, 2, StoreID
+"""
+
+DAILY_STORE_SALES_SQL = f"""
+SELECT CAST(make_timestamp(CreatedTime * 1000) AS DATE) AS day, StoreID, count(*) AS invoices, sum(TotalAmount) AS amount,
+    CAST(sum(item_count) AS BIGINT) AS items, count(DISTINCT CustomerCardNo) AS customers, avg(TotalAmount) AS avg_basket
+FROM ({FIRST_DELIVERIES_SQL}) WHERE CreatedTime IS NOT NULL
+GROUP BY 1, StoreID
+"""
+
+CARD_PURCHASE_SUMMARY_SQL = f"""
+SELECT CustomerCardNo, count(*) AS invoices, sum(TotalAmount) AS amount,
+    make_timestamp(min(CreatedTime) * 1000) AS first_purchase, make_timestamp(max(CreatedTime) * 1000) AS last_purchase,
+    count(DISTINCT StoreID) AS stores, count(*) FILTER (WHERE CustomerType = 'PRIME') AS prime_invoices
+FROM ({FIRST_DELIVERIES_SQL}) WHERE CustomerCardNo IS NOT NULL
+GROUP BY CustomerCardNo
+"""
+
+NEW_CUSTOMERS_DAILY_SQL = f"""
+WITH card_days AS (
+    SELECT DISTINCT CustomerCardNo, CAST(make_timestamp(CreatedTime * 1000) AS DATE) AS day
+    FROM ({FIRST_DELIVERIES_SQL}) WHERE CustomerCardNo IS NOT NULL AND CreatedTime IS NOT NULL
+), firsts AS (SELECT CustomerCardNo, min(day) AS first_day FROM card_days GROUP BY CustomerCardNo)
+SELECT day, count(*) AS active_cards, count(*) FILTER (WHERE day = first_day) AS new_cards,
+    count(*) - count(*) FILTER (WHERE day = first_day) AS returning_cards
+FROM card_days JOIN firsts USING (CustomerCardNo) GROUP BY day
+"""
+
+PAYMENT_MIX_BY_STORE_SQL = f"""
+SELECT StoreID, PaymentMethod, count(*) AS invoices, sum(TotalAmount) AS amount,
+    count(*) / sum(count(*)) OVER (PARTITION BY StoreID) AS share
+FROM ({FIRST_DELIVERIES_SQL}) GROUP BY StoreID, PaymentMethod
+"""

@@ -42,3 +42,16 @@ def distinct_words_approx(lines: DataFrame, lg_k: int = 16) -> DataFrame:
         F.count(F.lit(1)).alias("pieces"),
         F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)), F.lit(0)).cast("double").alias("est_words"),
     )
+
+
+# DuckDB statements stating what the text queries return.
+WORD_COUNT_SQL = """
+SELECT word, count(*) AS count FROM (SELECT unnest(string_split(value, ' ')) AS word FROM text_lines) GROUP BY word
+"""
+
+TEXT_FILE_STATS_SQL = """
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE value = '') AS empty_lines,
+    CAST(sum(length(value) - length(replace(value, ' ', '')) + 1) AS BIGINT) AS pieces,
+    CAST(max(length(value)) AS INTEGER) AS longest_line
+FROM text_lines GROUP BY file_name
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.json_codec import bad_payload_reason
 from tillflow.functions.records import as_text
-from tillflow.plans.invoices import decode_records
+from tillflow.plans.invoices import DECODED_INVOICE_RECORDS_SQL, decode_records
 
 LATE_MS = 3_600_000
 
@@ -52,3 +52,27 @@ def ingest_lag_by_partition(records: DataFrame, late_ms: int = LATE_MS) -> DataF
         "late",
         "max_lag_ms",
     )
+
+
+# DuckDB statements stating what the topic reports return (see plans.invoices).
+TOPIC_AS_TEXT_SQL = """
+SELECT CASE WHEN key IS NOT NULL THEN decode(key) END AS key, CASE WHEN value IS NOT NULL THEN decode(value) END AS value,
+    topic, "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS "timestamp"
+FROM invoice_records
+"""
+
+DUPLICATE_DELIVERY_REPORT_SQL = f"""
+SELECT InvoiceNumber, count(*) AS deliveries, min(arrival) AS first_arrival, max(arrival) AS last_arrival,
+    count(DISTINCT "partition") AS partitions, count(DISTINCT value) AS distinct_payloads
+FROM ({DECODED_INVOICE_RECORDS_SQL}) WHERE InvoiceNumber IS NOT NULL
+GROUP BY InvoiceNumber HAVING count(*) >= 2
+"""
+
+INGEST_LAG_BY_PARTITION_SQL = f"""
+SELECT "partition", count(*) AS records, min("offset") AS first_offset, max("offset") AS last_offset,
+    max("offset") - min("offset") + 1 - count(*) AS gaps,
+    count(*) FILTER (WHERE j IS NULL) AS undecodable,
+    count(*) FILTER (WHERE epoch_ms(arrival) - CreatedTime > 3600000) AS late,
+    max(epoch_ms(arrival) - CreatedTime) AS max_lag_ms
+FROM ({DECODED_INVOICE_RECORDS_SQL}) GROUP BY "partition"
+"""
