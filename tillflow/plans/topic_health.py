@@ -76,3 +76,38 @@ SELECT "partition", count(*) AS records, min("offset") AS first_offset, max("off
     max(epoch_ms(arrival) - CreatedTime) AS max_lag_ms
 FROM ({DECODED_INVOICE_RECORDS_SQL}) GROUP BY "partition"
 """
+
+
+def store_late_arrivals(records: DataFrame, late_ms: int = LATE_MS, accuracy: int = 10_000) -> DataFrame:
+    """Per store and UTC day of creation: records, late records, their share, and lag percentiles.
+
+    Lag is arrival time minus CreatedTime in milliseconds; a record is late
+    when its lag exceeds ``late_ms``. The percentiles size the watermark delay
+    a windowed job needs to keep most records. Records without a CreatedTime
+    are left out.
+    """
+    from tillflow.plans.sales import utc_day
+
+    decoded = decode_records(records, ["StoreID", "CreatedTime"], keep=["timestamp"]).filter(F.col("CreatedTime").isNotNull())
+    lagged = decoded.select(
+        "StoreID",
+        utc_day(F.col("CreatedTime")).alias("day"),
+        (F.unix_millis(F.col("timestamp")) - F.col("CreatedTime")).alias("lag_ms"),
+    )
+    q = F.percentile_approx("lag_ms", [0.5, 0.9], accuracy)
+    out = lagged.groupBy("StoreID", "day").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("lag_ms") > F.lit(late_ms), F.lit(1))).alias("late_records"),
+        q.alias("_q"),
+        F.max("lag_ms").alias("max_lag_ms"),
+    )
+    return out.select(
+        "StoreID",
+        "day",
+        "records",
+        "late_records",
+        (F.col("late_records") / F.col("records")).alias("late_share"),
+        F.col("_q")[0].alias("p50_lag_ms"),
+        F.col("_q")[1].alias("p90_lag_ms"),
+        "max_lag_ms",
+    )

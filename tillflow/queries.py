@@ -72,6 +72,11 @@ def ingest_lag_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_health.ingest_lag_by_partition(_records(spark, tables_dir))
 
 
+def store_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late arrivals and lag percentiles per store and day, for sizing watermark delays."""
+    return topic_health.store_late_arrivals(_records(spark, tables_dir))
+
+
 def land_invoices_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landing job run over the invoices topic; returns the day-partitioned table it wrote."""
     run = new_run_dir(spark, "land-invoices")
