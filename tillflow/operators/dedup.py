@@ -14,20 +14,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_per_key(df: DataFrame, keys: list[str], order: list[str], count_as: str | None = None) -> DataFrame:
+def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Per distinct ``keys``, the row that is smallest in ``order`` (compared column by column).
 
     All other columns of ``df`` come from that row. Null keys form their own
-    group; filter them out first where they should not. With ``count_as`` the
-    size of each set of copies is added under that name.
+    group; filter them out first where they should not. Spark plans the
+    ``row_number() = 1`` filter as a group limit applied in each partition
+    before the shuffle, so even a key with a large share of the rows sends at
+    most one row per partition.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
-    copies = Window.partitionBy(*keys)
-    ranked = df.withColumn("_rank", F.row_number().over(copies.orderBy(*order)))
-    if count_as:
-        ranked = ranked.withColumn(count_as, F.count(F.lit(1)).over(copies))
-    tail = [count_as] if count_as else []
-    return ranked.filter(F.col("_rank") == 1).select(*keys, *order, *rest, *tail)
+    ranked = df.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.filter(F.col("_rank") == 1).select(*keys, *order, *rest)
 
 
 def drop_redeliveries(df: DataFrame, keys: list[str], arrival: str, within: str) -> DataFrame:
