@@ -66,7 +66,7 @@ def test_join_without_and_with_time_bound(spark):
     t = dt.datetime(2024, 1, 1, 12, 0)
     left = spark.createDataFrame([("a", t), ("a", t + dt.timedelta(minutes=4)), ("b", t)], "k string, lt timestamp")
     right = spark.createDataFrame(
-        [("a", t + dt.timedelta(minutes=5)), ("a", t + dt.timedelta(minutes=9, seconds=59)), ("b", t - dt.timedelta(seconds=1))],
+        [("a", t + dt.timedelta(minutes=5)), ("a", t + dt.timedelta(minutes=9)), ("b", t - dt.timedelta(seconds=1))],
         "rk string, rt timestamp",
     )
     assert join_streams(left, right, [("k", "rk")]).count() == 5
