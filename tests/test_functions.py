@@ -55,13 +55,14 @@ PAYLOADS = [
     b"",
     None,
     b"[1, 2]",
+    b"{'InvoiceNumber': '6'}",
 ]
 
 
 def test_bad_payload_reasons(spark):
     df = spark.createDataFrame([(p,) for p in PAYLOADS], "value binary")
     got = [r[0] for r in df.select(bad_payload_reason(F.col("value"))).collect()]
-    assert got == [None, None, None, "malformed", "malformed", "malformed", "empty", "null", "malformed"]
+    assert got == [None, None, None, "malformed", "malformed", "malformed", "empty", "null", "malformed", "malformed"]
 
 
 def test_decode_json_is_permissive_like_the_rules(spark):

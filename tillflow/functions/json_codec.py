@@ -10,6 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Spark's JSON reader accepts single-quoted strings by default; standard JSON does not.
+JSON_OPTIONS = {"allowSingleQuotes": "false"}
+
 
 def payload_text(col: Column | str) -> Column:
     """Read a binary payload as UTF-8 text; null stays null."""
@@ -28,9 +31,9 @@ def decode_json(col: Column | str, schema: T.StructType, corrupt_column: str | N
     """
     c = F.col(col) if isinstance(col, str) else col
     if corrupt_column is None:
-        return F.from_json(c, schema)
+        return F.from_json(c, schema, JSON_OPTIONS)
     widened = T.StructType(schema.fields + [T.StructField(corrupt_column, T.StringType())])
-    return F.from_json(c, widened, {"columnNameOfCorruptRecord": corrupt_column})
+    return F.from_json(c, widened, {**JSON_OPTIONS, "columnNameOfCorruptRecord": corrupt_column})
 
 
 def is_json_object(text: Column) -> Column:
@@ -40,7 +43,7 @@ def is_json_object(text: Column) -> Column:
     types (nested values come back as JSON text), and rejects everything else.
     """
     return F.when(text.isNull(), F.lit(None).cast("boolean")).otherwise(
-        F.from_json(text, T.MapType(T.StringType(), T.StringType())).isNotNull()
+        F.from_json(text, T.MapType(T.StringType(), T.StringType()), JSON_OPTIONS).isNotNull()
     )
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.functions.json_codec import JSON_OPTIONS
 from tillflow.operators.dedup import drop_redeliveries
 from tillflow.operators.flatten import flatten_items
 from tillflow.operators.spells import spells_with_state
@@ -63,7 +64,9 @@ def flatten_invoice_files(
     micro-batch on a one-minute trigger by default; with ``delete_inputs`` the
     source files are removed once their batch has committed.
     """
-    files = read_files(spark, source, "json", max_files=max_files, clean="delete" if delete_inputs else None)
+    files = read_files(
+        spark, source, "json", max_files=max_files, clean="delete" if delete_inputs else None, options=JSON_OPTIONS
+    )
     items = flatten_items(files, "files")
     return [write_files(items, sink, checkpoint, "json", trigger=trigger, name="flatten_invoice_files")]
 
