@@ -10,8 +10,6 @@ tested where no broker is available.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.schemas import TOPIC_RECORD
@@ -28,13 +26,47 @@ def _servers(location: str) -> str:
     return location[len(KAFKA_SCHEME) :].rstrip("/")
 
 
-def _folder_and_filter(location: str) -> tuple[str, str | None]:
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` is one file (not a folder), on whatever file system it lives."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(path) and fs.getFileStatus(path).isFile()
+
+
+def folder_and_filter(spark: SparkSession, location: str) -> tuple[str, str | None]:
     """A file stream needs a folder; a single file becomes its folder plus a name filter."""
-    if location.endswith(".parquet") and not os.path.isdir(location):
-        return os.path.dirname(location) or ".", os.path.basename(location)
+    if is_file(spark, location):
+        folder, name = location.rstrip("/").rsplit("/", 1) if "/" in location else (".", location)
+        return folder or "/", name
     return location, None
 
 
+def kafka_options(
+    location: str,
+    topic: str | None,
+    starting_offsets: str = "earliest",
+    max_per_trigger: int | None = None,
+    min_partitions: int | None = None,
+    bounded: bool = False,
+) -> dict[str, str]:
+    """Options for Spark's Kafka source subscribing to ``topic`` at the brokers of ``location``."""
+    if not topic:
+        raise ValueError("a Kafka location needs a topic")
+    options = {
+        "kafka.bootstrap.servers": _servers(location),
+        "subscribe": topic,
+        "startingOffsets": starting_offsets,
+    }
+    if bounded:
+        options["endingOffsets"] = "latest"
+    if max_per_trigger:
+        options["maxOffsetsPerTrigger"] = str(max_per_trigger)
+    if min_partitions:
+        options["minPartitions"] = str(min_partitions)
+    return options
+
+
 def read_topic(
     spark: SparkSession,
     location: str,
@@ -50,20 +82,9 @@ def read_topic(
     ``min_partitions`` asks Kafka for more tasks than topic partitions.
     """
     if is_kafka(location):
-        if not topic:
-            raise ValueError("a Kafka location needs a topic")
-        reader = (
-            spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", _servers(location))
-            .option("subscribe", topic)
-            .option("startingOffsets", starting_offsets)
-        )
-        if max_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
-        if min_partitions:
-            reader = reader.option("minPartitions", str(min_partitions))
-        return reader.load()
-    folder, name_filter = _folder_and_filter(location)
+        options = kafka_options(location, topic, starting_offsets, max_per_trigger, min_partitions)
+        return spark.readStream.format("kafka").options(**options).load()
+    folder, name_filter = folder_and_filter(spark, location)
     reader = spark.readStream.schema(TOPIC_RECORD)
     if name_filter:
         reader = reader.option("pathGlobFilter", name_filter)
@@ -75,17 +96,8 @@ def read_topic(
 def topic_table(spark: SparkSession, location: str, topic: str | None = None) -> DataFrame:
     """A whole topic read once as a bounded table, from the earliest to the latest offsets."""
     if is_kafka(location):
-        if not topic:
-            raise ValueError("a Kafka location needs a topic")
-        return (
-            spark.read.format("kafka")
-            .option("kafka.bootstrap.servers", _servers(location))
-            .option("subscribe", topic)
-            .option("startingOffsets", "earliest")
-            .option("endingOffsets", "latest")
-            .load()
-        )
-    folder, name_filter = _folder_and_filter(location)
+        return spark.read.format("kafka").options(**kafka_options(location, topic, bounded=True)).load()
+    folder, name_filter = folder_and_filter(spark, location)
     reader = spark.read.schema(TOPIC_RECORD)
     if name_filter:
         reader = reader.option("pathGlobFilter", name_filter)
