@@ -62,3 +62,35 @@ def test_continuous_trigger_runs(spark, workdir):
         assert q.isActive and q.exception() is None
     finally:
         q.stop()
+
+
+def test_item_dedup_and_quarantine_jobs(spark, workdir):
+    from tests.test_streaming import Topic
+
+    items = Topic(f"{workdir}/items", "invoice-items")
+    items.add([b"\x00a", b"\x00b"], key=b"1")
+    items.add([b"\x00a", b"\x02"], key=b"1", arrival_ms=MS0 + 60_000)  # one resent copy, one new payload
+    supervise(jobs.deduplicate_item_records(spark, items.folder, f"{workdir}/once", f"{workdir}/ck1", trigger="available_now"), 120)
+    assert sorted(r["value"] for r in rows(topic_table(spark, f"{workdir}/once"))) == [b"\x00a", b"\x00b", b"\x02"]
+
+    records = Topic(f"{workdir}/records")
+    records.add([invoice("1", MS0), b"", None, b"{bad", b'{"InvoiceNumber":"2","TotalAmount":"x"}'])
+    supervise(jobs.quarantine_bad_invoices(spark, records.folder, f"{workdir}/main", f"{workdir}/q", f"{workdir}/ck2", trigger="available_now"), 120)
+    assert sorted(r["reason"] for r in rows(spark.read.parquet(f"{workdir}/q"))) == ["empty", "malformed", "null"]
+    assert sorted(r["offset"] for r in rows(spark.read.parquet(f"{workdir}/main"))) == [0, 4]
+
+
+def test_batch_publish_jobs_and_command_line(spark, workdir, odd_dir):
+    jobs.publish_invoices_json(spark, f"{odd_dir}/invoices.parquet", f"{workdir}/json")
+    assert topic_table(spark, f"{workdir}/json").count() == spark.read.parquet(f"{odd_dir}/invoices.parquet").count()
+    assert jobs.main(["publish-line-items-csv", "--source", f"{odd_dir}/invoices.parquet", "--sink", f"{workdir}/csv"]) == 0
+    assert topic_table(spark, f"{workdir}/csv").count() > 0
+    lines = f"{workdir}/lines"
+    os.makedirs(lines)
+    with open(f"{lines}/a.txt", "w") as f:
+        f.write("x y\nx\n")
+    args = ["word-count", "--source", lines, "--sink", f"{workdir}/wc", "--checkpoint", f"{workdir}/ck", "--trigger", "available_now"]
+    assert jobs.main(args) == 0
+    from tillflow.sinks.tables import read_snapshot
+
+    assert {r["word"]: r["count"] for r in rows(read_snapshot(spark, f"{workdir}/wc"))} == {"x": 2, "y": 1}

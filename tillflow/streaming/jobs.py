@@ -28,7 +28,7 @@ from tillflow.operators.windows import window_agg
 from tillflow.plans import invoices, line_items, rewards, sales, text
 from tillflow.sinks.files import write_files
 from tillflow.sinks.tables import write_snapshot, write_upsert
-from tillflow.sinks.topics import write_topic
+from tillflow.sinks.topics import publish_table, write_topic
 from tillflow.sources.files import read_files, read_lines
 from tillflow.sources.topics import is_kafka, read_topic
 from tillflow.streaming.runner import Trigger, start, supervise
@@ -369,6 +369,61 @@ def quarantine_and_validate(
     return [start(records.writeStream.foreachBatch(route), checkpoint, trigger=trigger, name="invoice_validation")]
 
 
+def deduplicate_item_records(
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    trigger: Trigger = None,
+    within: str = REDELIVERY_WINDOW,
+    topic: str = ITEMS_TOPIC,
+) -> list[StreamingQuery]:
+    """Line-item records with resent copies (equal key and value bytes) dropped; copies remembered for ``within``.
+
+    Records pass through undecoded, so undecodable payloads are deduplicated
+    like the others. The size of each set of copies is a batch report
+    (``plans.line_items.deduplicate_item_records``).
+    """
+    records = read_topic(spark, source, topic)
+    once = drop_redeliveries(records, ["key", "value"], "timestamp", within)
+    return [write_topic(once.select("key", "value"), sink, topic, checkpoint, trigger=trigger, name="deduplicate_item_records")]
+
+
+def quarantine_bad_invoices(
+    spark: SparkSession, source: str, sink: str, quarantine: str, checkpoint: str, trigger: Trigger = None
+) -> list[StreamingQuery]:
+    """Route each batch: undecodable records to the quarantine table, every other record on unchanged.
+
+    Both outputs of a batch are written in the same run, each batch to its own
+    folders, so a replayed batch rewrites them rather than adding copies.
+    """
+    records = read_topic(spark, source, INVOICES_TOPIC)
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            part = f"batch_id={batch_id}"
+            invoices.bad_records(batch).write.mode("overwrite").parquet(f"{quarantine}/{part}")
+            invoices.good_records(batch).write.mode("overwrite").parquet(f"{sink}/{part}")
+        finally:
+            batch.unpersist()
+
+    return [start(records.writeStream.foreachBatch(route), checkpoint, trigger=trigger, name="quarantine_bad_invoices")]
+
+
+def publish_invoices_json(spark: SparkSession, source: str, sink: str, topic: str = INVOICES_TOPIC) -> None:
+    """Batch job: publish a typed invoice table (Parquet) as JSON records keyed by InvoiceNumber.
+
+    At least once: running it again sends every record again.
+    """
+    publish_table(invoices.invoice_messages(spark.read.parquet(source)), sink, topic)
+
+
+def publish_line_items_csv(spark: SparkSession, source: str, sink: str, topic: str = "invoice-items-csv") -> None:
+    """Batch job: flatten a typed invoice table and publish each line item as a CSV record keyed by invoice."""
+    publish_table(line_items.csv_messages(line_items.typed_line_items(spark.read.parquet(source))), sink, topic)
+
+
 JOBS = {
     "word-count": word_count,
     "flatten-invoice-files": flatten_invoice_files,
@@ -386,24 +441,39 @@ JOBS = {
     "low-latency-notifications": low_latency_notifications,
     "late-aware-store-sales": late_aware_store_sales,
     "card-activity-spells": card_activity_spells,
+    "deduplicate-item-records": deduplicate_item_records,
+}
+
+BATCH_JOBS = {
+    "publish-invoices-json": publish_invoices_json,
+    "publish-line-items-csv": publish_line_items_csv,
 }
 
 
 def main(argv: list[str] | None = None) -> int:
     """Run one job until its queries end (or forever for continuing triggers)."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(JOBS) + ["invoice-fan-out", "rewards-from-invoices", "join-invoices-rewards", "invoice-validation"])
+    two_sided = ["invoice-fan-out", "rewards-from-invoices", "join-invoices-rewards", "invoice-validation", "quarantine-bad-invoices"]
+    parser.add_argument("job", choices=sorted(JOBS) + sorted(BATCH_JOBS) + two_sided)
     parser.add_argument("--source", required=True, help="input folder, file or kafka://servers")
     parser.add_argument("--sink", required=True, help="output folder or kafka://servers")
-    parser.add_argument("--checkpoint", required=True, help="checkpoint folder shared by the cluster")
+    parser.add_argument("--checkpoint", help="checkpoint folder shared by the cluster (streaming jobs)")
     parser.add_argument("--second-source", help="the reward topic for join-invoices-rewards")
-    parser.add_argument("--second-sink", help="line-item sink for invoice-fan-out, item topic for rewards-from-invoices, quarantine for invoice-validation")
+    parser.add_argument(
+        "--second-sink",
+        help="line-item sink for invoice-fan-out, item topic for rewards-from-invoices, quarantine for invoice-validation and quarantine-bad-invoices",
+    )
     parser.add_argument("--trigger", default=None, help="available_now, once, an interval such as '1 minute', or none")
     args = parser.parse_args(argv)
 
     from tillflow.session import build_session
 
     spark = build_session(f"tillflow-{args.job}")
+    if args.job in BATCH_JOBS:
+        BATCH_JOBS[args.job](spark, args.source, args.sink)
+        return 0
+    if not args.checkpoint:
+        parser.error("streaming jobs need --checkpoint")
     trigger = args.trigger
     kw = {} if trigger is None else {"trigger": trigger}
     if args.job == "invoice-fan-out":
@@ -414,6 +484,8 @@ def main(argv: list[str] | None = None) -> int:
         queries = join_invoices_rewards(spark, args.source, args.second_source, args.sink, args.checkpoint, **kw)
     elif args.job == "invoice-validation":
         queries = quarantine_and_validate(spark, args.source, args.sink, args.second_sink, args.checkpoint, **kw)
+    elif args.job == "quarantine-bad-invoices":
+        queries = quarantine_bad_invoices(spark, args.source, args.sink, args.second_sink, args.checkpoint, **kw)
     elif args.job in ("incremental-line-item-load", "low-latency-notifications"):
         queries = JOBS[args.job](spark, args.source, args.sink, args.checkpoint)
     else:
