@@ -67,6 +67,7 @@ def test_continuous_trigger_runs(spark, workdir):
 def test_item_dedup_and_quarantine_jobs(spark, workdir):
     from tests.test_streaming import Topic
 
+    # Made-up line-item payloads (short Avro strings and a null field).
     items = Topic(f"{workdir}/items", "invoice-items")
     items.add([b"\x00a", b"\x00b"], key=b"1")
     items.add([b"\x00a", b"\x02"], key=b"1", arrival_ms=MS0 + 60_000)  # one resent copy, one new payload
@@ -74,6 +75,7 @@ def test_item_dedup_and_quarantine_jobs(spark, workdir):
     assert sorted(r["value"] for r in rows(topic_table(spark, f"{workdir}/once"))) == [b"\x00a", b"\x00b", b"\x02"]
 
     records = Topic(f"{workdir}/records")
+    # Made-up records, some deliberately broken.
     records.add([invoice("1", MS0), b"", None, b"{bad", b'{"InvoiceNumber":"2","TotalAmount":"x"}'])
     supervise(jobs.quarantine_bad_invoices(spark, records.folder, f"{workdir}/main", f"{workdir}/q", f"{workdir}/ck2", trigger="available_now"), 120)
     assert sorted(r["reason"] for r in rows(spark.read.parquet(f"{workdir}/q"))) == ["empty", "malformed", "null"]

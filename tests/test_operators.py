@@ -19,6 +19,7 @@ from tests.conftest import rows
 
 @pytest.fixture
 def events(spark):
+    """Made-up events."""
     t = dt.datetime(2024, 1, 1, 0, 0)
     data = [
         (1, t, 10, "view", 1.0),

@@ -219,6 +219,7 @@ def _json_file(folder, index, lines):
 
 def test_flatten_files_takes_one_file_per_batch_and_resumes(spark, workdir):
     src, out, ckpt = f"{workdir}/landing", f"{workdir}/out", f"{workdir}/ckpt"
+    # Made-up landed files with a blank and a deliberately broken line.
     files = [
         [invoice("1", MS0, values=(1.0, 2.0)).decode(), "", invoice("2", MS0, values=()).decode()],
         [invoice("3", MS0, values=(3.0,)).decode(), "{broken"],
@@ -239,6 +240,7 @@ def test_flatten_files_takes_one_file_per_batch_and_resumes(spark, workdir):
 
 def test_incremental_load_adds_only_new_records(spark, workdir):
     topic, table, ckpt = Topic(f"{workdir}/t"), f"{workdir}/table", f"{workdir}/ckpt"
+    # Made-up records; the second is deliberately truncated.
     first = [invoice("1", MS0, values=(1.0, 2.0)), b"{truncated", None]
     second = [invoice("2", MS0, values=(3.0,)), invoice("1", MS0, values=(1.0, 2.0))]
     topic.add(first)
@@ -252,6 +254,7 @@ def test_incremental_load_adds_only_new_records(spark, workdir):
 
 def test_land_invoices_partitions_by_day_with_a_null_day(spark, workdir):
     topic, table, ckpt = Topic(f"{workdir}/t"), f"{workdir}/table", f"{workdir}/ckpt"
+    # Made-up records; "PING {" is deliberately not JSON.
     topic.add([invoice("1", MS0), invoice("2", MS0 + 30 * HOUR), b"PING {", b'{"InvoiceNumber":"3"}'])
     supervise(jobs.land_invoices_table(spark, topic.folder, table, ckpt, trigger="available_now"), 120)
     assert sorted(n for n in os.listdir(table) if n.startswith("day=")) == [
@@ -272,6 +275,7 @@ def test_validation_routes_every_record_once(spark, workdir):
 
     bad_total = taxed("2")
     bad_total["InvoiceLineItems"][0]["TotalValue"] = 99.0
+    # Made-up records: one valid, one with a wrong total, three that do not decode.
     topic.add([json.dumps(taxed("1")).encode(), json.dumps(bad_total).encode(), b"", None, b"{x"])
     queries = jobs.quarantine_and_validate(spark, topic.folder, f"{workdir}/valid", f"{workdir}/q", f"{workdir}/ckpt", trigger="available_now")
     supervise(queries, 120)
