@@ -18,6 +18,7 @@ import sys
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,6 +76,29 @@ def _merge(intervals: list[list], gap_ms: int) -> list[list]:
     return merged
 
 
+def _segments(times: np.ndarray, amounts: np.ndarray, gap_ms: int) -> list[list]:
+    """Events folded into [start, end, events, amount, has_amount] runs with gaps of at most ``gap_ms``.
+
+    Vectorised, so a key with many events in one micro-batch costs a sort,
+    not a Python loop per event.
+    """
+    if len(times) == 0:
+        return []
+    order = np.argsort(times, kind="stable")
+    t = times[order]
+    a = amounts[order]
+    has = ~np.isnan(a)
+    starts = np.concatenate(([0], np.flatnonzero(np.diff(t) > gap_ms) + 1))
+    ends = np.concatenate((starts[1:], [len(t)])) - 1
+    counts = np.diff(np.concatenate((starts, [len(t)])))
+    sums = np.add.reduceat(np.where(has, a, 0.0), starts)
+    flags = np.logical_or.reduceat(has, starts)
+    return [
+        [int(t[s]), int(t[e]), int(c), float(total), bool(flag)]
+        for s, e, c, total, flag in zip(starts, ends, counts, sums, flags)
+    ]
+
+
 def spells_with_state(
     df: DataFrame,
     key: str,
@@ -98,10 +122,12 @@ def spells_with_state(
             starts, ends, counts, amounts, flags = state.get
             spells_now = [list(t) for t in zip(starts, ends, counts, amounts, flags)]
         if not state.hasTimedOut:
-            for batch in batches:
-                for t, v in zip(batch[time_ms].tolist(), batch[value].tolist()):
-                    has = v is not None and not pd.isna(v)
-                    spells_now.append([int(t), int(t), 1, float(v) if has else 0.0, has])
+            frames = list(batches)
+            if frames:
+                rows = pd.concat(frames, ignore_index=True)
+                times = rows[time_ms].to_numpy(dtype="int64")
+                amounts = pd.to_numeric(rows[value], errors="coerce").to_numpy(dtype="float64")
+                spells_now.extend(_segments(times, amounts, gap_ms))
         spells_now = _merge(spells_now, gap_ms)
         watermark = state.getCurrentWatermarkMs()
         closed = [s for s in spells_now if watermark > s[1] + gap_ms]
