@@ -16,7 +16,7 @@ from tillflow.plans import changelog, invoices, landed_files, line_items, reward
 from tillflow.session import new_run_dir
 from tillflow.sinks.tables import read_snapshot, read_upsert
 from tillflow.streaming import jobs
-from tillflow.streaming.runner import supervise
+from tillflow.streaming.runner import state_width, supervise
 
 JOB_TIMEOUT_S = 3600
 
@@ -34,6 +34,13 @@ def _path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def _run(spark: SparkSession, start_job, timeout_s: float = JOB_TIMEOUT_S) -> None:
+    """Start a job with as many state partitions as the session has task slots, and wait for it."""
+    with state_width(spark, spark.sparkContext.defaultParallelism):
+        queries = start_job()
+    supervise(queries, timeout_s)
+
+
 # Decoding and record hygiene ------------------------------------------------
 
 
@@ -80,8 +87,9 @@ def store_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def land_invoices_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landing job run over the invoices topic; returns the day-partitioned table it wrote."""
     run = new_run_dir(spark, "land-invoices")
-    supervise(
-        jobs.land_invoices_table(spark, _path(tables_dir, "invoice_records"), f"{run}/table", f"{run}/checkpoint", trigger="available_now"),
+    _run(
+        spark,
+        lambda: jobs.land_invoices_table(spark, _path(tables_dir, "invoice_records"), f"{run}/table", f"{run}/checkpoint", trigger="available_now"),
         JOB_TIMEOUT_S,
     )
     return spark.read.parquet(f"{run}/table")
@@ -106,10 +114,7 @@ def incremental_line_item_load(spark: SparkSession, tables_dir: str) -> DataFram
     """Two scheduled runs of the incremental load (the second finds nothing new); returns the table."""
     run = new_run_dir(spark, "incremental-load")
     for _ in range(2):
-        supervise(
-            jobs.incremental_line_item_load(spark, _path(tables_dir, "invoice_records"), f"{run}/table", f"{run}/checkpoint"),
-            JOB_TIMEOUT_S,
-        )
+        _run(spark, lambda: jobs.incremental_line_item_load(spark, _path(tables_dir, "invoice_records"), f"{run}/table", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/table")
 
 
@@ -200,8 +205,9 @@ def customer_rewards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rewards_upsert_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The upsert job run over the line-item topic; returns the table as a reader sees it."""
     run = new_run_dir(spark, "rewards-upsert")
-    supervise(
-        jobs.rewards_upsert(spark, _path(tables_dir, "item_records"), f"{run}/table", f"{run}/checkpoint", trigger="available_now"),
+    _run(
+        spark,
+        lambda: jobs.rewards_upsert(spark, _path(tables_dir, "item_records"), f"{run}/table", f"{run}/checkpoint", trigger="available_now"),
         JOB_TIMEOUT_S,
     )
     return read_upsert(spark, f"{run}/table", ["CustomerCardNo"])
@@ -335,8 +341,9 @@ def tumbling_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_aware_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The late-aware window job run over the invoices topic; returns the closed windows it appended."""
     run = new_run_dir(spark, "late-aware-sales")
-    supervise(
-        jobs.late_aware_store_sales(spark, _path(tables_dir, "invoice_records"), f"{run}/windows", f"{run}/checkpoint", trigger="available_now"),
+    _run(
+        spark,
+        lambda: jobs.late_aware_store_sales(spark, _path(tables_dir, "invoice_records"), f"{run}/windows", f"{run}/checkpoint", trigger="available_now"),
         JOB_TIMEOUT_S,
     )
     return spark.read.parquet(f"{run}/windows")
@@ -383,8 +390,9 @@ def join_invoices_rewards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The word-count job run over the text lines as a stream; returns its snapshot table."""
     run = new_run_dir(spark, "word-count")
-    supervise(
-        jobs.word_count(spark, _path(tables_dir, "text_lines"), f"{run}/snapshot", f"{run}/checkpoint", trigger="available_now"),
+    _run(
+        spark,
+        lambda: jobs.word_count(spark, _path(tables_dir, "text_lines"), f"{run}/snapshot", f"{run}/checkpoint", trigger="available_now"),
         JOB_TIMEOUT_S,
     )
     return read_snapshot(spark, f"{run}/snapshot")

@@ -40,16 +40,22 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, staged tables and written lineage cuts go below it,
-    so that every executor and a restarted driver see the same files.
+    so that every executor and a restarted driver see the same files. A
+    session running on one machine (``local`` master) without the setting gets
+    a fresh temporary folder, recorded on the session; on a cluster the
+    setting is required, since no machine-local folder is shared.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="tillflow-")
+        spark.sparkContext.setCheckpointDir(root)
+        spark.conf.set("spark.checkpoint.dir", root)
+        return root
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:

@@ -16,8 +16,10 @@ state; restarting on the same folder resumes without loss or repeats.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from contextlib import contextmanager
 from typing import Union
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 Trigger = Union[None, str, tuple]
@@ -56,6 +58,26 @@ def start(
     return writer.start(path) if path else writer.start()
 
 
+@contextmanager
+def state_width(spark: SparkSession, partitions: int | None):
+    """Within the block, new streaming queries get ``partitions`` shuffle (and state) partitions.
+
+    A stateful query's shuffle width is fixed by its first start and kept in
+    its checkpoint; restarts ignore the setting. The session value is
+    restored on leaving the block.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def wait_all(queries: Iterable[StreamingQuery], timeout_s: float | None = None) -> None:
     """Wait for every query to end (for draining triggers); on the first failure stop all and raise it."""
     queries = list(queries)
