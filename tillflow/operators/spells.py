@@ -15,7 +15,6 @@ where they belong, as long as they are within the watermark delay.
 from __future__ import annotations
 
 import sys
-
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,12 +22,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
 from tillflow._shipping import ship_by_value
 
 ship_by_value(sys.modules[__name__])
 
-SPELL_COLUMNS = ["spell_start_ms", "spell_end_ms", "events", "amount"]
-
 
 def spells(df: DataFrame, key: str, time_ms: str, value: str, gap_ms: int) -> DataFrame:
     """Batch spells per ``key`` over epoch-millisecond ``time_ms``: a gap of exactly ``gap_ms`` continues.

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.operators.flatten import flatten_items
 from tillflow.plans import changelog, invoices, landed_files, line_items, rewards, sales, text, topic_health
 from tillflow.session import new_run_dir
 from tillflow.sinks.tables import read_snapshot, read_upsert
@@ -21,19 +22,19 @@ from tillflow.streaming.runner import state_width, supervise
 JOB_TIMEOUT_S = 3600
 
 
+def _path(tables_dir: str, name: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table of the folder."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(_path(tables_dir, name))
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "invoice_records")
 
 
-def _path(tables_dir: str, name: str) -> str:
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
-
-
 def _run(spark: SparkSession, start_job, timeout_s: float = JOB_TIMEOUT_S) -> None:
     """Start a job with as many state partitions as the session has task slots, and wait for it."""
     with state_width(spark, spark.sparkContext.defaultParallelism):
@@ -90,7 +91,6 @@ def land_invoices_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     _run(
         spark,
         lambda: jobs.land_invoices_table(spark, _path(tables_dir, "invoice_records"), f"{run}/table", f"{run}/checkpoint", trigger="available_now"),
-        JOB_TIMEOUT_S,
     )
     return spark.read.parquet(f"{run}/table")
 
@@ -100,8 +100,6 @@ def land_invoices_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flatten_typed_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed invoice table flattened to 15-column line items."""
-    from tillflow.operators.flatten import flatten_items
-
     return flatten_items(table(spark, tables_dir, "invoices"), "files")
 
 
@@ -208,7 +206,6 @@ def rewards_upsert_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     _run(
         spark,
         lambda: jobs.rewards_upsert(spark, _path(tables_dir, "item_records"), f"{run}/table", f"{run}/checkpoint", trigger="available_now"),
-        JOB_TIMEOUT_S,
     )
     return read_upsert(spark, f"{run}/table", ["CustomerCardNo"])
 
@@ -344,7 +341,6 @@ def late_aware_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     _run(
         spark,
         lambda: jobs.late_aware_store_sales(spark, _path(tables_dir, "invoice_records"), f"{run}/windows", f"{run}/checkpoint", trigger="available_now"),
-        JOB_TIMEOUT_S,
     )
     return spark.read.parquet(f"{run}/windows")
 
@@ -393,7 +389,6 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     _run(
         spark,
         lambda: jobs.word_count(spark, _path(tables_dir, "text_lines"), f"{run}/snapshot", f"{run}/checkpoint", trigger="available_now"),
-        JOB_TIMEOUT_S,
     )
     return read_snapshot(spark, f"{run}/snapshot")
 
