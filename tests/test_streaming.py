@@ -322,3 +322,21 @@ def test_text_plans_run_on_streams(spark, workdir):
     counts.awaitTermination(60)
     assert {r["word"]: r["count"] for r in rows(spark.table("wc_test"))} == {"a": 2, "b": 1}
     assert F is not None
+
+
+def test_incremental_load_killed_midway_then_rerun(spark, workdir):
+    import time
+
+    topic, table, ckpt = Topic(f"{workdir}/t"), f"{workdir}/table", f"{workdir}/ckpt"
+    payloads = [[invoice(f"{f}{i}", MS0, values=(1.0, 2.0)) for i in range(3)] for f in range(6)]
+    for batch in payloads:
+        topic.add(batch)
+    (query,) = jobs.incremental_line_item_load(spark, topic.folder, table, ckpt, max_per_trigger=1)
+    deadline = time.monotonic() + 120
+    while query.isActive and (query.lastProgress or {}).get("batchId", -1) < 1 and time.monotonic() < deadline:
+        time.sleep(0.2)
+    query.stop()  # killed after two committed batches
+    supervise(jobs.incremental_line_item_load(spark, topic.folder, table, ckpt, max_per_trigger=1), 180)
+    landed = spark.read.parquet(table)
+    assert landed.count() == 6 * 3 * 2
+    assert landed.select("InvoiceNumber", "ItemCode").distinct().count() == 6 * 3 * 2

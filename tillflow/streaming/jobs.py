@@ -232,9 +232,16 @@ def customer_rewards_deduplicated(
     return [write_snapshot(totals, sink, checkpoint, trigger=trigger, name="customer_rewards_deduplicated")]
 
 
-def incremental_line_item_load(spark: SparkSession, source: str, sink: str, checkpoint: str) -> list[StreamingQuery]:
-    """One scheduled run: drain the new invoice records into the 14-column line-item table, then stop."""
-    items = rewards.invoice_line_items(read_topic(spark, source, INVOICES_TOPIC), "records")
+def incremental_line_item_load(
+    spark: SparkSession, source: str, sink: str, checkpoint: str, max_per_trigger: int | None = None
+) -> list[StreamingQuery]:
+    """One scheduled run: drain the new invoice records into the 14-column line-item table, then stop.
+
+    The file sink commits each batch once, so a run killed midway and started
+    again resumes after the last committed batch, with no gaps or copies.
+    """
+    records = read_topic(spark, source, INVOICES_TOPIC, max_per_trigger=max_per_trigger)
+    items = rewards.invoice_line_items(records, "records")
     return [write_files(items, sink, checkpoint, "parquet", trigger="available_now", name="incremental_line_item_load")]
 
 
