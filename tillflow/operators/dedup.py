@@ -33,7 +33,9 @@ def drop_redeliveries(df: DataFrame, keys: list[str], arrival: str, within: str)
 
     State is bounded by the watermark; a copy arriving later than ``within``
     after the watermark would pass again, so ``within`` must cover the
-    redelivery delay.
+    redelivery delay. Copies that land in the same micro-batch are not ordered
+    by arrival, so where the kept copy's own coordinates matter (not just its
+    payload) the batch plan ``first_per_key`` states the rule exactly.
     """
     return df.withWatermark(arrival, within).dropDuplicatesWithinWatermark(keys)
 
