@@ -136,7 +136,7 @@ def validation_flags(decoded: DataFrame) -> list[Column]:
     item_sum = F.coalesce(F.aggregate(values, F.lit(0.0), lambda acc, v: acc + F.coalesce(v, F.lit(0.0))), F.lit(0.0))
     bad_value = F.coalesce(F.exists(values, lambda v: v.isNull() | F.isnan(v)), F.lit(False))
     amount = F.col("TotalAmount")
-    n_items = F.coalesce(F.size(items), F.lit(0))
+    n_items = F.when(items.isNotNull(), F.size(items)).otherwise(F.lit(0))
 
     def off(value: Column, rate: float, tolerance: float) -> Column:
         return F.coalesce(F.abs(value - amount * F.lit(rate)) > F.lit(tolerance), F.lit(False))
@@ -154,7 +154,7 @@ def validation_flags(decoded: DataFrame) -> list[Column]:
     bad_type = ~F.coalesce(F.col("CustomerType").isin(VALID_CUSTOMER_TYPES), F.lit(False))
     no_card = F.col("CustomerCardNo").isNull()
     no_address = F.coalesce(F.col("DeliveryType") == "HOME-DELIVERY", F.lit(False)) & F.col("DeliveryAddress").isNull()
-    no_items = items.isNull() | (F.size(items) == 0)
+    no_items = F.when(items.isNull(), F.lit(True)).otherwise(F.size(items) == 0)
     flags = [total_mismatch, count_mismatch, tax_mismatch, bad_type, no_card, no_address, no_items]
     return [F.coalesce(f, F.lit(True)).alias(name) for f, name in zip(flags, FLAG_COLUMNS)]
 
