@@ -340,3 +340,19 @@ def test_incremental_load_killed_midway_then_rerun(spark, workdir):
     landed = spark.read.parquet(table)
     assert landed.count() == 6 * 3 * 2
     assert landed.select("InvoiceNumber", "ItemCode").distinct().count() == 6 * 3 * 2
+
+
+def test_compacted_upsert_table_reads_the_same(spark, workdir):
+    from tillflow.sinks.tables import compact_upsert
+
+    path = f"{workdir}/t"
+    write = batch_writer(path)
+    schema = "CustomerCardNo string, TotalPurchase double, AggregatedRewards bigint"
+    write(spark.createDataFrame([("c1", 1.0, 0), ("c2", 5.0, 1), (None, 2.0, 0)], schema), 0)
+    write(spark.createDataFrame([("c1", 3.0, 0)], schema), 1)
+    assert compact_upsert(spark, path, ["CustomerCardNo"]) == 1
+    assert compact_upsert(spark, path, ["CustomerCardNo"]) == 1  # nothing new: no second base
+    write(spark.createDataFrame([("c2", 4.0, 0), ("c3", 9.0, 1)], schema), 2)
+    write(spark.createDataFrame([("c1", 3.0, 0)], schema), 1)  # a replayed batch already in the base
+    got = {r["CustomerCardNo"]: r["TotalPurchase"] for r in rows(read_upsert(spark, path, ["CustomerCardNo"]))}
+    assert got == {"c1": 3.0, "c2": 4.0, "c3": 9.0, None: 2.0}
