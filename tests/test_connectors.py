@@ -96,3 +96,18 @@ def test_batch_publish_jobs_and_command_line(spark, workdir, odd_dir):
     from tillflow.sinks.tables import read_snapshot
 
     assert {r["word"]: r["count"] for r in rows(read_snapshot(spark, f"{workdir}/wc"))} == {"x": 2, "y": 1}
+
+
+def test_wait_any_stops_the_rest_and_raises(spark, workdir):
+    from tillflow.streaming.runner import wait_any
+
+    good = spark.readStream.format("rate").option("rowsPerSecond", "1").load()
+    keep_running = start(good.writeStream.format("memory").queryName("runs_on"), f"{workdir}/c1")
+
+    def fail(batch, batch_id):
+        raise RuntimeError("made-up failure for the test")
+
+    failing = start(good.writeStream.foreachBatch(fail), f"{workdir}/c2")
+    with pytest.raises(Exception):
+        wait_any([keep_running, failing], timeout_s=60)
+    assert not keep_running.isActive and not failing.isActive

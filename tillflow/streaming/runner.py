@@ -91,21 +91,26 @@ def wait_all(queries: Iterable[StreamingQuery], timeout_s: float | None = None)
         raise
 
 
-def wait_any(queries: Iterable[StreamingQuery], timeout_s: float | None = None) -> None:
-    """Block until any query ends; then stop the others, and raise the error if one failed."""
+def wait_any(queries: Iterable[StreamingQuery], timeout_s: float | None = None, poll_s: float = 0.5) -> None:
+    """Block until any of ``queries`` ends; then stop the others, and raise the error if one failed.
+
+    Only the given queries are watched, not every query of the session.
+    """
+    import time
+
     queries = list(queries)
-    if not queries:
-        return
-    spark = queries[0].sparkSession
+    deadline = None if timeout_s is None else time.monotonic() + timeout_s
     try:
-        if timeout_s:
-            spark.streams.awaitAnyTermination(timeout_s)
-        else:
-            spark.streams.awaitAnyTermination()
+        while all(q.isActive for q in queries):
+            if deadline is not None and time.monotonic() > deadline:
+                raise TimeoutError(f"no query ended within {timeout_s} s")
+            try:
+                queries[0].awaitTermination(poll_s)
+            except Exception:
+                break
     finally:
-        failed = [q for q in queries if not q.isActive and q.exception() is not None]
         stop_all(queries)
-        spark.streams.resetTerminated()
+    failed = [q for q in queries if q.exception() is not None]
     if failed:
         raise failed[0].exception()
 
