@@ -78,19 +78,6 @@ def state_width(spark: SparkSession, partitions: int | None):
         spark.conf.set(key, before)
 
 
-def wait_all(queries: Iterable[StreamingQuery], timeout_s: float | None = None) -> None:
-    """Wait for every query to end (for draining triggers); on the first failure stop all and raise it."""
-    queries = list(queries)
-    try:
-        for q in queries:
-            finished = q.awaitTermination(timeout_s) if timeout_s else q.awaitTermination()
-            if finished is False:
-                raise TimeoutError(f"query {q.name or q.id} did not finish in {timeout_s} s")
-    except Exception:
-        stop_all(queries)
-        raise
-
-
 def wait_any(queries: Iterable[StreamingQuery], timeout_s: float | None = None, poll_s: float = 0.5) -> None:
     """Block until any of ``queries`` ends; then stop the others, and raise the error if one failed.
 
