@@ -104,3 +104,59 @@ def test_stateful_agg_keeps_running_state(spark, tmp_path):
     assert {r["k"]: r["total"] for r in rows(spark.table("stateful_test"))} == {"a": 3, "b": 3}
     with pytest.raises(ValueError):
         stateful_agg(stream, ["k"], step, "k string", "x long", timeout="soon")
+
+
+def test_deduplicate_and_bounded_state(spark, events, tmp_path):
+    from tillflow.operators.dedup import deduplicate
+    from tillflow.operators.windows import bounded_state
+
+    doubled = union_streams(events, events)
+    assert deduplicate(doubled, ["event_id"]).count() == 4
+    folder = tmp_path / "ev"
+    events.write.parquet(str(folder))
+    stream = spark.readStream.schema(events.schema).parquet(str(folder))
+    once = deduplicate(stream.unionByName(stream), ["event_id"], within="10 minutes", arrival="ts")
+    q = once.writeStream.format("memory").queryName("dedup_within").trigger(availableNow=True).option(
+        "checkpointLocation", str(tmp_path / "ck")
+    ).start()
+    q.awaitTermination(120)
+    assert sorted(r["event_id"] for r in rows(spark.table("dedup_within"))) == [1, 2, 3, 4]
+    windows = window_agg(bounded_state(stream, "ts", "1 minute"), "ts", "15 minutes", [F.count(F.lit(1)).alias("n")])
+    q = windows.writeStream.format("memory").queryName("closed_windows").outputMode("append").trigger(availableNow=True).option(
+        "checkpointLocation", str(tmp_path / "ck2")
+    ).start()
+    q.awaitTermination(120)
+    # Only the first window has closed: the watermark is a minute behind the latest event (00:20).
+    assert [r["n"] for r in rows(spark.table("closed_windows"))] == [2]
+
+
+def test_read_files_can_archive_processed_inputs(spark, tmp_path):
+    import os
+
+    from tillflow.sources.files import read_files
+    from tillflow.streaming.runner import start, supervise
+
+    src, archive = tmp_path / "in", tmp_path / "archive"
+    src.mkdir()
+    for i in range(3):
+        (src / f"f{i}.json").write_text('{"a": %d}\n' % i)
+        os.utime(src / f"f{i}.json", (1_700_000_000 + i * 10,) * 2)
+    stream = read_files(spark, str(src), "json", max_files=1, clean="archive", archive_dir=str(archive))
+    q = start(stream.writeStream.format("memory").queryName("archived"), str(tmp_path / "ck"), trigger="available_now")
+    supervise([q], 120)
+    assert sorted(r["a"] for r in rows(spark.table("archived"))) == [0, 1, 2]
+    assert "f0.json" not in os.listdir(src)
+    with pytest.raises(ValueError):
+        read_files(spark, str(src), "json", clean="archive")
+
+
+def test_undecodable_item_records_are_set_aside(spark):
+    from tillflow.plans.line_items import undecodable_item_records
+
+    # Made-up payloads: a valid all-null record (15 null branches) and a truncated one.
+    good = bytes([2] * 15)
+    records = spark.createDataFrame(
+        [(good, 0, 0, dt.datetime(2026, 3, 2)), (good[:7], 0, 1, dt.datetime(2026, 3, 2))],
+        "value binary, partition int, offset long, timestamp timestamp",
+    )
+    assert [r["offset"] for r in rows(undecodable_item_records(spark, records))] == [1]
