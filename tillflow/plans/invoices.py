@@ -293,3 +293,26 @@ DEDUPLICATE_INVOICES_SQL = f"""
 SELECT InvoiceNumber, "partition", "offset", arrival, CreatedTime, StoreID, CustomerType, CustomerCardNo, TotalAmount
 FROM ({FIRST_DELIVERIES_SQL})
 """
+
+# The items of decoded invoices as rows with typed fields; {source} is a
+# statement with InvoiceNumber, StoreID, CustomerType, CustomerCardNo and items.
+ITEMS_OF_SQL = """
+SELECT * EXCLUDE (it), {item_fields}
+FROM (SELECT InvoiceNumber, CreatedTime, StoreID, PosID, CustomerType, CustomerCardNo, PaymentMethod, DeliveryType,
+             City, State, PinCode, unnest(items) AS it FROM ({{source}}))
+""".format(item_fields=SQL_ITEM_FIELDS)
+
+# Non-blank landed lines decoded like topic records.
+DECODED_INVOICE_LINES_SQL = f"""
+SELECT j,
+    {_SQL_HEADER},
+    CASE WHEN json_type(j, '$.DeliveryAddress') = 'OBJECT' THEN json_extract_string(j, '$.DeliveryAddress.City') END AS City,
+    CASE WHEN json_type(j, '$.DeliveryAddress') = 'OBJECT' THEN json_extract_string(j, '$.DeliveryAddress.State') END AS State,
+    CASE WHEN json_type(j, '$.DeliveryAddress') = 'OBJECT' THEN json_extract_string(j, '$.DeliveryAddress.PinCode') END AS PinCode,
+    CASE WHEN json_type(j, '$.InvoiceLineItems') = 'ARRAY' THEN CAST(json_array_length(j, '$.InvoiceLineItems') AS INTEGER) END AS item_count,
+    CASE WHEN json_type(j, '$.InvoiceLineItems') = 'ARRAY' THEN json_extract(j, '$.InvoiceLineItems[*]') END AS items
+FROM (
+    SELECT CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN line END AS j
+    FROM invoice_files WHERE NOT regexp_matches(line, '^\\s*$')
+)
+"""

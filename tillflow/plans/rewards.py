@@ -9,7 +9,14 @@ from tillflow.functions.json_codec import encode_json
 from tillflow.functions.loyalty import LOYALTY_RATE, earned_points, reward_totals
 from tillflow.functions.records import keyed
 from tillflow.operators.flatten import flatten_items
-from tillflow.plans.invoices import DECODED_INVOICE_RECORDS_SQL, SQL_ITEM_FIELDS, decode_records, first_deliveries
+from tillflow.plans.invoices import (
+    DECODED_INVOICE_RECORDS_SQL,
+    FIRST_DELIVERIES_SQL,
+    ITEMS_OF_SQL,
+    SQL_ITEM_FIELDS,
+    decode_records,
+    first_deliveries,
+)
 from tillflow.plans.line_items import decode_item_records
 from tillflow.schemas import LAYOUTS
 
@@ -124,3 +131,19 @@ SELECT CustomerCardNo, sum(TotalValue) AS TotalPurchase,
                   THEN CAST(trunc(TotalValue * 0.2) AS INTEGER) END) AS BIGINT) AS AggregatedRewards
 FROM typed WHERE CustomerType = 'PRIME' GROUP BY CustomerCardNo
 """
+
+# Reward totals per PRIME card over any statement of typed line items (see plans.invoices).
+REWARD_TOTALS_OF_SQL = """
+SELECT CustomerCardNo, sum(TotalValue) AS TotalPurchase,
+    CAST(sum(CASE WHEN NOT isnan(TotalValue * 0.2) AND TotalValue * 0.2 > -2147483649 AND TotalValue * 0.2 < 2147483648
+                  THEN CAST(trunc(TotalValue * 0.2) AS INTEGER) END) AS BIGINT) AS AggregatedRewards
+FROM ({items}) WHERE CustomerType = 'PRIME' GROUP BY CustomerCardNo
+"""
+
+CUSTOMER_REWARDS_DEDUPLICATED_SQL = REWARD_TOTALS_OF_SQL.format(items=ITEMS_OF_SQL.format(source=FIRST_DELIVERIES_SQL))
+
+FLATTEN_INVOICE_RECORDS_SQL = f"""
+SELECT InvoiceNumber, CreatedTime, PosID, CustomerType, PaymentMethod, DeliveryType, City, State, PinCode,
+    ItemCode, ItemDescription, ItemPrice, ItemQty, TotalValue
+FROM ({ITEMS_OF_SQL.format(source=DECODED_INVOICE_RECORDS_SQL)})
+"""

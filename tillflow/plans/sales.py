@@ -22,6 +22,7 @@ from tillflow.operators.windows import window_agg
 from tillflow.plans.invoices import (
     DECODED_INVOICE_RECORDS_SQL,
     FIRST_DELIVERIES_SQL,
+    ITEMS_OF_SQL,
     decode_records,
     deduplicated_headers,
     first_deliveries,
@@ -508,3 +509,100 @@ SELECT StoreID, PaymentMethod, count(*) AS invoices, sum(TotalAmount) AS amount,
     count(*) / sum(count(*)) OVER (PARTITION BY StoreID) AS share
 FROM ({FIRST_DELIVERIES_SQL}) GROUP BY StoreID, PaymentMethod
 """
+
+_DAY_SQL = "CAST(make_timestamp(CreatedTime * 1000) AS DATE)"
+
+CASHIER_DAILY_SALES_SQL = f"""
+SELECT {_DAY_SQL} AS day, StoreID, CashierID, count(*) AS invoices, sum(TotalAmount) AS amount,
+    make_timestamp(min(CreatedTime) * 1000) AS first_sale, make_timestamp(max(CreatedTime) * 1000) AS last_sale
+FROM ({FIRST_DELIVERIES_SQL}) WHERE CreatedTime IS NOT NULL
+GROUP BY 1, StoreID, CashierID
+"""
+
+CITY_DELIVERY_SALES_SQL = f"""
+SELECT State, City, count(*) AS deliveries, sum(TotalAmount) AS amount,
+    count(DISTINCT PinCode) AS pin_codes, count(DISTINCT CustomerCardNo) AS customers
+FROM ({FIRST_DELIVERIES_SQL}) WHERE DeliveryType = 'HOME-DELIVERY'
+GROUP BY State, City
+"""
+
+POS_TERMINAL_ACTIVITY_SQL = f"""
+SELECT StoreID, PosID, count(*) AS invoices, sum(TotalAmount) AS amount,
+    make_timestamp(min(CreatedTime) * 1000) AS first_sale, make_timestamp(max(CreatedTime) * 1000) AS last_sale,
+    count(DISTINCT {_DAY_SQL}) AS active_days, count(DISTINCT CashierID) AS cashiers
+FROM ({FIRST_DELIVERIES_SQL}) GROUP BY StoreID, PosID
+"""
+
+PRIME_NONPRIME_DAILY_SQL = f"""
+SELECT {_DAY_SQL} AS day,
+    CASE WHEN CustomerType = 'PRIME' THEN 'PRIME' WHEN CustomerType = 'NONPRIME' THEN 'NONPRIME' ELSE 'OTHER' END AS customer_class,
+    count(*) AS invoices, sum(TotalAmount) AS amount, count(DISTINCT CustomerCardNo) AS customers
+FROM ({FIRST_DELIVERIES_SQL}) WHERE CreatedTime IS NOT NULL
+GROUP BY 1, 2
+"""
+
+TAX_SUMMARY_DAILY_SQL = f"""
+SELECT {_DAY_SQL} AS day, count(*) AS invoices, sum(TotalAmount) AS amount, sum(CGST) AS cgst, sum(SGST) AS sgst,
+    sum(CESS) AS cess, avg(CASE WHEN PaymentMethod = 'CARD' THEN 1.0 ELSE 0.0 END) AS card_share
+FROM ({FIRST_DELIVERIES_SQL}) WHERE CreatedTime IS NOT NULL
+GROUP BY 1
+"""
+
+HOURLY_SALES_PROFILE_SQL = f"""
+SELECT CAST(isodow({_DAY_SQL}) AS INTEGER) AS weekday, CAST(((CreatedTime % 86400000 + 86400000) % 86400000) // 3600000 AS INTEGER) AS hour,
+    count(*) AS invoices, sum(TotalAmount) AS amount, avg(item_count) AS avg_items
+FROM ({FIRST_DELIVERIES_SQL}) WHERE CreatedTime IS NOT NULL
+GROUP BY 1, 2
+"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+SELECT item_count, count(*) AS invoices, sum(TotalAmount) AS amount, count(*) / sum(count(*)) OVER () AS share
+FROM ({FIRST_DELIVERIES_SQL}) GROUP BY item_count
+"""
+
+_FIRST_ITEMS_SQL = ITEMS_OF_SQL.format(source=FIRST_DELIVERIES_SQL)
+
+ITEM_SALES_SQL = f"""
+SELECT ItemCode, count(*) AS lines, CAST(sum(ItemQty) AS BIGINT) AS quantity, sum(TotalValue) AS revenue,
+    count(DISTINCT InvoiceNumber) AS invoices, count(*) FILTER (WHERE ItemQty < 0) AS returned_lines
+FROM ({_FIRST_ITEMS_SQL}) GROUP BY ItemCode
+"""
+
+RETURNS_BY_STORE_SQL = f"""
+SELECT StoreID, return_lines, return_value, return_invoices, return_lines / lines AS return_share FROM (
+    SELECT StoreID, count(*) AS lines,
+        count(*) FILTER (WHERE ItemQty < 0 OR TotalValue < 0) AS return_lines,
+        sum(TotalValue) FILTER (WHERE ItemQty < 0 OR TotalValue < 0) AS return_value,
+        count(DISTINCT InvoiceNumber) FILTER (WHERE ItemQty < 0 OR TotalValue < 0) AS return_invoices
+    FROM ({_FIRST_ITEMS_SQL}) GROUP BY StoreID
+) WHERE return_lines > 0
+"""
+
+_POINTS_SQL = (
+    "CASE WHEN NOT isnan(TotalValue * 0.2) AND TotalValue * 0.2 > -2147483649 AND TotalValue * 0.2 < 2147483648 "
+    "THEN CAST(trunc(TotalValue * 0.2) AS INTEGER) END"
+)
+
+LOYALTY_POINTS_COMPARISON_SQL = f"""
+WITH inv AS (
+    SELECT * FROM ({FIRST_DELIVERIES_SQL}) WHERE CustomerType = 'PRIME' AND CustomerCardNo IS NOT NULL
+), promised AS (
+    SELECT CustomerCardNo, sum(TotalAmount * 0.2) AS notified_points FROM inv GROUP BY CustomerCardNo
+), granted AS (
+    SELECT CustomerCardNo, CAST(coalesce(sum({_POINTS_SQL}), 0) AS BIGINT) AS reward_points
+    FROM ({ITEMS_OF_SQL.format(source="SELECT * FROM inv")}) GROUP BY CustomerCardNo
+)
+SELECT p.CustomerCardNo, notified_points, coalesce(reward_points, 0) AS reward_points,
+    notified_points - coalesce(reward_points, 0) AS gap
+FROM promised p LEFT JOIN granted g USING (CustomerCardNo)
+"""
+
+SLIDING_STORE_SALES_SQL = f"""
+SELECT make_timestamp(start_ms * 1000) AS window_start, make_timestamp((start_ms + 3600000) * 1000) AS window_end,
+    StoreID, count(*) AS invoices, sum(TotalAmount) AS amount
+FROM (
+    SELECT StoreID, TotalAmount, (CreatedTime // 900000 - k) * 900000 AS start_ms
+    FROM ({DECODED_INVOICE_RECORDS_SQL}), range(4) AS r(k) WHERE CreatedTime IS NOT NULL
+)
+GROUP BY start_ms, StoreID
+"""
