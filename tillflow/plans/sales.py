@@ -19,6 +19,7 @@ from tillflow.operators.folds import count_by_value, reduce, reduce_by_key
 from tillflow.operators.joins import TimeBound, join_streams
 from tillflow.operators.spells import spells
 from tillflow.operators.windows import window_agg
+from tillflow.plans.changelog import DECODE_REWARD_RECORDS_SQL
 from tillflow.plans.invoices import (
     DECODED_INVOICE_RECORDS_SQL,
     FIRST_DELIVERIES_SQL,
@@ -606,3 +607,27 @@ FROM (
 )
 GROUP BY start_ms, StoreID
 """
+
+CARD_ACTIVITY_SPELLS_SQL = f"""
+WITH e AS (
+    SELECT CustomerCardNo, CreatedTime, TotalAmount FROM ({FIRST_DELIVERIES_SQL})
+    WHERE CustomerCardNo IS NOT NULL AND CreatedTime IS NOT NULL
+), f AS (
+    SELECT *, CASE WHEN CreatedTime - lag(CreatedTime) OVER w <= 86400000 THEN 0 ELSE 1 END AS starts
+    FROM e WINDOW w AS (PARTITION BY CustomerCardNo ORDER BY CreatedTime)
+), g AS (
+    SELECT *, sum(starts) OVER (PARTITION BY CustomerCardNo ORDER BY CreatedTime ROWS UNBOUNDED PRECEDING) AS spell FROM f
+)
+SELECT CustomerCardNo, make_timestamp(min(CreatedTime) * 1000) AS spell_start, make_timestamp(max(CreatedTime) * 1000) AS spell_end,
+    count(*) AS invoices, sum(TotalAmount) AS amount
+FROM g GROUP BY CustomerCardNo, spell
+"""
+
+JOIN_INVOICES_REWARDS_SQL = f"""
+SELECT i."partition" AS invoice_partition, i."offset" AS invoice_offset, i.InvoiceNumber, i.CustomerCardNo,
+    i.arrival AS invoice_arrival, i.TotalAmount, r."partition" AS reward_partition, r."offset" AS reward_offset,
+    r.updated_at AS reward_time, r.TotalPurchase, r.AggregatedRewards
+FROM ({DECODED_INVOICE_RECORDS_SQL}) i
+JOIN ({DECODE_REWARD_RECORDS_SQL}) r
+  ON r.CustomerCardNo = i.CustomerCardNo AND r.updated_at >= i.arrival AND r.updated_at <= i.arrival + INTERVAL 5 MINUTE
+"""
