@@ -72,3 +72,25 @@ def test_fan_out_job_outputs(spark, odd_dir, workdir):
     assert Counter(_rows(notes)) == Counter(_rows(expected.filter("output = 'notifications'").select("key", "value")))
     items = read_flattened_files(spark, f"{workdir}/items").select(*LAYOUTS["files"])
     assert items.count() == expected.filter("output = 'line_items'").count()
+
+
+def test_running_reports_do_not_depend_on_batching(spark, odd_dir, workdir):
+    import pyarrow.parquet as pq
+
+    from tests.test_streaming import RECORD_SCHEMA
+
+    table = pq.read_table(_records(odd_dir)).cast(RECORD_SCHEMA)
+    folder = f"{workdir}/topic"
+    import os
+
+    os.makedirs(folder)
+    step = table.num_rows // 4 + 1
+    for i in range(4):
+        path = f"{folder}/part-{i}.parquet"
+        pq.write_table(table.slice(i * step, step), path)
+        os.utime(path, (1_700_000_000 + 10 * i,) * 2)
+    for report in ["sales_totals", "customer_type_counts", "store_sales", "approx_distinct_cards_by_store", "sliding_store_sales"]:
+        queries = jobs.running_report(spark, report, folder, f"{workdir}/{report}", f"{workdir}/ck-{report}", trigger="available_now", max_per_trigger=1)
+        supervise(queries, 180)
+        assert len([p for p in queries[0].recentProgress if p["numInputRows"] > 0]) == 4
+        assert_same_rows(_rows(read_snapshot(spark, f"{workdir}/{report}")), _rows(getattr(Q, report)(spark, odd_dir)))

@@ -431,6 +431,40 @@ def publish_line_items_csv(spark: SparkSession, source: str, sink: str, topic: s
     publish_table(line_items.csv_messages(line_items.typed_line_items(spark.read.parquet(source))), sink, topic)
 
 
+# Reports over the invoices topic whose plans are valid streaming aggregations:
+# their running results are the same for any split of the input into batches.
+RUNNING_REPORTS = {
+    "sales_totals": sales.sales_totals,
+    "customer_type_counts": sales.customer_type_counts,
+    "store_sales": sales.store_sales,
+    "approx_distinct_cards_by_store": sales.approx_distinct_cards_by_store,
+    "tumbling_store_sales": sales.tumbling_store_sales,
+    "sliding_store_sales": sales.sliding_store_sales,
+}
+
+
+def running_report(
+    spark: SparkSession,
+    report: str,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    trigger: Trigger = None,
+    max_per_trigger: int | None = None,
+) -> list[StreamingQuery]:
+    """Keep one of ``RUNNING_REPORTS`` up to date over the invoices topic as a snapshot table.
+
+    Each batch folds its records into the running state (one row per key; the
+    distinct-card estimate keeps one fixed-size sketch per store) and replaces
+    the snapshot with the complete result.
+    """
+    if report not in RUNNING_REPORTS:
+        raise ValueError(f"unknown running report {report!r}; choose from {sorted(RUNNING_REPORTS)}")
+    records = read_topic(spark, source, INVOICES_TOPIC, max_per_trigger=max_per_trigger)
+    result = RUNNING_REPORTS[report](records)
+    return [write_snapshot(result, sink, checkpoint, trigger=trigger, name=f"running_{report}")]
+
+
 JOBS = {
     "word-count": word_count,
     "flatten-invoice-files": flatten_invoice_files,
@@ -460,7 +494,7 @@ BATCH_JOBS = {
 def main(argv: list[str] | None = None) -> int:
     """Run one job until its queries end (or forever for continuing triggers)."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    two_sided = ["invoice-fan-out", "rewards-from-invoices", "join-invoices-rewards", "invoice-validation", "quarantine-bad-invoices"]
+    two_sided = ["invoice-fan-out", "rewards-from-invoices", "join-invoices-rewards", "invoice-validation", "quarantine-bad-invoices", "running-report"]
     parser.add_argument("job", choices=sorted(JOBS) + sorted(BATCH_JOBS) + two_sided)
     parser.add_argument("--source", required=True, help="input folder, file or kafka://servers")
     parser.add_argument("--sink", required=True, help="output folder or kafka://servers")
@@ -470,6 +504,7 @@ def main(argv: list[str] | None = None) -> int:
         "--second-sink",
         help="line-item sink for invoice-fan-out, item topic for rewards-from-invoices, quarantine for invoice-validation and quarantine-bad-invoices",
     )
+    parser.add_argument("--report", choices=sorted(RUNNING_REPORTS), help="the report kept by running-report")
     parser.add_argument("--trigger", default=None, help="available_now, once, an interval such as '1 minute', or none")
     args = parser.parse_args(argv)
 
@@ -491,6 +526,8 @@ def main(argv: list[str] | None = None) -> int:
         queries = join_invoices_rewards(spark, args.source, args.second_source, args.sink, args.checkpoint, **kw)
     elif args.job == "invoice-validation":
         queries = quarantine_and_validate(spark, args.source, args.sink, args.second_sink, args.checkpoint, **kw)
+    elif args.job == "running-report":
+        queries = running_report(spark, args.report, args.source, args.sink, args.checkpoint, **kw)
     elif args.job == "quarantine-bad-invoices":
         queries = quarantine_bad_invoices(spark, args.source, args.sink, args.second_sink, args.checkpoint, **kw)
     elif args.job in ("incremental-line-item-load", "low-latency-notifications"):
