@@ -94,3 +94,26 @@ def test_running_reports_do_not_depend_on_batching(spark, odd_dir, workdir):
         supervise(queries, 180)
         assert len([p for p in queries[0].recentProgress if p["numInputRows"] > 0]) == 4
         assert_same_rows(_rows(read_snapshot(spark, f"{workdir}/{report}")), _rows(getattr(Q, report)(spark, odd_dir)))
+
+
+def test_running_text_reports(spark, odd_dir, workdir):
+    import os
+
+    import pyarrow.parquet as pq
+
+    lines = pq.read_table(f"{odd_dir}/text_lines.parquet")
+    folder = f"{workdir}/lines"
+    os.makedirs(folder)
+    half = lines.num_rows // 2
+    for i, part in enumerate([lines.slice(0, half), lines.slice(half)]):
+        path = f"{folder}/part-{i}.parquet"
+        pq.write_table(part, path)
+        os.utime(path, (1_700_000_000 + 10 * i,) * 2)
+    for report in ["text_file_stats", "distinct_words_approx"]:
+        queries = jobs.running_report(
+            spark, report, folder, f"{workdir}/{report}", f"{workdir}/ck-{report}",
+            trigger="available_now", max_per_trigger=1, lines_format="parquet",
+        )
+        supervise(queries, 180)
+        assert len([p for p in queries[0].recentProgress if p["numInputRows"] > 0]) == 2
+        assert_same_rows(_rows(read_snapshot(spark, f"{workdir}/{report}")), _rows(getattr(Q, report)(spark, odd_dir)))

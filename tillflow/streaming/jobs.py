@@ -442,6 +442,12 @@ RUNNING_REPORTS = {
     "sliding_store_sales": sales.sliding_store_sales,
 }
 
+# The same over a stream of text lines.
+RUNNING_TEXT_REPORTS = {
+    "text_file_stats": text.text_file_stats,
+    "distinct_words_approx": text.distinct_words_approx,
+}
+
 
 def running_report(
     spark: SparkSession,
@@ -451,17 +457,20 @@ def running_report(
     checkpoint: str,
     trigger: Trigger = None,
     max_per_trigger: int | None = None,
+    lines_format: str | None = None,
 ) -> list[StreamingQuery]:
-    """Keep one of ``RUNNING_REPORTS`` up to date over the invoices topic as a snapshot table.
+    """Keep one of ``RUNNING_REPORTS`` (invoices topic) or ``RUNNING_TEXT_REPORTS`` (text lines) up to date as a snapshot table.
 
     Each batch folds its records into the running state (one row per key; the
     distinct-card estimate keeps one fixed-size sketch per store) and replaces
     the snapshot with the complete result.
     """
-    if report not in RUNNING_REPORTS:
-        raise ValueError(f"unknown running report {report!r}; choose from {sorted(RUNNING_REPORTS)}")
-    records = read_topic(spark, source, INVOICES_TOPIC, max_per_trigger=max_per_trigger)
-    result = RUNNING_REPORTS[report](records)
+    if report in RUNNING_TEXT_REPORTS:
+        result = RUNNING_TEXT_REPORTS[report](read_lines(spark, source, max_files=max_per_trigger, fmt=lines_format))
+    elif report in RUNNING_REPORTS:
+        result = RUNNING_REPORTS[report](read_topic(spark, source, INVOICES_TOPIC, max_per_trigger=max_per_trigger))
+    else:
+        raise ValueError(f"unknown running report {report!r}; choose from {sorted(RUNNING_REPORTS) + sorted(RUNNING_TEXT_REPORTS)}")
     return [write_snapshot(result, sink, checkpoint, trigger=trigger, name=f"running_{report}")]
 
 
@@ -504,7 +513,7 @@ def main(argv: list[str] | None = None) -> int:
         "--second-sink",
         help="line-item sink for invoice-fan-out, item topic for rewards-from-invoices, quarantine for invoice-validation and quarantine-bad-invoices",
     )
-    parser.add_argument("--report", choices=sorted(RUNNING_REPORTS), help="the report kept by running-report")
+    parser.add_argument("--report", choices=sorted(RUNNING_REPORTS) + sorted(RUNNING_TEXT_REPORTS), help="the report kept by running-report")
     parser.add_argument("--trigger", default=None, help="available_now, once, an interval such as '1 minute', or none")
     args = parser.parse_args(argv)
 
