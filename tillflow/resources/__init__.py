@@ -1,0 +1 @@
+"""Packaged resources: the Avro schema of a published line item."""
