@@ -10,7 +10,6 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tillflow.plans import line_items, text
 from tillflow.schemas import line_item_record_type
@@ -321,7 +320,6 @@ def test_text_plans_run_on_streams(spark, workdir):
     counts = text.word_count(stream).writeStream.format("memory").queryName("wc_test").outputMode("complete").trigger(availableNow=True).start()
     counts.awaitTermination(60)
     assert {r["word"]: r["count"] for r in rows(spark.table("wc_test"))} == {"a": 2, "b": 1}
-    assert F is not None
 
 
 def test_incremental_load_killed_midway_then_rerun(spark, workdir):
