@@ -111,3 +111,25 @@ def test_wait_any_stops_the_rest_and_raises(spark, workdir):
     with pytest.raises(Exception):
         wait_any([keep_running, failing], timeout_s=60)
     assert not keep_running.isActive and not failing.isActive
+
+
+def test_command_line_rewards_with_quarantine(spark, workdir):
+    from tests.test_streaming import Topic
+
+    from tillflow.plans.line_items import line_item_messages
+    from tillflow.schemas import line_item_record_type
+
+    item = ("1", MS0, "STR1", "POS1", "PRIME", "c1", "TAKEAWAY", None, None, None, "I1", "made-up", 10.0, 1, 10.0)
+    items = spark.createDataFrame([item], line_item_record_type()).coalesce(1)
+    publish_table(line_item_messages(spark, items), f"{workdir}/items", "invoice-items")
+    broken = Topic(f"{workdir}/items", "invoice-items")
+    broken.files = 99
+    broken.add([b"\x00\x02"])  # a made-up truncated payload
+    args = [
+        "customer-rewards", "--source", f"{workdir}/items", "--sink", f"{workdir}/rewards", "--second-sink", f"{workdir}/bad",
+        "--checkpoint", f"{workdir}/ck", "--trigger", "available_now", "--state-partitions", "2",
+    ]
+    assert jobs.main(args) == 0
+    sent = rows(topic_table(spark, f"{workdir}/rewards"))
+    assert [(r["key"], r["value"]) for r in sent] == [(b"c1", b'{"TotalPurchase":10.0,"AggregatedRewards":2}')]
+    assert spark.read.parquet(f"{workdir}/bad").count() == 1

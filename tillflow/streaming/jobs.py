@@ -31,7 +31,7 @@ from tillflow.sinks.tables import write_snapshot, write_upsert
 from tillflow.sinks.topics import publish_table, write_topic
 from tillflow.sources.files import read_files, read_lines
 from tillflow.sources.topics import is_kafka, read_topic
-from tillflow.streaming.runner import Trigger, start, supervise
+from tillflow.streaming.runner import Trigger, start, state_width, supervise
 
 INVOICES_TOPIC = "invoices"
 NOTIFICATIONS_TOPIC = "notifications"
@@ -511,10 +511,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--second-source", help="the reward topic for join-invoices-rewards")
     parser.add_argument(
         "--second-sink",
-        help="line-item sink for invoice-fan-out, item topic for rewards-from-invoices, quarantine for invoice-validation and quarantine-bad-invoices",
+        help=(
+            "line-item sink for invoice-fan-out, item topic for rewards-from-invoices, quarantine for "
+            "invoice-validation, quarantine-bad-invoices and customer-rewards"
+        ),
     )
     parser.add_argument("--report", choices=sorted(RUNNING_REPORTS) + sorted(RUNNING_TEXT_REPORTS), help="the report kept by running-report")
     parser.add_argument("--trigger", default=None, help="available_now, once, an interval such as '1 minute', or none")
+    parser.add_argument("--state-partitions", type=int, help="state partitions of a new stateful job (fixed by its checkpoint)")
     args = parser.parse_args(argv)
 
     from tillflow.session import build_session
@@ -525,8 +529,15 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if not args.checkpoint:
         parser.error("streaming jobs need --checkpoint")
-    trigger = args.trigger
-    kw = {} if trigger is None else {"trigger": trigger}
+    trigger = None if args.trigger in (None, "none", "default") else args.trigger
+    kw = {} if args.trigger is None else {"trigger": trigger}
+    with state_width(spark, args.state_partitions):
+        queries = _start_named(args, spark, kw)
+    supervise(queries)
+    return 0
+
+
+def _start_named(args: argparse.Namespace, spark: SparkSession, kw: dict) -> list[StreamingQuery]:
     if args.job == "invoice-fan-out":
         queries = invoice_fan_out(spark, args.source, args.sink, args.second_sink, args.checkpoint, **kw)
     elif args.job == "rewards-from-invoices":
@@ -539,12 +550,13 @@ def main(argv: list[str] | None = None) -> int:
         queries = running_report(spark, args.report, args.source, args.sink, args.checkpoint, **kw)
     elif args.job == "quarantine-bad-invoices":
         queries = quarantine_bad_invoices(spark, args.source, args.sink, args.second_sink, args.checkpoint, **kw)
+    elif args.job == "customer-rewards":
+        queries = customer_rewards(spark, args.source, args.sink, args.checkpoint, quarantine=args.second_sink, **kw)
     elif args.job in ("incremental-line-item-load", "low-latency-notifications"):
         queries = JOBS[args.job](spark, args.source, args.sink, args.checkpoint)
     else:
         queries = JOBS[args.job](spark, args.source, args.sink, args.checkpoint, **kw)
-    supervise(queries)
-    return 0
+    return queries
 
 
 if __name__ == "__main__":
