@@ -77,14 +77,28 @@ def good_records(records: DataFrame) -> DataFrame:
     return records.filter(bad_payload_reason(F.col("value")).isNull())
 
 
+FIRST_DELIVERY_KEYS = ["InvoiceNumber", "partition", "offset", "arrival"]
+
+
+def is_first_deliveries(df: DataFrame) -> bool:
+    """Whether ``df`` is already a first-deliveries table (decoded, one row per invoice) rather than topic records."""
+    return "value" not in df.columns and all(c in df.columns for c in FIRST_DELIVERY_KEYS)
+
+
 def first_deliveries(records: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """One row per InvoiceNumber: the delivery that arrived first, with its decoded fields.
 
     First means smallest timestamp, then partition, then offset. Records
     without an InvoiceNumber (undecodable or missing) are dropped. Columns:
     InvoiceNumber, partition, offset, arrival, then the other ``fields``.
+
+    ``records`` may also be a table this function produced earlier (for
+    example landed once below ``spark.checkpoint.dir``); it is then read as
+    is, so many reports can share one decode and one deduplication.
     """
     wanted = list(dict.fromkeys(["InvoiceNumber"] + (fields or [f.name for f in INVOICE.fields])))
+    if is_first_deliveries(records):
+        return records.select(*FIRST_DELIVERY_KEYS, *[f for f in wanted if f != "InvoiceNumber"])
     decoded = decode_records(records, wanted).filter(F.col("InvoiceNumber").isNotNull())
     return first_per_key(decoded, ["InvoiceNumber"], ["arrival", "partition", "offset"])
 
