@@ -41,7 +41,8 @@ def map_rows_pandas(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], s
 
 def flat_map(df: DataFrame, array_expr: Column, name: str, keep: list[str] | None = None) -> DataFrame:
     """Zero or more rows per input row: one per element of ``array_expr``, kept columns repeated."""
-    return df.select(*(keep or df.columns), F.explode(array_expr).alias(name))
+    kept = df.columns if keep is None else keep
+    return df.select(*kept, F.explode(array_expr).alias(name))
 
 
 def flat_map_pandas(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: T.StructType | str) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.text import piece_count, split_words
+from tillflow.operators.rowwise import flat_map
 
 
 def words(lines: DataFrame, column: str = "value") -> DataFrame:
     """One row per word piece of each line (see ``split_words``)."""
-    return lines.select(F.explode(split_words(F.col(column))).alias("word"))
+    return flat_map(lines, split_words(F.col(column)), "word", keep=[])
 
 
 def word_count(lines: DataFrame, column: str = "value") -> DataFrame:
