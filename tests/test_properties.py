@@ -86,3 +86,23 @@ def test_bucketed_join_matches_nested_loops_on_random_times(spark):
     got = sorted((r["li"], r["ri"]) for r in rows(join_streams(ldf, rdf, [("k", "rk")], TimeBound("lt", "rt", upper_seconds=300))))
     want = sorted((li, ri) for k, lt, li in left for rk, rt, ri in right if k == rk and lt <= rt <= lt + dt.timedelta(seconds=300))
     assert got == want
+
+
+def test_previous_row_matches_a_sort_on_random_rows(spark):
+    from pyspark.sql import functions as F
+
+    from tillflow.operators.sequence import with_previous
+
+    rng = random.Random(5)
+    data = [(rng.choice(["hot"] * 8 + ["a", "b", None]), rng.randrange(0, 500), i, float(rng.randrange(100))) for i in range(600)]
+    df = spark.createDataFrame(data, "k string, t long, o long, v double")
+    out = with_previous(df, "k", ["t", "o"], F.floor(F.col("t") / 37), ["v", "o"])
+    got = {r["o"]: (r["prev_v"], r["prev_o"]) for r in rows(out)}
+    want = {}
+    for key in {d[0] for d in data}:
+        ordered = sorted((d for d in data if d[0] == key), key=lambda d: (d[1], d[2]))
+        prev = None
+        for d in ordered:
+            want[d[2]] = (None, None) if prev is None else (prev[3], prev[2])
+            prev = d
+    assert got == want
