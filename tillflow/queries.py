@@ -46,47 +46,89 @@ def _run(spark: SparkSession, start_job, timeout_s: float = JOB_TIMEOUT_S) -> No
 
 
 def decode_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every invoice record decoded into typed header columns with its coordinates."""
+    """Every invoice record decoded into typed header columns with its coordinates.
+
+    Columns: partition int, offset bigint, arrival timestamp, InvoiceNumber string, CreatedTime
+    bigint, StoreID string, PosID string, CashierID string, CustomerType string, CustomerCardNo
+    string, TotalAmount double, NumberOfItems int, PaymentMethod string, CGST double, SGST
+    double, CESS double, DeliveryType string, City string, State string, PinCode string,
+    item_count int.
+    """
     return invoices.decode_invoices(_records(spark, tables_dir))
 
 
 def quarantine_bad_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Invoice records whose payload cannot be decoded at all, with raw text and reason."""
+    """Invoice records whose payload cannot be decoded at all, with raw text and reason.
+
+    Columns: partition int, offset bigint, arrival timestamp, raw string, reason string.
+    """
     return invoices.bad_records(_records(spark, tables_dir))
 
 
 def invoice_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every decodable invoice record with one flag per broken invoice rule."""
+    """Every decodable invoice record with one flag per broken invoice rule.
+
+    Columns: partition int, offset bigint, InvoiceNumber string, total_mismatch boolean,
+    count_mismatch boolean, tax_mismatch boolean, bad_type boolean, no_card boolean, no_address
+    boolean, no_items boolean, valid boolean.
+    """
     return invoices.validate_invoices(_records(spark, tables_dir))
 
 
 def deduplicate_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per invoice number: its first delivery."""
+    """One row per invoice number: its first delivery.
+
+    Columns: InvoiceNumber string, partition int, offset bigint, arrival timestamp, CreatedTime
+    bigint, StoreID string, CustomerType string, CustomerCardNo string, TotalAmount double.
+    """
     return invoices.deduplicate_invoices(_records(spark, tables_dir))
 
 
 def topic_as_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The invoices topic as text keys and values with coordinates."""
+    """The invoices topic as text keys and values with coordinates.
+
+    Columns: key string, value string, topic string, partition int, offset bigint, timestamp
+    timestamp.
+    """
     return topic_health.topic_as_text(_records(spark, tables_dir))
 
 
 def duplicate_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Invoices delivered more than once."""
+    """Invoices delivered more than once.
+
+    Columns: InvoiceNumber string, deliveries bigint, first_arrival timestamp, last_arrival
+    timestamp, partitions bigint, distinct_payloads bigint.
+    """
     return topic_health.duplicate_delivery_report(_records(spark, tables_dir))
 
 
 def ingest_lag_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Offsets, gaps, undecodable and late records per topic partition."""
+    """Offsets, gaps, undecodable and late records per topic partition.
+
+    Columns: partition int, records bigint, first_offset bigint, last_offset bigint, gaps
+    bigint, undecodable bigint, late bigint, max_lag_ms bigint.
+    """
     return topic_health.ingest_lag_by_partition(_records(spark, tables_dir))
 
 
 def store_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Late arrivals and lag percentiles per store and day, for sizing watermark delays."""
+    """Late arrivals and lag percentiles per store and day, for sizing watermark delays.
+
+    Columns: StoreID string, day date, records bigint, late_records bigint, late_share double,
+    p50_lag_ms bigint, p90_lag_ms bigint, max_lag_ms bigint.
+    """
     return topic_health.store_late_arrivals(_records(spark, tables_dir))
 
 
 def land_invoices_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landing job run over the invoices topic; returns the day-partitioned table it wrote."""
+    """The landing job run over the invoices topic; returns the day-partitioned table it wrote.
+
+    Columns: partition int, offset bigint, arrival timestamp, InvoiceNumber string, CreatedTime
+    bigint, StoreID string, PosID string, CashierID string, CustomerType string, CustomerCardNo
+    string, TotalAmount double, NumberOfItems int, PaymentMethod string, CGST double, SGST
+    double, CESS double, DeliveryType string, DeliveryAddress struct, InvoiceLineItems array,
+    raw string, day date.
+    """
     run = new_run_dir(spark, "land-invoices")
     _run(
         spark,
@@ -99,17 +141,33 @@ def land_invoices_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flatten_typed_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed invoice table flattened to 15-column line items."""
+    """The typed invoice table flattened to 15-column line items.
+
+    Columns: InvoiceNumber string, CreatedTime bigint, StoreID string, PosID string,
+    CustomerType string, PaymentMethod string, DeliveryType string, City string, State string,
+    PinCode string, ItemCode string, ItemDescription string, ItemPrice double, ItemQty int,
+    TotalValue double.
+    """
     return flatten_items(table(spark, tables_dir, "invoices"), "files")
 
 
 def flatten_invoice_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Invoice records decoded and flattened to 14-column line items."""
+    """Invoice records decoded and flattened to 14-column line items.
+
+    Columns: InvoiceNumber string, CreatedTime bigint, PosID string, CustomerType string,
+    PaymentMethod string, DeliveryType string, City string, State string, PinCode string,
+    ItemCode string, ItemDescription string, ItemPrice double, ItemQty int, TotalValue double.
+    """
     return rewards.invoice_line_items(_records(spark, tables_dir), "records")
 
 
 def incremental_line_item_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two scheduled runs of the incremental load (the second finds nothing new); returns the table."""
+    """Two scheduled runs of the incremental load (the second finds nothing new); returns the table.
+
+    Columns: InvoiceNumber string, CreatedTime bigint, PosID string, CustomerType string,
+    PaymentMethod string, DeliveryType string, City string, State string, PinCode string,
+    ItemCode string, ItemDescription string, ItemPrice double, ItemQty int, TotalValue double.
+    """
     run = new_run_dir(spark, "incremental-load")
     for _ in range(2):
         _run(spark, lambda: jobs.incremental_line_item_load(spark, _path(tables_dir, "invoice_records"), f"{run}/table", f"{run}/checkpoint"))
@@ -120,22 +178,34 @@ def incremental_line_item_load(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def loyalty_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One loyalty notification per invoice record."""
+    """One loyalty notification per invoice record.
+
+    Columns: key string, value string.
+    """
     return rewards.notifications_from_records(_records(spark, tables_dir))
 
 
 def low_latency_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loyalty notifications with the source partition and offset of each record."""
+    """Loyalty notifications with the source partition and offset of each record.
+
+    Columns: partition int, offset bigint, key string, value string.
+    """
     return rewards.notifications_from_records(_records(spark, tables_dir), keep=["partition", "offset"])
 
 
 def loyalty_notifications_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One loyalty notification per invoice number."""
+    """One loyalty notification per invoice number.
+
+    Columns: key string, value string.
+    """
     return rewards.notifications_once(_records(spark, tables_dir))
 
 
 def invoice_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both outputs of the fan-out job, tagged by output name."""
+    """Both outputs of the fan-out job, tagged by output name.
+
+    Columns: output string, key string, value string.
+    """
     outputs = rewards.fan_out_outputs(invoices.decode_records(_records(spark, tables_dir), keep=[]))
     return outputs["notifications"].select(F.lit("notifications").alias("output"), "key", "value").unionByName(
         outputs["line_items"].select(F.lit("line_items").alias("output"), "key", "value")
@@ -146,39 +216,74 @@ def invoice_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_line_items_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Invoice records flattened, encoded as Avro line-item records, and decoded again with the schema."""
+    """Invoice records flattened, encoded as Avro line-item records, and decoded again with the schema.
+
+    Columns: key string, InvoiceNumber string, CreatedTime bigint, StoreID string, PosID string,
+    CustomerType string, CustomerCardNo string, DeliveryType string, City string, State string,
+    PinCode string, ItemCode string, ItemDescription string, ItemPrice double, ItemQty int,
+    TotalValue double.
+    """
     items = rewards.invoice_line_items(_records(spark, tables_dir), "avro")
     return line_items.decode_line_item_messages(spark, line_items.line_item_messages(spark, items))
 
 
 def decode_item_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every Avro line-item record decoded with the supplied schema."""
+    """Every Avro line-item record decoded with the supplied schema.
+
+    Columns: partition int, offset bigint, decoded boolean, InvoiceNumber string, CreatedTime
+    bigint, StoreID string, PosID string, CustomerType string, CustomerCardNo string,
+    DeliveryType string, City string, State string, PinCode string, ItemCode string,
+    ItemDescription string, ItemPrice double, ItemQty int, TotalValue double.
+    """
     return line_items.decode_item_records(spark, table(spark, tables_dir, "item_records")).drop("timestamp")
 
 
 def deduplicate_item_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Line-item records with resent copies removed."""
+    """Line-item records with resent copies removed.
+
+    Columns: partition int, offset bigint, timestamp timestamp, key binary, value binary, copies
+    bigint.
+    """
     return line_items.deduplicate_item_records(table(spark, tables_dir, "item_records"))
 
 
 def item_records_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Line-item sales per store from the Avro topic."""
+    """Line-item sales per store from the Avro topic.
+
+    Columns: StoreID string, lines bigint, quantity bigint, value double, invoices bigint.
+    """
     return line_items.item_records_store_sales(spark, table(spark, tables_dir, "item_records"))
 
 
 def item_velocity_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly quantity and value per item code."""
+    """Hourly quantity and value per item code.
+
+    Columns: window_start timestamp, window_end timestamp, ItemCode string, lines bigint,
+    quantity bigint, value double.
+    """
     return line_items.item_velocity_windows(spark, table(spark, tables_dir, "item_records"))
 
 
 def csv_round_trip_line_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed line items encoded as keyed CSV records and decoded back."""
+    """Typed line items encoded as keyed CSV records and decoded back.
+
+    Columns: key string, InvoiceNumber string, CreatedTime bigint, StoreID string, PosID string,
+    CustomerType string, CustomerCardNo string, DeliveryType string, City string, State string,
+    PinCode string, ItemCode string, ItemDescription string, ItemPrice double, ItemQty int,
+    TotalValue double.
+    """
     items = line_items.typed_line_items(table(spark, tables_dir, "invoices"))
     return line_items.decode_csv_messages(line_items.csv_messages(items))
 
 
 def avro_line_item_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed line items written as Avro data files and read back with the line-item schema."""
+    """Typed line items written as Avro data files and read back with the line-item schema.
+
+    Columns: InvoiceNumber string, CreatedTime bigint, StoreID string, PosID string,
+    CustomerType string, CustomerCardNo string, DeliveryType string, City string, State string,
+    PinCode string, ItemCode string, ItemDescription string, ItemPrice double, ItemQty int,
+    TotalValue double.
+    """
     items = line_items.typed_line_items(table(spark, tables_dir, "invoices"))
     path = new_run_dir(spark, "avro-line-items")
     line_items.write_avro_files(spark, items, path)
@@ -186,7 +291,10 @@ def avro_line_item_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_invoices_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed invoice table as keyed JSON records."""
+    """The typed invoice table as keyed JSON records.
+
+    Columns: key string, value string.
+    """
     return invoices.invoice_messages(table(spark, tables_dir, "invoices")).select(
         F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
     )
@@ -196,12 +304,18 @@ def publish_invoices_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_rewards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reward totals per PRIME card from the Avro line-item topic."""
+    """Reward totals per PRIME card from the Avro line-item topic.
+
+    Columns: CustomerCardNo string, TotalPurchase double, AggregatedRewards bigint.
+    """
     return rewards.customer_rewards(spark, table(spark, tables_dir, "item_records"))
 
 
 def rewards_upsert_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The upsert job run over the line-item topic; returns the table as a reader sees it."""
+    """The upsert job run over the line-item topic; returns the table as a reader sees it.
+
+    Columns: CustomerCardNo string, TotalPurchase double, AggregatedRewards bigint.
+    """
     run = new_run_dir(spark, "rewards-upsert")
     _run(
         spark,
@@ -211,39 +325,63 @@ def rewards_upsert_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_rewards_from_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reward totals per PRIME card from the invoices topic, every delivery counted."""
+    """Reward totals per PRIME card from the invoices topic, every delivery counted.
+
+    Columns: CustomerCardNo string, TotalPurchase double, AggregatedRewards bigint.
+    """
     return rewards.customer_rewards_from_invoices(_records(spark, tables_dir))
 
 
 def customer_rewards_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reward totals per PRIME card with each invoice counted once."""
+    """Reward totals per PRIME card with each invoice counted once.
+
+    Columns: CustomerCardNo string, TotalPurchase double, AggregatedRewards bigint.
+    """
     return rewards.customer_rewards_deduplicated(_records(spark, tables_dir))
 
 
 def rewards_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reward totals per PRIME card over the topic, the landed files and the typed table."""
+    """Reward totals per PRIME card over the topic, the landed files and the typed table.
+
+    Columns: CustomerCardNo string, TotalPurchase double, AggregatedRewards bigint.
+    """
     return landed_files.rewards_all_sources(
         _records(spark, tables_dir), table(spark, tables_dir, "invoice_files"), table(spark, tables_dir, "invoices")
     )
 
 
 def loyalty_points_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Promised against granted points per PRIME card."""
+    """Promised against granted points per PRIME card.
+
+    Columns: CustomerCardNo string, notified_points double, reward_points bigint, gap double.
+    """
     return sales.loyalty_points_comparison(_records(spark, tables_dir))
 
 
 def decode_reward_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The customer-rewards changelog decoded."""
+    """The customer-rewards changelog decoded.
+
+    Columns: partition int, offset bigint, updated_at timestamp, CustomerCardNo string,
+    TotalPurchase double, AggregatedRewards bigint.
+    """
     return changelog.decode_reward_records(table(spark, tables_dir, "reward_records"))
 
 
 def latest_rewards_from_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current totals per card rebuilt from the changelog."""
+    """Current totals per card rebuilt from the changelog.
+
+    Columns: CustomerCardNo string, TotalPurchase double, AggregatedRewards bigint, updated_at
+    timestamp, updates bigint.
+    """
     return changelog.latest_rewards(table(spark, tables_dir, "reward_records"))
 
 
 def reward_changelog_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Updates, replays and decreases per card in the changelog."""
+    """Updates, replays and decreases per card in the changelog.
+
+    Columns: CustomerCardNo string, updates bigint, replays bigint, decreases bigint,
+    first_update timestamp, last_update timestamp.
+    """
     return changelog.changelog_audit(table(spark, tables_dir, "reward_records"))
 
 
@@ -251,92 +389,158 @@ def reward_changelog_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily sales per store."""
+    """Daily sales per store.
+
+    Columns: day date, StoreID string, invoices bigint, amount double, items bigint, customers
+    bigint, avg_basket double.
+    """
     return sales.daily_store_sales(_records(spark, tables_dir))
 
 
 def cashier_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily sales per store and cashier."""
+    """Daily sales per store and cashier.
+
+    Columns: day date, StoreID string, CashierID string, invoices bigint, amount double,
+    first_sale timestamp, last_sale timestamp.
+    """
     return sales.cashier_daily_sales(_records(spark, tables_dir))
 
 
 def city_delivery_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Home-delivery sales per state and city."""
+    """Home-delivery sales per state and city.
+
+    Columns: State string, City string, deliveries bigint, amount double, pin_codes bigint,
+    customers bigint.
+    """
     return sales.city_delivery_sales(_records(spark, tables_dir))
 
 
 def payment_mix_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Payment method mix per store."""
+    """Payment method mix per store.
+
+    Columns: StoreID string, PaymentMethod string, invoices bigint, amount double, share double.
+    """
     return sales.payment_mix_by_store(_records(spark, tables_dir))
 
 
 def hourly_sales_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sales by weekday and hour."""
+    """Sales by weekday and hour.
+
+    Columns: weekday int, hour int, invoices bigint, amount double, avg_items double.
+    """
     return sales.hourly_sales_profile(_records(spark, tables_dir))
 
 
 def pos_terminal_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Activity per point-of-sale terminal."""
+    """Activity per point-of-sale terminal.
+
+    Columns: StoreID string, PosID string, invoices bigint, amount double, first_sale timestamp,
+    last_sale timestamp, active_days bigint, cashiers bigint.
+    """
     return sales.pos_terminal_activity(_records(spark, tables_dir))
 
 
 def prime_nonprime_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily sales by customer class."""
+    """Daily sales by customer class.
+
+    Columns: day date, customer_class string, invoices bigint, amount double, customers bigint.
+    """
     return sales.prime_nonprime_daily(_records(spark, tables_dir))
 
 
 def tax_summary_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily tax summary."""
+    """Daily tax summary.
+
+    Columns: day date, invoices bigint, amount double, cgst double, sgst double, cess double,
+    card_share double.
+    """
     return sales.tax_summary_daily(_records(spark, tables_dir))
 
 
 def new_customers_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Active, new and returning cards per day."""
+    """Active, new and returning cards per day.
+
+    Columns: day date, active_cards bigint, new_cards bigint, returning_cards bigint.
+    """
     return sales.new_customers_daily(_records(spark, tables_dir))
 
 
 def card_purchase_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Purchase summary per loyalty card."""
+    """Purchase summary per loyalty card.
+
+    Columns: CustomerCardNo string, invoices bigint, amount double, first_purchase timestamp,
+    last_purchase timestamp, stores bigint, prime_invoices bigint.
+    """
     return sales.card_purchase_summary(_records(spark, tables_dir))
 
 
 def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Invoices by number of line items."""
+    """Invoices by number of line items.
+
+    Columns: item_count int, invoices bigint, amount double, share double.
+    """
     return sales.basket_size_distribution(_records(spark, tables_dir))
 
 
 def item_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sales per item code."""
+    """Sales per item code.
+
+    Columns: ItemCode string, lines bigint, quantity bigint, revenue double, invoices bigint,
+    returned_lines bigint.
+    """
     return sales.item_sales(_records(spark, tables_dir))
 
 
 def returns_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Returned line items per store."""
+    """Returned line items per store.
+
+    Columns: StoreID string, return_lines bigint, return_value double, return_invoices bigint,
+    return_share double.
+    """
     return sales.returns_by_store(_records(spark, tables_dir))
 
 
 def sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The invoice stream folded into one row."""
+    """The invoice stream folded into one row.
+
+    Columns: records bigint, invoices bigint, amount double, max_amount double, first_created
+    bigint, last_created bigint, items bigint.
+    """
     return sales.sales_totals(_records(spark, tables_dir))
 
 
 def customer_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Frequency of each raw customer type."""
+    """Frequency of each raw customer type.
+
+    Columns: CustomerType string, count bigint.
+    """
     return sales.customer_type_counts(_records(spark, tables_dir))
 
 
 def store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running sales per store."""
+    """Running sales per store.
+
+    Columns: StoreID string, invoices bigint, amount double, items bigint, home_deliveries
+    bigint.
+    """
     return sales.store_sales(_records(spark, tables_dir))
 
 
 def tumbling_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store sales in 15-minute tumbling windows."""
+    """Store sales in 15-minute tumbling windows.
+
+    Columns: window_start timestamp, window_end timestamp, StoreID string, invoices bigint,
+    amount double.
+    """
     return sales.tumbling_store_sales(_records(spark, tables_dir))
 
 
 def late_aware_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The late-aware window job run over the invoices topic; returns the closed windows it appended."""
+    """The late-aware window job run over the invoices topic; returns the closed windows it appended.
+
+    Columns: window_start timestamp, window_end timestamp, StoreID string, invoices bigint,
+    amount double.
+    """
     run = new_run_dir(spark, "late-aware-sales")
     _run(
         spark,
@@ -346,37 +550,65 @@ def late_aware_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sliding_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store sales in one-hour windows sliding every 15 minutes."""
+    """Store sales in one-hour windows sliding every 15 minutes.
+
+    Columns: window_start timestamp, window_end timestamp, StoreID string, invoices bigint,
+    amount double.
+    """
     return sales.sliding_store_sales(_records(spark, tables_dir))
 
 
 def approx_distinct_cards_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct cards per store."""
+    """Estimated distinct cards per store.
+
+    Columns: StoreID string, invoices bigint, est_customers double.
+    """
     return sales.approx_distinct_cards_by_store(_records(spark, tables_dir))
 
 
 def approx_basket_percentiles_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate basket percentiles per store."""
+    """Approximate basket percentiles per store.
+
+    Columns: StoreID string, invoices bigint, p50 double, p90 double, p99 double.
+    """
     return sales.approx_basket_percentiles_by_store(_records(spark, tables_dir))
 
 
 def union_invoice_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The invoices topic and the landed files as one stream."""
+    """The invoices topic and the landed files as one stream.
+
+    Columns: source string, InvoiceNumber string, CreatedTime bigint, StoreID string,
+    CustomerCardNo string, TotalAmount double, item_count int.
+    """
     return landed_files.union_invoice_sources(_records(spark, tables_dir), table(spark, tables_dir, "invoice_files"))
 
 
 def landed_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Audit of each landed invoice file."""
+    """Audit of each landed invoice file.
+
+    Columns: file_name string, modified_time timestamp, lines bigint, blank_lines bigint,
+    malformed_lines bigint, invoices bigint, items bigint, distinct_invoices bigint, retry
+    boolean.
+    """
     return landed_files.landed_file_audit(table(spark, tables_dir, "invoice_files"))
 
 
 def card_activity_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-card activity spells of deduplicated invoices."""
+    """Per-card activity spells of deduplicated invoices.
+
+    Columns: CustomerCardNo string, spell_start timestamp, spell_end timestamp, invoices bigint,
+    amount double.
+    """
     return sales.card_activity_spells(_records(spark, tables_dir))
 
 
 def join_invoices_rewards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Invoices paired with reward updates arriving within five minutes after them."""
+    """Invoices paired with reward updates arriving within five minutes after them.
+
+    Columns: invoice_partition int, invoice_offset bigint, InvoiceNumber string, CustomerCardNo
+    string, invoice_arrival timestamp, TotalAmount double, reward_partition int, reward_offset
+    bigint, reward_time timestamp, TotalPurchase double, AggregatedRewards bigint.
+    """
     return sales.join_invoices_rewards(_records(spark, tables_dir), table(spark, tables_dir, "reward_records"))
 
 
@@ -384,7 +616,10 @@ def join_invoices_rewards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The word-count job run over the text lines as a stream; returns its snapshot table."""
+    """The word-count job run over the text lines as a stream; returns its snapshot table.
+
+    Columns: word string, count bigint.
+    """
     run = new_run_dir(spark, "word-count")
     _run(
         spark,
@@ -394,10 +629,17 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def text_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per text file statistics."""
+    """Per text file statistics.
+
+    Columns: file_name string, lines bigint, empty_lines bigint, pieces bigint, longest_line
+    int.
+    """
     return text.text_file_stats(table(spark, tables_dir, "text_lines"))
 
 
 def distinct_words_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word pieces and an estimate of distinct words."""
+    """Word pieces and an estimate of distinct words.
+
+    Columns: pieces bigint, est_words double.
+    """
     return text.distinct_words_approx(table(spark, tables_dir, "text_lines"))
