@@ -117,3 +117,9 @@ def test_running_text_reports(spark, odd_dir, workdir):
         supervise(queries, 180)
         assert len([p for p in queries[0].recentProgress if p["numInputRows"] > 0]) == 2
         assert_same_rows(_rows(read_snapshot(spark, f"{workdir}/{report}")), _rows(getattr(Q, report)(spark, odd_dir)))
+
+
+def test_stateful_spells_plus_open_state_equal_the_batch_rule(spark, odd_dir, workdir):
+    supervise(jobs.card_activity_spells(spark, _records(odd_dir), f"{workdir}/spells", f"{workdir}/ck", trigger="available_now"), 300)
+    full = jobs.card_activity_spells_table(spark, f"{workdir}/spells", f"{workdir}/ck")
+    assert_same_rows(_rows(full), _rows(Q.card_activity_spells(spark, odd_dir)))

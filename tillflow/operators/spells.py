@@ -168,3 +168,33 @@ def spells_with_state(
             timeoutConf=GroupStateTimeout.EventTimeTimeout,
         )
     )
+
+
+def open_spells(spark, checkpoint: str, key: str) -> DataFrame:
+    """Spells still open in the state of a stopped ``spells_with_state`` query, read from its checkpoint.
+
+    A bounded run (``available_now``) ends with the newest spells not yet
+    expired; together with the spells the query emitted they give every spell
+    of the input. Uses Spark's state data source, so it reads the checkpoint
+    the query left, on any file system.
+    """
+    meta = spark.read.format("state-metadata").load(checkpoint)
+    (operator,) = [r["operatorId"] for r in meta.filter(F.col("operatorName") == "applyInPandasWithState").select("operatorId").collect()]
+    state = spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
+    spells_df = state.select(
+        F.col("key")[key].alias(key),
+        F.arrays_zip(
+            F.col("value.groupState.starts").alias("s"),
+            F.col("value.groupState.ends").alias("e"),
+            F.col("value.groupState.counts").alias("n"),
+            F.col("value.groupState.amounts").alias("a"),
+            F.col("value.groupState.flags").alias("f"),
+        ).alias("_open"),
+    ).select(key, F.explode("_open").alias("_s"))
+    return spells_df.select(
+        key,
+        F.col("_s.s").alias("spell_start_ms"),
+        F.col("_s.e").alias("spell_end_ms"),
+        F.col("_s.n").alias("events"),
+        F.when(F.col("_s.f"), F.col("_s.a")).alias("amount"),
+    )

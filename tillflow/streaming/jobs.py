@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.functions.json_codec import JSON_OPTIONS
 from tillflow.operators.dedup import drop_redeliveries
 from tillflow.operators.flatten import flatten_items
-from tillflow.operators.spells import spells_with_state
+from tillflow.operators.spells import open_spells, spells_with_state
 from tillflow.operators.windows import window_agg
 from tillflow.plans import invoices, line_items, rewards, sales, text
 from tillflow.sinks.files import write_files
@@ -324,6 +324,19 @@ def card_activity_spells(
     return [write_files(shaped, sink, checkpoint, "parquet", trigger=trigger, name="card_activity_spells")]
 
 
+def card_activity_spells_table(spark: SparkSession, sink: str, checkpoint: str) -> DataFrame:
+    """After a bounded run of ``card_activity_spells``: the spells it emitted plus those still open in its state."""
+    emitted = spark.read.parquet(sink)
+    still_open = open_spells(spark, checkpoint, "CustomerCardNo").select(
+        "CustomerCardNo",
+        F.timestamp_millis("spell_start_ms").alias("spell_start"),
+        F.timestamp_millis("spell_end_ms").alias("spell_end"),
+        F.col("events").alias("invoices"),
+        "amount",
+    )
+    return emitted.unionByName(still_open)
+
+
 def join_invoices_rewards(
     spark: SparkSession,
     invoices_source: str,
