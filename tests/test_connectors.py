@@ -39,19 +39,26 @@ def test_topic_folder_round_trip(spark, workdir):
     assert len({(r["partition"], r["offset"]) for r in back}) <= 6
 
 
-def test_flatten_files_can_delete_processed_inputs(spark, workdir):
-    src = f"{workdir}/landing"
+def test_flatten_files_can_archive_processed_inputs(spark, workdir):
+    src, archive = f"{workdir}/landing", f"{workdir}/archive"
     os.makedirs(src)
     for i in range(3):
         path = f"{src}/pos-{i}.json"
         with open(path, "w") as f:
             f.write(invoice(str(i), MS0).decode() + "\n")
         os.utime(path, (1_700_000_000 + i * 10,) * 2)
-    supervise(jobs.flatten_invoice_files(spark, src, f"{workdir}/out", f"{workdir}/ckpt", trigger="available_now", delete_inputs=True), 120)
+    queries = jobs.flatten_invoice_files(spark, src, f"{workdir}/out", f"{workdir}/ckpt", trigger="available_now", archive_dir=archive)
+    supervise(queries, 120)
     left = sorted(os.listdir(src))
-    # Files are deleted once a later batch has committed theirs; the last one may remain.
+    # Files move once a later batch has committed theirs; the last one may remain.
     assert "pos-0.json" not in left and len(left) <= 1
+    archived = [name for _, _, names in os.walk(archive) for name in names]
+    assert "pos-0.json" in archived and len(archived) + len(left) == 3
     assert spark.read.json(f"{workdir}/out").count() == 3
+    with pytest.raises(ValueError):
+        from tillflow.sources.files import read_files
+
+        read_files(spark, src, "json", clean="delete")
 
 
 def test_continuous_trigger_runs(spark, workdir):

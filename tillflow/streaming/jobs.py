@@ -56,16 +56,23 @@ def flatten_invoice_files(
     checkpoint: str,
     trigger: Trigger = ONE_MINUTE,
     max_files: int = 1,
-    delete_inputs: bool = False,
+    archive_dir: str | None = None,
 ) -> list[StreamingQuery]:
     """JSON invoice files landing in ``source`` flattened to 15-column line items appended as JSON files.
 
     The schema is inferred from the files present at start; one new file per
-    micro-batch on a one-minute trigger by default; with ``delete_inputs`` the
-    source files are removed once their batch has committed.
+    micro-batch on a one-minute trigger by default. With ``archive_dir`` each
+    processed file is moved there once its batch has committed, which keeps
+    the landing folder (and its listing) small; files are never deleted.
     """
     files = read_files(
-        spark, source, "json", max_files=max_files, clean="delete" if delete_inputs else None, options=JSON_OPTIONS
+        spark,
+        source,
+        "json",
+        max_files=max_files,
+        clean="archive" if archive_dir else None,
+        archive_dir=archive_dir,
+        options=JSON_OPTIONS,
     )
     items = flatten_items(files, "files")
     return [write_files(items, sink, checkpoint, "json", trigger=trigger, name="flatten_invoice_files")]
