@@ -85,8 +85,10 @@ def test_item_dedup_and_quarantine_jobs(spark, workdir):
     # Made-up records, some deliberately broken.
     records.add([invoice("1", MS0), b"", None, b"{bad", b'{"InvoiceNumber":"2","TotalAmount":"x"}'])
     supervise(jobs.quarantine_bad_invoices(spark, records.folder, f"{workdir}/main", f"{workdir}/q", f"{workdir}/ck2", trigger="available_now"), 120)
-    assert sorted(r["reason"] for r in rows(spark.read.parquet(f"{workdir}/q"))) == ["empty", "malformed", "null"]
-    assert sorted(r["offset"] for r in rows(spark.read.parquet(f"{workdir}/main"))) == [0, 4]
+    from tillflow.sinks.tables import read_batches
+
+    assert sorted(r["reason"] for r in rows(read_batches(spark, f"{workdir}/q"))) == ["empty", "malformed", "null"]
+    assert sorted(r["offset"] for r in rows(read_batches(spark, f"{workdir}/main"))) == [0, 4]
 
 
 def test_batch_publish_jobs_and_command_line(spark, workdir, odd_dir):

@@ -13,7 +13,7 @@ import pytest
 
 from tillflow.plans import line_items, text
 from tillflow.schemas import line_item_record_type
-from tillflow.sinks.tables import batch_writer, read_changelog, read_snapshot, read_upsert
+from tillflow.sinks.tables import batch_writer, read_batches, read_changelog, read_snapshot, read_upsert
 from tillflow.sinks.topics import publish_table
 from tillflow.streaming import jobs
 from tillflow.streaming.runner import supervise, trigger_options
@@ -278,10 +278,10 @@ def test_validation_routes_every_record_once(spark, workdir):
     topic.add([json.dumps(taxed("1")).encode(), json.dumps(bad_total).encode(), b"", None, b"{x"])
     queries = jobs.quarantine_and_validate(spark, topic.folder, f"{workdir}/valid", f"{workdir}/q", f"{workdir}/ckpt", trigger="available_now")
     supervise(queries, 120)
-    invalid = rows(spark.read.parquet(f"{workdir}/q/invalid"))
+    invalid = rows(read_batches(spark, f"{workdir}/q/invalid"))
     assert [r["InvoiceNumber"] for r in invalid] == ["2"] and invalid[0]["total_mismatch"] and invalid[0]["tax_mismatch"] is False
-    assert spark.read.parquet(f"{workdir}/q/undecodable").count() == 3
-    assert [r["offset"] for r in rows(spark.read.parquet(f"{workdir}/valid"))] == [0]
+    assert read_batches(spark, f"{workdir}/q/undecodable").count() == 3
+    assert [r["offset"] for r in rows(read_batches(spark, f"{workdir}/valid"))] == [0]
 
 
 def test_stream_join_pairs_within_five_minutes(spark, workdir):

@@ -27,7 +27,7 @@ from tillflow.operators.spells import open_spells, spells_with_state
 from tillflow.operators.windows import window_agg
 from tillflow.plans import invoices, line_items, rewards, sales, text
 from tillflow.sinks.files import write_files
-from tillflow.sinks.tables import write_snapshot, write_upsert
+from tillflow.sinks.tables import batch_writer, write_snapshot, write_upsert
 from tillflow.sinks.topics import publish_table, write_topic
 from tillflow.sources.files import read_files, read_lines
 from tillflow.sources.topics import is_kafka, read_topic
@@ -376,20 +376,22 @@ def quarantine_and_validate(
 
     ``quarantine/undecodable`` holds bad payloads with raw text and reason,
     ``quarantine/invalid`` invoices that break a rule, with their flags, and
-    ``sink`` the valid records unchanged. Each batch overwrites its own
-    folders, so a replayed batch writes the same rows again rather than twice.
+    ``sink`` the valid records unchanged. Each output is a batch table
+    (``sinks.tables``): read it with ``read_batches``, which sees every
+    batch's committed attempt once however often the batch was replayed.
     """
     records = read_topic(spark, source, INVOICES_TOPIC)
 
+    undecodable, invalid, valid = batch_writer(f"{quarantine}/undecodable"), batch_writer(f"{quarantine}/invalid"), batch_writer(sink)
+
     def route(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            part = f"batch_id={batch_id}"
-            invoices.bad_records(batch).write.mode("overwrite").parquet(f"{quarantine}/undecodable/{part}")
+            undecodable(invoices.bad_records(batch), batch_id)
             flagged = invoices.validated_invoices(batch)
-            flagged.filter(~F.col("valid")).drop("valid").write.mode("overwrite").parquet(f"{quarantine}/invalid/{part}")
+            invalid(flagged.filter(~F.col("valid")).drop("valid"), batch_id)
             valid_keys = flagged.filter(F.col("valid")).select("partition", "offset")
-            batch.join(valid_keys, ["partition", "offset"], "left_semi").write.mode("overwrite").parquet(f"{sink}/{part}")
+            valid(batch.join(valid_keys, ["partition", "offset"], "left_semi"), batch_id)
         finally:
             batch.unpersist()
 
@@ -421,17 +423,19 @@ def quarantine_bad_invoices(
 ) -> list[StreamingQuery]:
     """Route each batch: undecodable records to the quarantine table, every other record on unchanged.
 
-    Both outputs of a batch are written in the same run, each batch to its own
-    folders, so a replayed batch rewrites them rather than adding copies.
+    Both outputs are batch tables (``sinks.tables``), read with
+    ``read_batches``: a replayed batch is written again as a new attempt and
+    readers see it once.
     """
     records = read_topic(spark, source, INVOICES_TOPIC)
 
+    bad_out, good_out = batch_writer(quarantine), batch_writer(sink)
+
     def route(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            part = f"batch_id={batch_id}"
-            invoices.bad_records(batch).write.mode("overwrite").parquet(f"{quarantine}/{part}")
-            invoices.good_records(batch).write.mode("overwrite").parquet(f"{sink}/{part}")
+            bad_out(invoices.bad_records(batch), batch_id)
+            good_out(invoices.good_records(batch), batch_id)
         finally:
             batch.unpersist()
 
