@@ -120,11 +120,11 @@ def spells_with_state(
             starts, ends, counts, amounts, flags = state.get
             spells_now = [list(t) for t in zip(starts, ends, counts, amounts, flags)]
         if not state.hasTimedOut:
-            frames = list(batches)
+            frames = [f for f in batches if len(f)]
             if frames:
-                rows = pd.concat(frames, ignore_index=True)
+                rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
                 times = rows[time_ms].to_numpy(dtype="int64")
-                amounts = pd.to_numeric(rows[value], errors="coerce").to_numpy(dtype="float64")
+                amounts = rows[value].to_numpy(dtype="float64", na_value=np.nan)
                 spells_now.extend(_segments(times, amounts, gap_ms))
         spells_now = _merge(spells_now, gap_ms)
         watermark = state.getCurrentWatermarkMs()
