@@ -123,3 +123,14 @@ def test_stateful_spells_plus_open_state_equal_the_batch_rule(spark, odd_dir, wo
     supervise(jobs.card_activity_spells(spark, _records(odd_dir), f"{workdir}/spells", f"{workdir}/ck", trigger="available_now"), 300)
     full = jobs.card_activity_spells_table(spark, f"{workdir}/spells", f"{workdir}/ck")
     assert_same_rows(_rows(full), _rows(Q.card_activity_spells(spark, odd_dir)))
+
+
+def test_reports_from_landed_first_deliveries(spark, odd_dir, workdir):
+    from tillflow.plans import rewards, sales
+
+    supervise(jobs.land_first_deliveries(spark, _records(odd_dir), f"{workdir}/firsts", f"{workdir}/ck", trigger="available_now"), 300)
+    landed = spark.read.parquet(f"{workdir}/firsts")
+    assert landed.count() == Q.deduplicate_invoices(spark, odd_dir).count()
+    records = Q.table(spark, odd_dir, "invoice_records")
+    for report in [sales.daily_store_sales, sales.payment_mix_by_store, sales.returns_by_store, rewards.customer_rewards_deduplicated]:
+        assert_same_rows(_rows(report(landed)), _rows(report(records)))

@@ -120,6 +120,23 @@ def store_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_health.store_late_arrivals(_records(spark, tables_dir))
 
 
+def land_first_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first-delivery landing job run over the invoices topic; returns the day-partitioned table.
+
+    Each invoice number once (its first delivery), with every decoded field;
+    the reports over first deliveries accept this table in place of the topic.
+
+    Columns: InvoiceNumber string, partition int, offset bigint, arrival timestamp, the 15 other
+    declared invoice fields, day date.
+    """
+    run = new_run_dir(spark, "first-deliveries")
+    _run(
+        spark,
+        lambda: jobs.land_first_deliveries(spark, _path(tables_dir, "invoice_records"), f"{run}/table", f"{run}/checkpoint", trigger="available_now"),
+    )
+    return spark.read.parquet(f"{run}/table")
+
+
 def land_invoices_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landing job run over the invoices topic; returns the day-partitioned table it wrote.
 

@@ -26,6 +26,8 @@ from tillflow.operators.flatten import flatten_items
 from tillflow.operators.spells import open_spells, spells_with_state
 from tillflow.operators.windows import window_agg
 from tillflow.plans import invoices, line_items, rewards, sales, text
+from tillflow.plans.sales import utc_day
+from tillflow.schemas import INVOICE
 from tillflow.sinks.files import write_files
 from tillflow.sinks.tables import batch_writer, write_snapshot, write_upsert
 from tillflow.sinks.topics import publish_table, write_topic
@@ -219,6 +221,21 @@ def deduplicate_invoices(
     return [write_files(out, sink, checkpoint, "parquet", trigger=trigger, name="deduplicate_invoices")]
 
 
+def land_first_deliveries(
+    spark: SparkSession, source: str, sink: str, checkpoint: str, trigger: Trigger = None, within: str = REDELIVERY_WINDOW
+) -> list[StreamingQuery]:
+    """Land each invoice's first delivery once, with all decoded fields, in a table partitioned by UTC day.
+
+    The table has the shape ``plans.invoices.first_deliveries`` produces, so
+    every report over first deliveries can read it instead of decoding and
+    deduplicating the topic again.
+    """
+    fields = [f.name for f in INVOICE.fields if f.name != "InvoiceNumber"]
+    kept = _first_deliveries_stream(read_topic(spark, source, INVOICES_TOPIC), fields, within)
+    landed = kept.select("InvoiceNumber", "partition", "offset", "arrival", *fields).withColumn("day", utc_day(F.col("CreatedTime")))
+    return [write_files(landed, sink, checkpoint, "parquet", trigger=trigger, name="land_first_deliveries", partition_by=["day"])]
+
+
 def loyalty_notifications_once(
     spark: SparkSession, source: str, sink: str, checkpoint: str, trigger: Trigger = None, within: str = REDELIVERY_WINDOW
 ) -> list[StreamingQuery]:
@@ -516,6 +533,7 @@ JOBS = {
     "late-aware-store-sales": late_aware_store_sales,
     "card-activity-spells": card_activity_spells,
     "deduplicate-item-records": deduplicate_item_records,
+    "land-first-deliveries": land_first_deliveries,
 }
 
 BATCH_JOBS = {
