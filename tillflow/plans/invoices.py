@@ -330,3 +330,31 @@ FROM (
     FROM invoice_files WHERE NOT regexp_matches(line, '^\\s*$')
 )
 """
+
+_SQL_ITEM_VALUE = (
+    "list_transform(items, lambda x: CASE WHEN json_type(x, '$.TotalValue') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+    "THEN CAST(json_extract(x, '$.TotalValue') AS DOUBLE) END)"
+)
+
+INVOICE_VALIDATION_SQL = f"""
+WITH d AS (
+    SELECT *, {_SQL_ITEM_VALUE} AS item_values FROM ({DECODED_INVOICE_RECORDS_SQL}) WHERE j IS NOT NULL
+), f AS (
+    SELECT "partition", "offset", InvoiceNumber,
+        TotalAmount IS NULL
+            OR coalesce(list_bool_or(list_transform(item_values, lambda v: v IS NULL OR isnan(v))), false)
+            OR coalesce(abs(TotalAmount - coalesce(list_sum(list_transform(item_values, lambda v: coalesce(v, 0.0))), 0.0)) > 0.005, false)
+            AS total_mismatch,
+        NumberOfItems IS NULL OR NumberOfItems <> coalesce(item_count, 0) AS count_mismatch,
+        CGST IS NULL OR SGST IS NULL OR CESS IS NULL
+            OR coalesce(abs(CGST - TotalAmount * 0.025) > 0.0051, false)
+            OR coalesce(abs(SGST - TotalAmount * 0.025) > 0.0051, false)
+            OR coalesce(abs(CESS - TotalAmount * 0.00125) > 0.000051, false) AS tax_mismatch,
+        NOT coalesce(CustomerType IN ('PRIME', 'NONPRIME'), false) AS bad_type,
+        CustomerCardNo IS NULL AS no_card,
+        coalesce(DeliveryType = 'HOME-DELIVERY', false) AND NOT coalesce(has_address, false) AS no_address,
+        items IS NULL OR len(items) = 0 AS no_items
+    FROM d
+)
+SELECT *, NOT (total_mismatch OR count_mismatch OR tax_mismatch OR bad_type OR no_card OR no_address OR no_items) AS valid FROM f
+"""
