@@ -142,3 +142,20 @@ def test_command_line_rewards_with_quarantine(spark, workdir):
     sent = rows(topic_table(spark, f"{workdir}/rewards"))
     assert [(r["key"], r["value"]) for r in sent] == [(b"c1", b'{"TotalPurchase":10.0,"AggregatedRewards":2}')]
     assert spark.read.parquet(f"{workdir}/bad").count() == 1
+
+
+def test_shared_dir_requires_the_setting_on_a_cluster(spark):
+    from types import SimpleNamespace
+
+    from tillflow.session import new_run_dir, shared_dir
+    from tillflow.streaming.runner import trigger_options
+
+    # A stand-in for a cluster session without spark.checkpoint.dir.
+    cluster = SimpleNamespace(
+        conf=SimpleNamespace(get=lambda key, default=None: default),
+        sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None),
+    )
+    with pytest.raises(RuntimeError):
+        shared_dir(cluster)
+    assert new_run_dir(spark, "x").startswith(shared_dir(spark) + "/x-")
+    assert trigger_options("once") == {"once": True}
