@@ -631,3 +631,12 @@ FROM ({DECODED_INVOICE_RECORDS_SQL}) i
 JOIN ({DECODE_REWARD_RECORDS_SQL}) r
   ON r.CustomerCardNo = i.CustomerCardNo AND r.updated_at >= i.arrival AND r.updated_at <= i.arrival + INTERVAL 5 MINUTE
 """
+
+# Exact discrete quantiles. The report's sketch (accuracy 10,000) returns these
+# exactly while a store has fewer invoices than that; beyond it the report's
+# values stay within 1% of rank of these.
+BASKET_PERCENTILES_BY_STORE_SQL = f"""
+SELECT StoreID, count(*) AS invoices, quantile_disc(TotalAmount, 0.5) AS p50,
+    quantile_disc(TotalAmount, 0.9) AS p90, quantile_disc(TotalAmount, 0.99) AS p99
+FROM ({FIRST_DELIVERIES_SQL}) WHERE TotalAmount IS NOT NULL GROUP BY StoreID
+"""
