@@ -111,3 +111,16 @@ def store_late_arrivals(records: DataFrame, late_ms: int = LATE_MS, accuracy: in
         F.col("_q")[1].alias("p90_lag_ms"),
         "max_lag_ms",
     )
+
+# Exact discrete quantiles of lag; the report's sketch matches them while a
+# store-day has fewer records than its accuracy (10,000).
+STORE_LATE_ARRIVALS_SQL = f"""
+SELECT StoreID, CAST(make_timestamp(CreatedTime * 1000) AS DATE) AS day, count(*) AS records,
+    count(*) FILTER (WHERE epoch_ms(arrival) - CreatedTime > 3600000) AS late_records,
+    count(*) FILTER (WHERE epoch_ms(arrival) - CreatedTime > 3600000) / count(*) AS late_share,
+    quantile_disc(epoch_ms(arrival) - CreatedTime, 0.5) AS p50_lag_ms,
+    quantile_disc(epoch_ms(arrival) - CreatedTime, 0.9) AS p90_lag_ms,
+    max(epoch_ms(arrival) - CreatedTime) AS max_lag_ms
+FROM ({DECODED_INVOICE_RECORDS_SQL}) WHERE CreatedTime IS NOT NULL
+GROUP BY StoreID, 2
+"""
