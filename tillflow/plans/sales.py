@@ -640,3 +640,10 @@ SELECT StoreID, count(*) AS invoices, quantile_disc(TotalAmount, 0.5) AS p50,
     quantile_disc(TotalAmount, 0.9) AS p90, quantile_disc(TotalAmount, 0.99) AS p99
 FROM ({FIRST_DELIVERIES_SQL}) WHERE TotalAmount IS NOT NULL GROUP BY StoreID
 """
+
+# Exact distinct counts; the report's HLL sketch (lgK 14) keeps exact coupon
+# lists while a store has few distinct cards, so it matches them at that size.
+DISTINCT_CARDS_BY_STORE_SQL = f"""
+SELECT StoreID, count(*) AS invoices, CAST(count(DISTINCT CustomerCardNo) AS DOUBLE) AS est_customers
+FROM ({DECODED_INVOICE_RECORDS_SQL}) WHERE StoreID IS NOT NULL GROUP BY StoreID
+"""
