@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillflow import queries as Q
 from tillflow.plans.landed_files import read_flattened_files
 from tillflow.schemas import LAYOUTS
-from tillflow.sinks.tables import read_snapshot
+from tillflow.sinks.tables import read_batches, read_snapshot
 from tillflow.sources.topics import topic_table
 from tillflow.streaming import jobs
 from tillflow.streaming.runner import supervise
@@ -129,8 +129,9 @@ def test_reports_from_landed_first_deliveries(spark, odd_dir, workdir):
     from tillflow.plans import rewards, sales
 
     supervise(jobs.land_first_deliveries(spark, _records(odd_dir), f"{workdir}/firsts", f"{workdir}/ck", trigger="available_now"), 300)
-    landed = spark.read.parquet(f"{workdir}/firsts")
-    assert landed.count() == Q.deduplicate_invoices(spark, odd_dir).count()
+    landed = read_batches(spark, f"{workdir}/firsts").drop("batch_id")
+    where = ["InvoiceNumber", "partition", "offset", "arrival"]
+    assert_same_rows(_rows(landed.select(*where)), _rows(Q.deduplicate_invoices(spark, odd_dir).select(*where)))
     records = Q.table(spark, odd_dir, "invoice_records")
     for report in [sales.daily_store_sales, sales.payment_mix_by_store, sales.returns_by_store, rewards.customer_rewards_deduplicated]:
         assert_same_rows(_rows(report(landed)), _rows(report(records)))

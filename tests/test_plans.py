@@ -28,10 +28,10 @@ def test_per_record_queries_do_not_shuffle(spark, small_dir, name):
     "name",
     ["decode_invoices", "customer_rewards_from_invoices", "daily_store_sales", "loyalty_notifications", "union_invoice_sources", "card_activity_spells"],
 )
-def test_each_payload_is_parsed_once(spark, small_dir, name):
+def test_each_payload_is_checked_once_and_parsed_once(spark, small_dir, name):
     plan = _plan(getattr(Q, name)(spark, small_dir))
-    # One parse per source table: the union reads two sources.
-    assert plan.count("from_json(") == (2 if name == "union_invoice_sources" else 1)
+    # One check and one parse per source table: the union reads two sources.
+    assert plan.count("from_json(") == (4 if name == "union_invoice_sources" else 2)
 
 
 @pytest.mark.parametrize("name", ["customer_rewards_from_invoices", "store_sales", "text_file_stats", "approx_distinct_cards_by_store"])

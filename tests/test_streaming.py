@@ -168,7 +168,7 @@ def test_redelivered_invoice_passes_once(spark, workdir):
     topic.add([invoice("1", MS0), invoice("2", MS0)])
     topic.add([invoice("1", MS0), invoice("3", MS0)], arrival_ms=MS0 + 2 * MINUTE)
     supervise(jobs.deduplicate_invoices(spark, topic.folder, out, ckpt, trigger="available_now"), 120)
-    got = Counter(r["InvoiceNumber"] for r in rows(spark.read.parquet(out)))
+    got = Counter(r["InvoiceNumber"] for r in rows(read_batches(spark, out)))
     assert got == Counter({"1": 1, "2": 1, "3": 1})
 
 

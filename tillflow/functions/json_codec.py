@@ -15,23 +15,24 @@ JSON_OPTIONS = {"allowSingleQuotes": "false"}
 
 
 def payload_text(col: Column | str) -> Column:
-    """Read a binary payload as UTF-8 text; null stays null."""
+    """Read a binary payload as UTF-8 text; null for null and for bytes that are not valid UTF-8."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.cast("string")
+    return F.try_validate_utf8(c.cast("string"))
 
 
 def decode_json(col: Column | str, schema: T.StructType, corrupt_column: str | None = None) -> Column:
     """Parse JSON text into a struct of ``schema``, permissively.
 
     Field names are case-sensitive and unknown fields are ignored. A field of
-    the wrong JSON type becomes null while the others are kept. Malformed text
-    gives a struct of nulls, and an empty or null payload a null struct, so
-    every field reads as null in both cases. With ``corrupt_column`` the raw
-    text of records that did not parse cleanly is kept in that extra field.
+    the wrong JSON type becomes null while the others are kept. Text that is
+    not one well-formed object gives a null struct whatever fields are asked
+    for, also where the parser could read some of them before the fault. With
+    ``corrupt_column`` the raw text of records that did not parse cleanly is
+    kept in that extra field instead.
     """
     c = F.col(col) if isinstance(col, str) else col
     if corrupt_column is None:
-        return F.from_json(c, schema, JSON_OPTIONS)
+        return F.when(is_json_object(c), F.from_json(c, schema, JSON_OPTIONS))
     widened = T.StructType(schema.fields + [T.StructField(corrupt_column, T.StringType())])
     return F.from_json(c, widened, {**JSON_OPTIONS, "columnNameOfCorruptRecord": corrupt_column})
 
@@ -39,12 +40,13 @@ def decode_json(col: Column | str, schema: T.StructType, corrupt_column: str | N
 def is_json_object(text: Column) -> Column:
     """True when ``text`` holds one well-formed JSON object, false otherwise, null for null.
 
-    Parsing as ``map<string,string>`` accepts any object, whatever its field
-    types (nested values come back as JSON text), and rejects everything else.
+    The parser stops at the end of the first value, so the text is parsed as a
+    field of an object inside a list: what follows it must then fit as well.
     """
-    return F.when(text.isNull(), F.lit(None).cast("boolean")).otherwise(
-        F.from_json(text, T.MapType(T.StringType(), T.StringType()), JSON_OPTIONS).isNotNull()
-    )
+    wrapped = F.from_json(F.concat(F.lit('[{"v":'), text, F.lit("},{}]")), "array<map<string,string>>", JSON_OPTIONS)
+    fits = F.exists(F.array(wrapped), lambda w: (F.size(w) == 2) & (F.size(F.get(w, F.lit(0))) == 1))
+    whole = text.rlike(r"^\s*\{") & fits
+    return F.when(text.isNull(), F.lit(None).cast("boolean")).otherwise(F.coalesce(whole, F.lit(False)))
 
 
 def bad_payload_reason(value: Column) -> Column:
@@ -53,7 +55,7 @@ def bad_payload_reason(value: Column) -> Column:
     return (
         F.when(value.isNull(), F.lit("null"))
         .when(F.length(value) == 0, F.lit("empty"))
-        .when(~is_json_object(text), F.lit("malformed"))
+        .when(~F.coalesce(is_json_object(text), F.lit(False)), F.lit("malformed"))
     )
 
 

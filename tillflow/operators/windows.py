@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.times import utc_time
+
 
 def event_time_millis(col: Column | str) -> Column:
     """A UTC timestamp from epoch milliseconds."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_millis(c)
+    return utc_time(col)
 
 
 def bounded_state(df: DataFrame, time_col: str, delay: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.json_codec import bad_payload_reason, decode_json, encode_json, payload_text
+from tillflow.functions.times import utc_day
 from tillflow.functions.records import decode_once
 from tillflow.operators.dedup import first_per_key
 from tillflow.operators.flatten import item_count
@@ -185,8 +186,9 @@ def validate_invoices(records: DataFrame) -> DataFrame:
 
 
 def validated_invoices(records: DataFrame) -> DataFrame:
-    """Decodable records with the full invoice, the flags and ``valid``, for routing to outputs."""
-    decoded = decode_records(good_records(records))
+    """Decodable records with the full invoice, the flags, ``valid`` and the topic ``record`` itself, for routing to outputs."""
+    good = good_records(records)
+    decoded = decode_records(good.withColumn("record", F.struct(*good.columns)), keep=[*COORDINATES, "record"])
     flagged = decoded.select("*", *validation_flags(decoded))
     return flagged.withColumn("valid", ~F.greatest(*[F.col(c) for c in FLAG_COLUMNS]))
 
@@ -198,8 +200,6 @@ def landed_invoices(records: DataFrame) -> DataFrame:
     array of structs), ``raw`` = the payload text when the record is bad (see
     ``bad_records``), and ``day`` = UTC date of CreatedTime, null when absent.
     """
-    from tillflow.plans.sales import utc_day
-
     decoded = records.withColumn("arrival", F.col("timestamp")).select(
         *COORDINATES,
         decode_json(payload_text(F.col("value")), INVOICE).alias("_inv"),

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.loyalty import earned_points, line_points
+from tillflow.functions.sketches import distinct_estimate
+from tillflow.functions.times import DAY_MS, utc_day, utc_time
 from tillflow.operators.flatten import flatten_items, item_count
 from tillflow.operators.folds import count_by_value, reduce, reduce_by_key
 from tillflow.operators.joins import TimeBound, join_streams
@@ -29,15 +31,9 @@ from tillflow.plans.invoices import (
     first_deliveries,
 )
 
-DAY_MS = 86_400_000
 HOUR_MS = 3_600_000
 
 
-def utc_day(ms: Column) -> Column:
-    """UTC calendar date of epoch milliseconds, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(DAY_MS)).cast("int"))
-
-
 def utc_hour(ms: Column) -> Column:
     """UTC hour of day (0-23) of epoch milliseconds."""
     return F.floor(F.pmod(ms, F.lit(DAY_MS)) / F.lit(HOUR_MS)).cast("int")
@@ -49,7 +45,7 @@ def iso_weekday(day: Column) -> Column:
 
 
 def _ts(ms: str) -> Column:
-    return F.timestamp_millis(F.col(ms))
+    return utc_time(F.col(ms))
 
 
 def daily_store_sales(records: DataFrame) -> DataFrame:
@@ -76,8 +72,8 @@ def cashier_daily_sales(records: DataFrame) -> DataFrame:
         ["day", "StoreID", "CashierID"],
         F.count(F.lit(1)).alias("invoices"),
         F.sum("TotalAmount").alias("amount"),
-        F.timestamp_millis(F.min("CreatedTime")).alias("first_sale"),
-        F.timestamp_millis(F.max("CreatedTime")).alias("last_sale"),
+        utc_time(F.min("CreatedTime")).alias("first_sale"),
+        utc_time(F.max("CreatedTime")).alias("last_sale"),
     )
 
 
@@ -134,8 +130,8 @@ def pos_terminal_activity(records: DataFrame) -> DataFrame:
         ["StoreID", "PosID"],
         F.count(F.lit(1)).alias("invoices"),
         F.sum("TotalAmount").alias("amount"),
-        F.timestamp_millis(F.min("CreatedTime")).alias("first_sale"),
-        F.timestamp_millis(F.max("CreatedTime")).alias("last_sale"),
+        utc_time(F.min("CreatedTime")).alias("first_sale"),
+        utc_time(F.max("CreatedTime")).alias("last_sale"),
         F.countDistinct(utc_day(F.col("CreatedTime"))).alias("active_days"),
         F.countDistinct("CashierID").alias("cashiers"),
     )
@@ -214,8 +210,8 @@ def card_purchase_summary(records: DataFrame) -> DataFrame:
         ["CustomerCardNo"],
         F.count(F.lit(1)).alias("invoices"),
         F.sum("TotalAmount").alias("amount"),
-        F.timestamp_millis(F.min("CreatedTime")).alias("first_purchase"),
-        F.timestamp_millis(F.max("CreatedTime")).alias("last_purchase"),
+        utc_time(F.min("CreatedTime")).alias("first_purchase"),
+        utc_time(F.max("CreatedTime")).alias("last_purchase"),
         F.countDistinct("StoreID").alias("stores"),
         F.sum((F.col("CustomerType") == "PRIME").cast("int")).cast("bigint").alias("prime_invoices"),
     ).withColumn("prime_invoices", F.coalesce("prime_invoices", F.lit(0).cast("bigint")))
@@ -371,7 +367,7 @@ def approx_distinct_cards_by_store(records: DataFrame, lg_k: int = 14) -> DataFr
         dec,
         ["StoreID"],
         F.count(F.lit(1)).alias("invoices"),
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("CustomerCardNo", lg_k)), F.lit(0)).cast("double").alias("est_customers"),
+        distinct_estimate("CustomerCardNo", lg_k).alias("est_customers"),
     )
 
 
@@ -394,8 +390,8 @@ def card_activity_spells(records: DataFrame, gap_ms: int = SPELL_GAP_MS) -> Data
     out = spells(inv, "CustomerCardNo", "CreatedTime", "TotalAmount", gap_ms)
     return out.select(
         "CustomerCardNo",
-        F.timestamp_millis("spell_start_ms").alias("spell_start"),
-        F.timestamp_millis("spell_end_ms").alias("spell_end"),
+        utc_time("spell_start_ms").alias("spell_start"),
+        utc_time("spell_end_ms").alias("spell_end"),
         F.col("events").alias("invoices"),
         "amount",
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.sketches import distinct_estimate
 from tillflow.functions.text import piece_count, split_words
 from tillflow.operators.rowwise import flat_map
 
@@ -41,7 +42,7 @@ def distinct_words_approx(lines: DataFrame, lg_k: int = 16) -> DataFrame:
     """
     return words(lines).agg(
         F.count(F.lit(1)).alias("pieces"),
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)), F.lit(0)).cast("double").alias("est_words"),
+        distinct_estimate("word", lg_k).alias("est_words"),
     )
 
 

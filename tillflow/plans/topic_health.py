@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.json_codec import bad_payload_reason
+from tillflow.functions.times import utc_day
 from tillflow.functions.records import as_text
 from tillflow.plans.invoices import DECODED_INVOICE_RECORDS_SQL, decode_records
 
@@ -19,13 +20,14 @@ def topic_as_text(records: DataFrame) -> DataFrame:
 
 def duplicate_delivery_report(records: DataFrame) -> DataFrame:
     """Invoices delivered more than once: deliveries, first and last arrival, partitions, distinct payloads."""
-    decoded = decode_records(records, ["InvoiceNumber"], keep=["partition", "arrival", "value"])
+    hashed = records.withColumn("payload", F.sha2("value", 256))
+    decoded = decode_records(hashed, ["InvoiceNumber"], keep=["partition", "arrival", "payload"])
     per_invoice = decoded.filter(F.col("InvoiceNumber").isNotNull()).groupBy("InvoiceNumber").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.min("arrival").alias("first_arrival"),
         F.max("arrival").alias("last_arrival"),
         F.countDistinct("partition").alias("partitions"),
-        F.countDistinct("value").alias("distinct_payloads"),
+        F.countDistinct("payload").alias("distinct_payloads"),
     )
     return per_invoice.filter(F.col("deliveries") >= 2)
 
@@ -86,8 +88,6 @@ def store_late_arrivals(records: DataFrame, late_ms: int = LATE_MS, accuracy: in
     a windowed job needs to keep most records. Records without a CreatedTime
     are left out.
     """
-    from tillflow.plans.sales import utc_day
-
     decoded = decode_records(records, ["StoreID", "CreatedTime"], keep=["timestamp"]).filter(F.col("CreatedTime").isNotNull())
     lagged = decoded.select(
         "StoreID",

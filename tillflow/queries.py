@@ -15,12 +15,10 @@ from pyspark.sql import functions as F
 from tillflow.operators.flatten import flatten_items
 from tillflow.plans import changelog, invoices, landed_files, line_items, rewards, sales, text, topic_health
 from tillflow.session import new_run_dir
-from tillflow.sinks.tables import read_snapshot, read_upsert
+from tillflow.sinks.tables import read_batches, read_snapshot, read_upsert
 from tillflow.streaming import jobs
 from tillflow.streaming.runner import state_width, supervise
 
-JOB_TIMEOUT_S = 3600
-
 
 def _path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -35,11 +33,11 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "invoice_records")
 
 
-def _run(spark: SparkSession, start_job, timeout_s: float = JOB_TIMEOUT_S) -> None:
+def _run(spark: SparkSession, start_job) -> None:
     """Start a job with as many state partitions as the session has task slots, and wait for it."""
     with state_width(spark, spark.sparkContext.defaultParallelism):
         queries = start_job()
-    supervise(queries, timeout_s)
+    supervise(queries)
 
 
 # Decoding and record hygiene ------------------------------------------------
@@ -134,7 +132,7 @@ def land_first_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark,
         lambda: jobs.land_first_deliveries(spark, _path(tables_dir, "invoice_records"), f"{run}/table", f"{run}/checkpoint", trigger="available_now"),
     )
-    return spark.read.parquet(f"{run}/table")
+    return read_batches(spark, f"{run}/table").drop("batch_id")
 
 
 def land_invoices_table(spark: SparkSession, tables_dir: str) -> DataFrame:

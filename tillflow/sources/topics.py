@@ -93,6 +93,12 @@ def read_topic(
     return reader.parquet(folder)
 
 
+def create_topic(spark: SparkSession, location: str) -> None:
+    """Make sure that a topic kept as a folder can be read before its first record is written; brokers do this themselves."""
+    if not is_kafka(location):
+        spark.createDataFrame([], TOPIC_RECORD).write.mode("append").parquet(location)
+
+
 def topic_table(spark: SparkSession, location: str, topic: str | None = None) -> DataFrame:
     """A whole topic read once as a bounded table, from the earliest to the latest offsets."""
     if is_kafka(location):

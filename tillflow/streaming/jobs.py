@@ -21,26 +21,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.json_codec import JSON_OPTIONS
+from tillflow.functions.times import utc_day, utc_time
 from tillflow.operators.dedup import drop_redeliveries
 from tillflow.operators.flatten import flatten_items
 from tillflow.operators.spells import open_spells, spells_with_state
 from tillflow.operators.windows import window_agg
 from tillflow.plans import invoices, line_items, rewards, sales, text
-from tillflow.plans.sales import utc_day
 from tillflow.schemas import INVOICE
 from tillflow.sinks.files import write_files
-from tillflow.sinks.tables import batch_writer, write_snapshot, write_upsert
+from tillflow.sinks.tables import batch_writer, write_first, write_snapshot, write_upsert
 from tillflow.sinks.topics import publish_table, write_topic
 from tillflow.sources.files import read_files, read_lines
-from tillflow.sources.topics import is_kafka, read_topic
-from tillflow.streaming.runner import Trigger, start, state_width, supervise
+from tillflow.sources.topics import create_topic, is_kafka, read_topic
+from tillflow.streaming.runner import Trigger, start, state_width, stop_all, supervise
 
 INVOICES_TOPIC = "invoices"
 NOTIFICATIONS_TOPIC = "notifications"
 ITEMS_TOPIC = "invoice-items"
 REWARDS_TOPIC = "customer-rewards"
 ONE_MINUTE = "1 minute"
-REDELIVERY_WINDOW = "10 minutes"
+# How far a topic partition may lag behind the others: as long as the topic keeps records.
+# Jobs that keep state drop what lags further, whether it was seen before or not.
+RETENTION = "7 days"
+DELIVERY_ORDER = ["arrival", "partition", "offset"]
 
 
 def word_count(
@@ -202,42 +205,43 @@ def rewards_from_invoices(
     first = publish_line_items_avro(spark, source, items_topic, f"{checkpoint}/items", trigger=trigger)
     if trigger in ("available_now", "once"):
         supervise(first)
-    second = rewards_snapshot(spark, items_topic, sink, f"{checkpoint}/rewards", trigger=trigger)
-    return first + second
+    try:
+        create_topic(spark, items_topic)
+        return first + rewards_snapshot(spark, items_topic, sink, f"{checkpoint}/rewards", trigger=trigger)
+    except Exception:
+        stop_all(first)
+        raise
 
 
-def _first_deliveries_stream(records: DataFrame, fields: list[str], within: str = REDELIVERY_WINDOW) -> DataFrame:
+def _first_deliveries_stream(records: DataFrame, fields: list[str], within: str = RETENTION) -> DataFrame:
     decoded = invoices.decode_records(records, list(dict.fromkeys(["InvoiceNumber"] + fields)))
     return drop_redeliveries(decoded.filter(F.col("InvoiceNumber").isNotNull()), ["InvoiceNumber"], "arrival", within)
 
 
-def deduplicate_invoices(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, trigger: Trigger = None, within: str = REDELIVERY_WINDOW
-) -> list[StreamingQuery]:
-    """Invoice records with redeliveries dropped, invoice numbers remembered for ``within`` of arrival time."""
+def deduplicate_invoices(spark: SparkSession, source: str, sink: str, checkpoint: str, trigger: Trigger = None) -> list[StreamingQuery]:
+    """The first delivery of every invoice in a batch table (see ``sinks.tables.write_first``)."""
     fields = ["CreatedTime", "StoreID", "CustomerType", "CustomerCardNo", "TotalAmount"]
-    kept = _first_deliveries_stream(read_topic(spark, source, INVOICES_TOPIC), fields, within)
-    out = kept.select("InvoiceNumber", "partition", "offset", "arrival", *fields)
-    return [write_files(out, sink, checkpoint, "parquet", trigger=trigger, name="deduplicate_invoices")]
+    decoded = invoices.decode_records(read_topic(spark, source, INVOICES_TOPIC), ["InvoiceNumber", *fields])
+    return [write_first(decoded, sink, ["InvoiceNumber"], DELIVERY_ORDER, checkpoint, trigger=trigger, name="deduplicate_invoices")]
 
 
-def land_first_deliveries(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, trigger: Trigger = None, within: str = REDELIVERY_WINDOW
-) -> list[StreamingQuery]:
-    """Land each invoice's first delivery once, with all decoded fields, in a table partitioned by UTC day.
+def land_first_deliveries(spark: SparkSession, source: str, sink: str, checkpoint: str, trigger: Trigger = None) -> list[StreamingQuery]:
+    """Land each invoice's first delivery once, with all decoded fields, in a batch table partitioned by UTC day.
 
     The table has the shape ``plans.invoices.first_deliveries`` produces, so
     every report over first deliveries can read it instead of decoding and
     deduplicating the topic again.
     """
-    fields = [f.name for f in INVOICE.fields if f.name != "InvoiceNumber"]
-    kept = _first_deliveries_stream(read_topic(spark, source, INVOICES_TOPIC), fields, within)
-    landed = kept.select("InvoiceNumber", "partition", "offset", "arrival", *fields).withColumn("day", utc_day(F.col("CreatedTime")))
-    return [write_files(landed, sink, checkpoint, "parquet", trigger=trigger, name="land_first_deliveries", partition_by=["day"])]
+    decoded = invoices.decode_records(read_topic(spark, source, INVOICES_TOPIC)).withColumn("day", utc_day(F.col("CreatedTime")))
+    return [
+        write_first(
+            decoded, sink, ["InvoiceNumber"], DELIVERY_ORDER, checkpoint, trigger=trigger, name="land_first_deliveries", partition_by=["day"]
+        )
+    ]
 
 
 def loyalty_notifications_once(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, trigger: Trigger = None, within: str = REDELIVERY_WINDOW
+    spark: SparkSession, source: str, sink: str, checkpoint: str, trigger: Trigger = None, within: str = RETENTION
 ) -> list[StreamingQuery]:
     """One notification per invoice number; seen invoices are remembered for ``within`` of arrival time."""
     kept = _first_deliveries_stream(read_topic(spark, source, INVOICES_TOPIC), ["CustomerCardNo", "TotalAmount"], within)
@@ -246,7 +250,7 @@ def loyalty_notifications_once(
 
 
 def customer_rewards_deduplicated(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, trigger: Trigger = None, within: str = REDELIVERY_WINDOW
+    spark: SparkSession, source: str, sink: str, checkpoint: str, trigger: Trigger = None, within: str = RETENTION
 ) -> list[StreamingQuery]:
     """Reward totals per PRIME card with each invoice counted once; deduplicated before flattening."""
     kept = _first_deliveries_stream(
@@ -306,7 +310,7 @@ def late_aware_store_sales(
     """
     records = read_topic(spark, source, INVOICES_TOPIC, max_per_trigger=max_per_trigger)
     timed = invoices.decode_records(records, ["CreatedTime", "StoreID", "TotalAmount"], keep=[])
-    timed = timed.filter(F.col("CreatedTime").isNotNull()).withColumn("event_time", F.timestamp_millis("CreatedTime"))
+    timed = timed.filter(F.col("CreatedTime").isNotNull()).withColumn("event_time", utc_time("CreatedTime"))
     windows = window_agg(
         timed.withWatermark("event_time", lateness),
         "event_time",
@@ -324,7 +328,7 @@ def card_activity_spells(
     checkpoint: str,
     trigger: Trigger = None,
     gap_ms: int = sales.SPELL_GAP_MS,
-    lateness: str = "48 hours",
+    lateness: str = RETENTION,
 ) -> list[StreamingQuery]:
     """Per-card spells with state that expires 24 hours of event time after the card's last invoice.
 
@@ -335,13 +339,13 @@ def card_activity_spells(
     decoded = invoices.decode_records(records, ["InvoiceNumber", "CustomerCardNo", "CreatedTime", "TotalAmount"], keep=[])
     decoded = decoded.filter(
         F.col("InvoiceNumber").isNotNull() & F.col("CustomerCardNo").isNotNull() & F.col("CreatedTime").isNotNull()
-    ).withColumn("event_time", F.timestamp_millis("CreatedTime"))
+    ).withColumn("event_time", utc_time("CreatedTime"))
     once = decoded.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["InvoiceNumber"])
     out = spells_with_state(once, "CustomerCardNo", "event_time", "CreatedTime", "TotalAmount", gap_ms, None)
     shaped = out.select(
         "CustomerCardNo",
-        F.timestamp_millis("spell_start_ms").alias("spell_start"),
-        F.timestamp_millis("spell_end_ms").alias("spell_end"),
+        utc_time("spell_start_ms").alias("spell_start"),
+        utc_time("spell_end_ms").alias("spell_end"),
         F.col("events").alias("invoices"),
         "amount",
     )
@@ -353,8 +357,8 @@ def card_activity_spells_table(spark: SparkSession, sink: str, checkpoint: str)
     emitted = spark.read.parquet(sink)
     still_open = open_spells(spark, checkpoint, "CustomerCardNo").select(
         "CustomerCardNo",
-        F.timestamp_millis("spell_start_ms").alias("spell_start"),
-        F.timestamp_millis("spell_end_ms").alias("spell_end"),
+        utc_time("spell_start_ms").alias("spell_start"),
+        utc_time("spell_end_ms").alias("spell_end"),
         F.col("events").alias("invoices"),
         "amount",
     )
@@ -368,7 +372,7 @@ def join_invoices_rewards(
     sink: str,
     checkpoint: str,
     trigger: Trigger = None,
-    delay: str = "10 minutes",
+    delay: str = RETENTION,
 ) -> list[StreamingQuery]:
     """Stream-stream join of invoices with the reward updates of their card arriving within five minutes.
 
@@ -406,9 +410,8 @@ def quarantine_and_validate(
         try:
             undecodable(invoices.bad_records(batch), batch_id)
             flagged = invoices.validated_invoices(batch)
-            invalid(flagged.filter(~F.col("valid")).drop("valid"), batch_id)
-            valid_keys = flagged.filter(F.col("valid")).select("partition", "offset")
-            valid(batch.join(valid_keys, ["partition", "offset"], "left_semi"), batch_id)
+            invalid(flagged.filter(~F.col("valid")).drop("valid", "record"), batch_id)
+            valid(flagged.filter(F.col("valid")).select("record.*"), batch_id)
         finally:
             batch.unpersist()
 
@@ -421,7 +424,7 @@ def deduplicate_item_records(
     sink: str,
     checkpoint: str,
     trigger: Trigger = None,
-    within: str = REDELIVERY_WINDOW,
+    within: str = RETENTION,
     topic: str = ITEMS_TOPIC,
 ) -> list[StreamingQuery]:
     """Line-item records with resent copies (equal key and value bytes) dropped; copies remembered for ``within``.

@@ -120,11 +120,12 @@ def supervise(queries: Iterable[StreamingQuery], timeout_s: float | None = None,
     queries = list(queries)
     deadline = None if timeout_s is None else time.monotonic() + timeout_s
     while True:
+        ended = not any(q.isActive for q in queries)  # before the check for errors, which then sees them all
         for q in queries:
             if not q.isActive and q.exception() is not None:
                 stop_all(queries)
                 raise q.exception()
-        if not any(q.isActive for q in queries):
+        if ended:
             return
         if deadline is not None and time.monotonic() > deadline:
             stop_all(queries)
