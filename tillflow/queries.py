@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators.flatten import flatten_items
-from tillflow.plans import changelog, invoices, landed_files, line_items, rewards, sales, text, topic_health
+from tillflow.plans import baskets, changelog, invoices, landed_files, line_items, reconciliation, rewards, sales, text, topic_health
 from tillflow.session import new_run_dir
 from tillflow.sinks.tables import read_batches, read_snapshot, read_upsert
 from tillflow.streaming import jobs
@@ -658,3 +658,21 @@ def distinct_words_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     Columns: pieces bigint, est_words double.
     """
     return text.distinct_words_approx(table(spark, tables_dir, "text_lines"))
+
+
+def items_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pair of items that share an invoice, with how often and how strongly they go together.
+
+    Columns: item_a string, item_b string, together bigint, invoices_a bigint, invoices_b bigint,
+    lift double.
+    """
+    return baskets.items_bought_together(_records(spark, tables_dir))
+
+
+def reward_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published reward totals per card against totals recomputed from the line items behind them.
+
+    Columns: CustomerCardNo string, published_purchase double, published_points bigint,
+    recomputed_purchase double, recomputed_points bigint, resent_lines bigint, status string.
+    """
+    return reconciliation.reward_drift(spark, table(spark, tables_dir, "linked_item_records"), table(spark, tables_dir, "linked_reward_records"))
