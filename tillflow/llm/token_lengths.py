@@ -13,6 +13,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.llm.lineage import cut
 from tillflow.llm.vocabulary import SPLIT, read_ranks, tokenizer_file
 
 # Lengths are summed in stretches of so many, so that no task has them all.
@@ -43,6 +44,7 @@ def context_limits(lengths: DataFrame) -> DataFrame:
     ``kept_tokens`` plus ``longer`` for each token above it.
     """
     histogram = lengths.groupBy("length").agg(F.count("*").alias("documents")).withColumn("stretch", F.floor(F.col("length") / STRETCH))
+    histogram = cut(histogram)  # read twice below
     totals = histogram.groupBy("stretch").agg(F.sum("documents").alias("n"), F.sum(F.col("documents") * F.col("length")).alias("t"))
     beyond = Window.orderBy(F.desc("stretch")).rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(
