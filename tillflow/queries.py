@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators.flatten import flatten_items
-from tillflow.plans import baskets, changelog, invoices, landed_files, line_items, reconciliation, rewards, sales, text, topic_health
+from tillflow.plans import baskets, changelog, invoices, landed_files, line_items, payload_fields, reconciliation, rewards, sales, text, topic_health
 from tillflow.session import new_run_dir
 from tillflow.sinks.tables import read_batches, read_snapshot, read_upsert
 from tillflow.streaming import jobs
@@ -109,6 +109,15 @@ def ingest_lag_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_health.ingest_lag_by_partition(_records(spark, tables_dir))
 
 
+def payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and JSON types that invoice payloads really hold, against the declared schema.
+
+    Columns: path string, json_type string, records bigint, first_seen timestamp, last_seen
+    timestamp, status string.
+    """
+    return payload_fields.payload_schema_drift(_records(spark, tables_dir))
+
+
 def store_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late arrivals and lag percentiles per store and day, for sizing watermark delays.
 
