@@ -14,9 +14,10 @@ import pytest
 from tillflow.plans import line_items, text
 from tillflow.schemas import line_item_record_type
 from tillflow.sinks.tables import batch_writer, read_batches, read_changelog, read_snapshot, read_upsert
-from tillflow.sinks.topics import publish_table
+from tillflow.sinks.topics import publish_batch, publish_table
+from tillflow.sources.topics import create_topic
 from tillflow.streaming import jobs
-from tillflow.streaming.runner import supervise, trigger_options
+from tillflow.streaming.runner import finish, supervise, trigger_options
 from tests.brute import close, decode_invoice, flatten, spells
 from tests.conftest import rows
 
@@ -354,3 +355,37 @@ def test_compacted_upsert_table_reads_the_same(spark, workdir):
     write(spark.createDataFrame([("c1", 3.0, 0)], schema), 1)  # a replayed batch already in the base
     got = {r["CustomerCardNo"]: r["TotalPurchase"] for r in rows(read_upsert(spark, path, ["CustomerCardNo"]))}
     assert got == {"c1": 3.0, "c2": 4.0, "c3": 9.0, None: 2.0}
+
+
+def test_line_items_of_an_invoice_are_published_once(spark, workdir):
+    topic, items = Topic(f"{workdir}/t"), f"{workdir}/items"
+    run = lambda: supervise(jobs.publish_line_items_once(spark, topic.folder, items, f"{workdir}/seen", f"{workdir}/ckpt", trigger="available_now"), 120)
+    topic.add([invoice("1", MS0, values=(1.0, 1.0)), invoice("2", MS0, values=()), invoice("2", MS0, values=(7.0,)), b"{"])
+    run()
+    # A month older than what was read, and never seen; the others were.
+    topic.add([invoice("3", MS0 - 30 * 24 * HOUR, values=(3.0,)), invoice("1", MS0, values=(9.0,)), invoice("2", MS0)], arrival_ms=MS0 - 30 * 24 * HOUR)
+    run()
+    published = line_items.decode_line_item_messages(spark, spark.read.parquet(items))
+    assert Counter((r["key"], r["TotalValue"]) for r in rows(published)) == Counter({("1", 1.0): 2, ("3", 3.0): 1})
+
+
+def test_a_repeated_batch_publishes_only_what_is_missing(spark, workdir):
+    folder = f"{workdir}/topic"
+    create_topic(spark, folder)
+    lines = spark.createDataFrame([("a", "1"), ("a", "1"), ("b", "2")], "key string, value string")
+    publish_batch(lines.filter("key = 'a'"), folder, "t", 4)  # an attempt that failed midway
+    publish_batch(lines, folder, "t", 4)
+    publish_batch(lines.filter("key = 'b'"), folder, "t", 5)
+    assert Counter(bytes(r["key"]) for r in rows(spark.read.parquet(folder))) == Counter({b"a": 2, b"b": 2})
+
+
+def test_finish_stops_the_chain_and_raises_when_a_job_fails(spark, workdir):
+    topic = Topic(f"{workdir}/t")
+    topic.add([invoice("1", MS0)])
+    with open(f"{workdir}/blocked", "w") as f:
+        f.write("x")
+    good = jobs.flatten_invoice_records(spark, topic.folder, f"{workdir}/items", f"{workdir}/c1")
+    bad = jobs.loyalty_notifications(spark, topic.folder, f"{workdir}/blocked/notes", f"{workdir}/c2")
+    with pytest.raises(Exception):
+        finish(bad + good)
+    assert not any(q.isActive for q in bad + good)

@@ -6,26 +6,18 @@ aggregation, so a hot key is spread over many buckets before any shuffle.
 Only the small segment table is then ordered per key to chain segments into
 spells.
 
-Streaming: ``applyInPandasWithState`` keeps the open spells of each key in
-state and emits a spell once the event-time watermark has passed its end by
-more than the gap, so no later event could extend it. Late events are merged
-where they belong, as long as they are within the watermark delay.
+Streaming: session windows keep the open spells of each key in state, as one
+row of aggregates per spell, and emit a spell once the event-time watermark has
+passed its end by the gap, so no later event could extend it. Late events are
+merged where they belong, as long as they are within the watermark delay.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from tillflow._shipping import ship_by_value
 
-ship_by_value(sys.modules[__name__])
+SESSION_STATE = "sessionWindowStateStoreSaveExec"
 
 
 def spells(df: DataFrame, key: str, time_ms: str, value: str, gap_ms: int) -> DataFrame:
@@ -58,143 +50,37 @@ def spells(df: DataFrame, key: str, time_ms: str, value: str, gap_ms: int) -> Da
     ).drop("_spell")
 
 
-def _merge(intervals: list[list], gap_ms: int) -> list[list]:
-    """Merge [start, end, events, amount, has_amount] intervals whose gap is within the limit."""
-    intervals.sort(key=lambda s: s[0])
-    merged: list[list] = []
-    for s in intervals:
-        if merged and s[0] - merged[-1][1] <= gap_ms:
-            cur = merged[-1]
-            cur[1] = max(cur[1], s[1])
-            cur[2] += s[2]
-            cur[3] += s[3]
-            cur[4] = cur[4] or s[4]
-        else:
-            merged.append(list(s))
-    return merged
-
+def streamed_spells(df: DataFrame, key: str, event_time: str, value: str, gap_ms: int) -> DataFrame:
+    """Streaming spells per ``key``, each emitted once: key, spell_start, spell_end, events, amount.
 
-def _segments(times: np.ndarray, amounts: np.ndarray, gap_ms: int) -> list[list]:
-    """Events folded into [start, end, events, amount, has_amount] runs with gaps of at most ``gap_ms``.
-
-    Vectorised, so a key with many events in one micro-batch costs a sort,
-    not a Python loop per event.
+    ``df`` needs a watermark on the timestamp ``event_time``. A session takes
+    in what starts up to its end, so a gap of exactly ``gap_ms`` continues.
     """
-    if len(times) == 0:
-        return []
-    order = np.argsort(times, kind="stable")
-    t = times[order]
-    a = amounts[order]
-    has = ~np.isnan(a)
-    starts = np.concatenate(([0], np.flatnonzero(np.diff(t) > gap_ms) + 1))
-    ends = np.concatenate((starts[1:], [len(t)])) - 1
-    counts = np.diff(np.concatenate((starts, [len(t)])))
-    sums = np.add.reduceat(np.where(has, a, 0.0), starts)
-    flags = np.logical_or.reduceat(has, starts)
-    return [
-        [int(t[s]), int(t[e]), int(c), float(total), bool(flag)]
-        for s, e, c, total, flag in zip(starts, ends, counts, sums, flags)
-    ]
-
-
-def spells_with_state(
-    df: DataFrame,
-    key: str,
-    event_time: str,
-    time_ms: str,
-    value: str,
-    gap_ms: int,
-    lateness: str | None,
-) -> DataFrame:
-    """Streaming spells with user-defined state that expires ``gap_ms`` of event time after a spell's end.
-
-    ``event_time`` is a timestamp column carrying the watermark; ``lateness``
-    is its delay and must cover how late events can arrive (None when ``df``
-    already has a watermark on ``event_time``). Output columns: key,
-    spell_start_ms, spell_end_ms, events, amount; one row per spell, once.
-    """
-
-    def step(key_values: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        spells_now: list[list] = []
-        if state.exists:
-            starts, ends, counts, amounts, flags = state.get
-            spells_now = [list(t) for t in zip(starts, ends, counts, amounts, flags)]
-        if not state.hasTimedOut:
-            frames = [f for f in batches if len(f)]
-            if frames:
-                rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-                times = rows[time_ms].to_numpy(dtype="int64")
-                amounts = rows[value].to_numpy(dtype="float64", na_value=np.nan)
-                spells_now.extend(_segments(times, amounts, gap_ms))
-        spells_now = _merge(spells_now, gap_ms)
-        watermark = state.getCurrentWatermarkMs()
-        closed = [s for s in spells_now if watermark > s[1] + gap_ms]
-        still_open = [s for s in spells_now if not watermark > s[1] + gap_ms]
-        if still_open:
-            state.update(
-                (
-                    [s[0] for s in still_open],
-                    [s[1] for s in still_open],
-                    [s[2] for s in still_open],
-                    [s[3] for s in still_open],
-                    [s[4] for s in still_open],
-                )
-            )
-            state.setTimeoutTimestamp(min(s[1] for s in still_open) + gap_ms)
-        else:
-            state.remove()
-        if closed:
-            yield pd.DataFrame(
-                {
-                    key: [key_values[0]] * len(closed),
-                    "spell_start_ms": [s[0] for s in closed],
-                    "spell_end_ms": [s[1] for s in closed],
-                    "events": [s[2] for s in closed],
-                    "amount": [s[3] if s[4] else None for s in closed],
-                }
-            )
-
-    key_type = df.schema[key].dataType.simpleString()
-    timed = df.select(key, event_time, time_ms, value)
-    if lateness is not None:
-        timed = timed.withWatermark(event_time, lateness)
-    return (
-        timed.groupBy(key)
-        .applyInPandasWithState(
-            step,
-            outputStructType=f"{key} {key_type}, spell_start_ms bigint, spell_end_ms bigint, events bigint, amount double",
-            stateStructType="starts array<bigint>, ends array<bigint>, counts array<bigint>, amounts array<double>, flags array<boolean>",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
+    session = F.session_window(event_time, f"{gap_ms} milliseconds")
+    found = df.groupBy(key, session).agg(
+        F.min(event_time).alias("spell_start"),
+        F.max(event_time).alias("spell_end"),
+        F.count(F.lit(1)).alias("events"),
+        F.sum(value).alias("amount"),
     )
+    return found.drop("session_window")
 
 
-def open_spells(spark, checkpoint: str, key: str) -> DataFrame:
-    """Spells still open in the state of a stopped ``spells_with_state`` query, read from its checkpoint.
+def open_spells(spark: SparkSession, checkpoint: str, key: str) -> DataFrame:
+    """Spells still open in the state of a stopped ``streamed_spells`` query, read from its checkpoint.
 
     A bounded run (``available_now``) ends with the newest spells not yet
     expired; together with the spells the query emitted they give every spell
     of the input. Uses Spark's state data source, so it reads the checkpoint
     the query left, on any file system.
     """
-    meta = spark.read.format("state-metadata").load(checkpoint)
-    (operator,) = [r["operatorId"] for r in meta.filter(F.col("operatorName") == "applyInPandasWithState").select("operatorId").collect()]
+    states = spark.read.format("state-metadata").load(checkpoint)
+    operator = states.filter(F.col("operatorName") == SESSION_STATE).first()["operatorId"]
     state = spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
-    spells_df = state.select(
-        F.col("key")[key].alias(key),
-        F.arrays_zip(
-            F.col("value.groupState.starts").alias("s"),
-            F.col("value.groupState.ends").alias("e"),
-            F.col("value.groupState.counts").alias("n"),
-            F.col("value.groupState.amounts").alias("a"),
-            F.col("value.groupState.flags").alias("f"),
-        ).alias("_open"),
-    ).select(key, F.explode("_open").alias("_s"))
-    return spells_df.select(
-        key,
-        F.col("_s.s").alias("spell_start_ms"),
-        F.col("_s.e").alias("spell_end_ms"),
-        F.col("_s.n").alias("events"),
-        F.when(F.col("_s.f"), F.col("_s.a")).alias("amount"),
+    return state.select(
+        F.col("value")[key].alias(key),
+        F.col("value.min").alias("spell_start"),
+        F.col("value.max").alias("spell_end"),
+        F.col("value.count").alias("events"),
+        F.col("value.sum").alias("amount"),
     )

@@ -23,16 +23,18 @@ from tillflow.schemas import LAYOUTS
 PRIME = "PRIME"
 
 
-def rewards_per_card(items: DataFrame, rate: float = LOYALTY_RATE) -> DataFrame:
+def rewards_per_card(items: DataFrame, rate: float = LOYALTY_RATE, count_lines: bool = False) -> DataFrame:
     """Running purchase and reward totals per card over PRIME line items.
 
     Only rows whose CustomerType is exactly 'PRIME' count; null cards form one
     group. TotalPurchase sums TotalValue (NaN propagates); AggregatedRewards
     sums each line's points truncated to 32 bits, NaN or out-of-range lines
-    granting nothing. Works on a stream as an all-time stateful aggregation.
+    granting nothing. ``count_lines`` adds how many ``lines`` a card has. Works
+    on a stream as an all-time stateful aggregation.
     """
     prime = items.filter(F.col("CustomerType") == PRIME)
-    return prime.groupBy("CustomerCardNo").agg(*reward_totals(F.col("TotalValue"), rate))
+    lines = [F.count(F.lit(1)).alias("lines")] if count_lines else []
+    return prime.groupBy("CustomerCardNo").agg(*lines, *reward_totals(F.col("TotalValue"), rate))
 
 
 def reward_messages(totals: DataFrame) -> DataFrame:

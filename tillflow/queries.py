@@ -626,6 +626,20 @@ def card_activity_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.card_activity_spells(_records(spark, tables_dir))
 
 
+def streamed_card_activity_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The spells job run over the invoices topic: the spells it closed and those open when the input ends.
+
+    Columns: CustomerCardNo string, spell_start timestamp, spell_end timestamp, invoices bigint,
+    amount double.
+    """
+    run = new_run_dir(spark, "spells")
+    _run(
+        spark,
+        lambda: jobs.card_activity_spells(spark, _path(tables_dir, "invoice_records"), f"{run}/closed", f"{run}/checkpoint", trigger="available_now"),
+    )
+    return jobs.card_activity_spells_table(spark, f"{run}/closed", f"{run}/checkpoint")
+
+
 def join_invoices_rewards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoices paired with reward updates arriving within five minutes after them.
 

@@ -24,13 +24,13 @@ from tillflow.functions.json_codec import JSON_OPTIONS
 from tillflow.functions.times import utc_day, utc_time
 from tillflow.operators.dedup import drop_redeliveries
 from tillflow.operators.flatten import flatten_items
-from tillflow.operators.spells import open_spells, spells_with_state
+from tillflow.operators.spells import open_spells, streamed_spells
 from tillflow.operators.windows import window_agg
 from tillflow.plans import invoices, line_items, rewards, sales, text
 from tillflow.schemas import INVOICE
 from tillflow.sinks.files import write_files
 from tillflow.sinks.tables import batch_writer, write_first, write_snapshot, write_upsert
-from tillflow.sinks.topics import publish_table, write_topic
+from tillflow.sinks.topics import publish_batch, publish_table, write_topic
 from tillflow.sources.files import read_files, read_lines
 from tillflow.sources.topics import create_topic, is_kafka, read_topic
 from tillflow.streaming.runner import Trigger, start, state_width, stop_all, supervise
@@ -134,6 +134,25 @@ def publish_line_items_avro(
     return [write_topic(messages, sink, ITEMS_TOPIC, checkpoint, trigger=trigger, name="publish_line_items_avro")]
 
 
+def publish_line_items_once(
+    spark: SparkSession, source: str, sink: str, seen: str, checkpoint: str, trigger: Trigger = None
+) -> list[StreamingQuery]:
+    """Publish each invoice's Avro line items once, from the first of its deliveries that is read.
+
+    ``seen`` is a batch table of the invoices published so far. It outlives
+    any lag: an invoice counts as new unless it is in there, however old it
+    is. Within a micro-batch the smallest partition and offset go first.
+    """
+    decoded = invoices.decode_records(read_topic(spark, source, INVOICES_TOPIC))
+
+    def publish(landed: DataFrame, batch_id: int) -> None:
+        publish_batch(line_items.line_item_messages(spark, flatten_items(landed, "avro")), sink, ITEMS_TOPIC, batch_id)
+
+    create_topic(spark, sink)
+    order = ["partition", "offset"]
+    return [write_first(decoded, seen, ["InvoiceNumber"], order, checkpoint, trigger=trigger, name="publish_line_items_once", then=publish)]
+
+
 def _decoded_items(spark: SparkSession, source: str, topic: str) -> DataFrame:
     return line_items.decode_item_records(spark, read_topic(spark, source, topic))
 
@@ -167,10 +186,16 @@ def customer_rewards(
 
 
 def rewards_snapshot(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, trigger: Trigger = None, topic: str = ITEMS_TOPIC
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    trigger: Trigger = None,
+    topic: str = ITEMS_TOPIC,
+    count_lines: bool = False,
 ) -> list[StreamingQuery]:
     """Reward totals per PRIME card from Avro line items, the full table replaced after each batch."""
-    totals = rewards.rewards_per_card(_decoded_items(spark, source, topic).filter(F.col("decoded")))
+    totals = rewards.rewards_per_card(_decoded_items(spark, source, topic).filter(F.col("decoded")), count_lines=count_lines)
     return [write_snapshot(totals, sink, checkpoint, trigger=trigger, name="rewards_snapshot")]
 
 
@@ -195,7 +220,13 @@ def rewards_upsert(
 
 
 def rewards_from_invoices(
-    spark: SparkSession, source: str, items_topic: str, sink: str, checkpoint: str, trigger: Trigger = "available_now"
+    spark: SparkSession,
+    source: str,
+    items_topic: str,
+    sink: str,
+    checkpoint: str,
+    trigger: Trigger = "available_now",
+    count_lines: bool = False,
 ) -> list[StreamingQuery]:
     """Two chained jobs through an Avro line-item topic: invoices to line items, line items to a snapshot of totals.
 
@@ -207,7 +238,7 @@ def rewards_from_invoices(
         supervise(first)
     try:
         create_topic(spark, items_topic)
-        return first + rewards_snapshot(spark, items_topic, sink, f"{checkpoint}/rewards", trigger=trigger)
+        return first + rewards_snapshot(spark, items_topic, sink, f"{checkpoint}/rewards", trigger=trigger, count_lines=count_lines)
     except Exception:
         stop_all(first)
         raise
@@ -330,39 +361,23 @@ def card_activity_spells(
     gap_ms: int = sales.SPELL_GAP_MS,
     lateness: str = RETENTION,
 ) -> list[StreamingQuery]:
-    """Per-card spells with state that expires 24 hours of event time after the card's last invoice.
+    """Per-card spells, each written once 24 hours of event time and the lateness have passed since its last invoice.
 
     Redeliveries are dropped on the event-time watermark first (copies carry
     the same CreatedTime); ``lateness`` must cover how late records arrive.
     """
     records = read_topic(spark, source, INVOICES_TOPIC)
     decoded = invoices.decode_records(records, ["InvoiceNumber", "CustomerCardNo", "CreatedTime", "TotalAmount"], keep=[])
-    decoded = decoded.filter(
-        F.col("InvoiceNumber").isNotNull() & F.col("CustomerCardNo").isNotNull() & F.col("CreatedTime").isNotNull()
-    ).withColumn("event_time", utc_time("CreatedTime"))
+    decoded = decoded.withColumn("event_time", utc_time("CreatedTime")).dropna(subset=["InvoiceNumber", "CustomerCardNo", "event_time"])
     once = decoded.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["InvoiceNumber"])
-    out = spells_with_state(once, "CustomerCardNo", "event_time", "CreatedTime", "TotalAmount", gap_ms, None)
-    shaped = out.select(
-        "CustomerCardNo",
-        utc_time("spell_start_ms").alias("spell_start"),
-        utc_time("spell_end_ms").alias("spell_end"),
-        F.col("events").alias("invoices"),
-        "amount",
-    )
-    return [write_files(shaped, sink, checkpoint, "parquet", trigger=trigger, name="card_activity_spells")]
+    found = streamed_spells(once, "CustomerCardNo", "event_time", "TotalAmount", gap_ms).withColumnRenamed("events", "invoices")
+    return [write_files(found, sink, checkpoint, "parquet", trigger=trigger, name="card_activity_spells")]
 
 
 def card_activity_spells_table(spark: SparkSession, sink: str, checkpoint: str) -> DataFrame:
     """After a bounded run of ``card_activity_spells``: the spells it emitted plus those still open in its state."""
-    emitted = spark.read.parquet(sink)
-    still_open = open_spells(spark, checkpoint, "CustomerCardNo").select(
-        "CustomerCardNo",
-        utc_time("spell_start_ms").alias("spell_start"),
-        utc_time("spell_end_ms").alias("spell_end"),
-        F.col("events").alias("invoices"),
-        "amount",
-    )
-    return emitted.unionByName(still_open)
+    still_open = open_spells(spark, checkpoint, "CustomerCardNo").withColumnRenamed("events", "invoices")
+    return spark.read.parquet(sink).unionByName(still_open)
 
 
 def join_invoices_rewards(
@@ -548,7 +563,7 @@ BATCH_JOBS = {
 def main(argv: list[str] | None = None) -> int:
     """Run one job until its queries end (or forever for continuing triggers)."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    two_sided = ["invoice-fan-out", "rewards-from-invoices", "join-invoices-rewards", "invoice-validation", "quarantine-bad-invoices", "running-report"]
+    two_sided = ["invoice-fan-out", "rewards-from-invoices", "join-invoices-rewards", "invoice-validation", "quarantine-bad-invoices", "running-report", "publish-line-items-once"]
     parser.add_argument("job", choices=sorted(JOBS) + sorted(BATCH_JOBS) + two_sided)
     parser.add_argument("--source", required=True, help="input folder, file or kafka://servers")
     parser.add_argument("--sink", required=True, help="output folder or kafka://servers")
@@ -557,7 +572,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument(
         "--second-sink",
         help=(
-            "line-item sink for invoice-fan-out, item topic for rewards-from-invoices, quarantine for "
+            "line-item sink for invoice-fan-out, item topic for rewards-from-invoices, "
+            "table of published invoices for publish-line-items-once, quarantine for "
             "invoice-validation, quarantine-bad-invoices and customer-rewards"
         ),
     )
@@ -587,6 +603,8 @@ def _start_named(args: argparse.Namespace, spark: SparkSession, kw: dict) -> lis
         queries = invoice_fan_out(spark, args.source, args.sink, args.second_sink, args.checkpoint, **kw)
     elif args.job == "rewards-from-invoices":
         queries = rewards_from_invoices(spark, args.source, args.second_sink, args.sink, args.checkpoint, **kw)
+    elif args.job == "publish-line-items-once":
+        queries = publish_line_items_once(spark, args.source, args.sink, args.second_sink, args.checkpoint, **kw)
     elif args.job == "join-invoices-rewards":
         queries = join_invoices_rewards(spark, args.source, args.second_source, args.sink, args.checkpoint, **kw)
     elif args.job == "invoice-validation":

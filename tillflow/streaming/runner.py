@@ -109,6 +109,19 @@ def stop_all(queries: Iterable[StreamingQuery]) -> None:
             q.stop()
 
 
+def finish(queries: Iterable[StreamingQuery]) -> None:
+    """Let chained continuing queries, given in the order of the chain, work off what their sources hold; then stop them.
+
+    When one fails, the others are stopped as well and its error is raised.
+    """
+    queries = list(queries)
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        stop_all(queries)
+
+
 def supervise(queries: Iterable[StreamingQuery], timeout_s: float | None = None, poll_s: float = 1.0) -> None:
     """Wait on all queries until each has ended; when one fails, stop the rest and raise its error.
 
