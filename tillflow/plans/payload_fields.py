@@ -24,38 +24,39 @@ FITTING = {
 }
 
 
-def json_type(value: Column) -> Column:
-    """Type of a JSON value: string, boolean, null, object, array, integer, or decimal (also NaN).
+# JSON type by the opening of a variant's type; whole numbers beyond 64 bits are decimals without a fraction.
+JSON_TYPES = {
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "BIGINT": "integer",
+    "DOUBLE": "decimal",
+    "DECIMAL": "decimal",
+} | {f"DECIMAL({digits},0": "integer" for digits in range(19, 39)}
 
-    Whole numbers beyond 64 bits count as integers.
-    """
-    kind = F.schema_of_variant(value)
-    names = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "BIGINT": "integer"}
-    named = F.lit("decimal")
-    for name, told in names.items():
-        named = F.when(kind == name, told).otherwise(named)
-    return (
-        F.when(kind.startswith("OBJECT"), "object")
-        .when(kind.startswith("ARRAY"), "array")
-        .when(kind.rlike(r"^DECIMAL\((19|[23]\d),0\)$"), "integer")
-        .otherwise(named)
-    )
+
+def json_type(value: Column) -> Column:
+    """Type of a JSON value: string, boolean, null, object, array, integer, or decimal (also NaN)."""
+    opening = F.regexp_extract(F.schema_of_variant(value), r"^(DECIMAL\((?:19|[23]\d),0|[A-Z]+)", 1)
+    return F.element_at(F.create_map(*[F.lit(x) for pair in JSON_TYPES.items() for x in pair]), opening)
 
 
 def _fields(fields: Column, prefix: str = "") -> Column:
-    """(path, json_type) of every field of an object, an empty list if it is none."""
-    seen = F.transform(F.map_entries(fields), lambda e: F.struct(F.concat(F.lit(prefix), e["key"]).alias("path"), json_type(e["value"]).alias("json_type")))
-    return F.coalesce(seen, F.array().cast("array<struct<path:string,json_type:string>>"))
+    """``type:path`` of every field of an object, an empty list if it is none."""
+    seen = F.transform(F.map_entries(fields), lambda e: F.concat(json_type(e["value"]), F.lit(f":{prefix}"), e["key"]))
+    return F.coalesce(seen, F.array().cast("array<string>"))
 
 
 def _nested(fields: Column, field: T.StructField) -> Column:
-    """(path, json_type) of the fields inside a declared object, or inside each object of a declared list."""
+    """``type:path`` of the fields inside a declared object, or inside each object of a declared list."""
     value, prefix = F.element_at(fields, field.name), f"{field.name}."
     if isinstance(field.dataType, T.StructType):
         return _fields(F.try_variant_get(value, "$", OBJECT), prefix)
     members = F.try_variant_get(value, "$", "array<variant>")
     found = F.flatten(F.transform(members, lambda m: _fields(F.try_variant_get(m, "$", OBJECT), prefix)))
-    return F.coalesce(found, F.array().cast("array<struct<path:string,json_type:string>>"))
+    return F.coalesce(found, F.array().cast("array<string>"))
 
 
 def _declared() -> dict[str, list[str]]:
@@ -79,10 +80,14 @@ def payload_schema_drift(records: DataFrame) -> DataFrame:
     fields = F.from_json(payload_text(F.col("value")), OBJECT, JSON_OPTIONS)
     parsed = decode_once(good_records(records), ["timestamp"], fields, "fields")
     nested = [_nested(F.col("fields"), f) for f in INVOICE.fields if isinstance(f.dataType, (T.StructType, T.ArrayType))]
-    seen = parsed.select("timestamp", F.explode(F.array_distinct(F.concat(_fields(F.col("fields")), *nested))).alias("field"))
-    found = seen.groupBy("field.path", "field.json_type").agg(
+    # An inner explode would make Spark compute the list once more, to skip empty ones before it.
+    seen = parsed.select("timestamp", F.explode_outer(F.array_distinct(F.concat(_fields(F.col("fields")), *nested))).alias("field"))
+    found = seen.filter(F.col("field").isNotNull()).groupBy("field").agg(
         F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
     )
+    kind = F.substring_index("field", ":", 1)
+    path = F.substr("field", F.length(kind) + 2)
+    found = found.select(path.alias("path"), kind.alias("json_type"), "records", "first_seen", "last_seen")
     declared = _declared()
     fits = F.lit(False)
     for path, kinds in declared.items():
