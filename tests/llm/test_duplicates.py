@@ -86,6 +86,31 @@ def test_repeated_runs_of_lines_go(spark):
     assert without_repeated_lines(docs).count() == len(texts) and without_repeated_lines(empty(spark)).collect() == []
 
 
+def test_runs_go_though_earlier_texts_have_parts_of_them(spark):
+    dice = np.random.default_rng(6)
+    line = lambda n: " ".join(f"w{x}" for x in dice.integers(0, 10**6, n))
+    common, other = line(30), line(30)
+    texts = ["\n".join([common, line(30), other]), f"{common}\n{other}", f"{common}\n{other}"]
+    out = dict(without_repeated_lines(documents(spark, texts)).select("doc_id", "text").collect())
+    assert out == {0: texts[0], 1: texts[1], 2: ""}
+
+
+def test_repeated_runs_equal_brute_force(spark):
+    dice = np.random.default_rng(7)
+    lines = [" ".join(f"w{x}" for x in dice.integers(0, 10**6, n)) for n in (1, 3, 8, 12, 20, 25, 30, 49, 50, 70)]
+    texts = [[int(x) for x in dice.integers(0, len(lines), dice.integers(1, 9))] for _ in range(150)]
+    seen, want = set(), {}
+    for k, text in enumerate(texts):
+        gone = set()
+        for a, b in sorted(itertools.combinations(range(len(text) + 1), 2)):
+            if sum(len(lines[x].split()) for x in text[a:b]) >= 50:
+                gone |= set(range(a, b)) if tuple(text[a:b]) in seen else set()
+                seen.add(tuple(text[a:b]))
+        want[k] = "\n".join(lines[x] for at, x in enumerate(text) if at not in gone)
+    docs = documents(spark, ["\n".join(lines[x] for x in text) for text in texts])
+    assert dict(without_repeated_lines(docs).select("doc_id", "text").collect()) == want
+
+
 def test_near_vectors_equal_brute_force(spark):
     dice, rows = np.random.default_rng(4), []
     for label in (1, 2):

@@ -1,11 +1,10 @@
 """Delete runs of lines that an earlier document, or an earlier place of the same one, already has.
 
-Every line opens a passage: the fewest lines from there that hold
-``KEY_WORDS`` words. Of the passages inside each stretch of ``RUN_WORDS``
-words, the one with the smallest hash is the stretch's fingerprint, so two
-copies of a run of that many words always share one. Each fingerprint is
-matched with its first occurrence, the match is extended both ways, and the
-later copy of the run is deleted. Lines are equal if their words are.
+A line goes if some run of ``RUN_WORDS`` words or more around it occurs
+earlier. The shortest runs decide that: from every line on, and up to every
+line, the fewest lines that hold so many words. Each of these stretches is
+matched with its first occurrence among all documents. Lines are equal if
+their words are.
 """
 
 from __future__ import annotations
@@ -20,33 +19,32 @@ from pyspark.sql import functions as F
 from tillflow.llm import words
 from tillflow.llm.lineage import cut
 
-KEY_WORDS = 25
 RUN_WORDS = 50
 
-LINES = "member long, name long, lines array<long>, sizes array<int>, numbers array<int>, keys array<long>, places array<int>"
+LINES = "member long, name long, numbers array<int>, key array<long>, begin array<int>, end array<int>, again array<boolean>"
 
 
-def line_table(key_words: int, run_words: int):
-    """(id, text hash, text) to the hashes, word counts and numbers of its lines with words, and its fingerprints."""
+def line_table(run_words: int):
+    """(id, text hash, text) to the numbers of its lines with words, and its stretches."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, offsets in words.text_slices(batch.column(2)):
                 lines, sizes, numbers, first = _lines(data, offsets)
-                keys, places = fingerprints(lines, sizes, first, key_words, run_words)
-                owner = np.searchsorted(places, first)
-                places = places - np.repeat(first[:-1], np.diff(owner))
+                keys, begins, ends = stretches(lines, sizes, first, run_words)
+                owner = np.searchsorted(begins, first)
+                opening = np.repeat(first[:-1], np.diff(owner))
                 part = batch.slice(row, end - row)
                 yield pa.record_batch(
                     [
                         *part.columns[:2],
-                        _lists(first, lines.view(np.int64)),
-                        _lists(first, sizes.astype(np.int32)),
                         _lists(first, numbers.astype(np.int32)),
                         _lists(owner, keys.view(np.int64)),
-                        _lists(owner, places.astype(np.int32)),
+                        _lists(owner, (begins - opening).astype(np.int32)),
+                        _lists(owner, (ends - opening).astype(np.int32)),
+                        _lists(owner, _seen_before(keys, opening)),
                     ],
-                    names=["member", "name", "lines", "sizes", "numbers", "keys", "places"],
+                    names=["member", "name", "numbers", "key", "begin", "end", "again"],
                 )
 
     return read
@@ -71,89 +69,70 @@ def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return lines, sizes, full - np.repeat(opening, np.diff(first)), first
 
 
-def fingerprints(lines: np.ndarray, sizes: np.ndarray, first: np.ndarray, key_words: int, run_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and first lines of the selected passages, in order."""
-    count = len(lines)
+def stretches(lines: np.ndarray, sizes: np.ndarray, first: np.ndarray, run_words: int) -> tuple[np.ndarray, ...]:
+    """Hashes, first lines and ends of the fewest lines with ``run_words`` words from each line on and up to each line, in order."""
     before = np.concatenate([[0], np.cumsum(sizes)])
-    limit = np.repeat(first[1:], np.diff(first))
-    key_end = np.searchsorted(before, before[:-1] + key_words)
     run_end = np.searchsorted(before, before[:-1] + run_words)
-    keys = np.zeros(count, np.uint64)
-    at, k = np.flatnonzero(key_end <= limit), 0
+    run_begin = np.searchsorted(before, before[1:] - run_words, "right") - 1
+    opens = np.flatnonzero(run_end <= np.repeat(first[1:], np.diff(first)))
+    closes = np.flatnonzero(run_begin >= np.repeat(first[:-1], np.diff(first)))
+    closes = closes[run_end[run_begin[closes]] != closes + 1]  # the others are found from their first line on
+    begins, ends = np.concatenate([opens, run_begin[closes]]), np.concatenate([run_end[opens], closes + 1])
+    order = np.lexsort([ends, begins])
+    begins, ends = begins[order], ends[order]
+    keys, at, k = np.zeros(len(begins), np.uint64), np.arange(len(begins)), 0
     while len(at):
-        keys[at] = words.mix(keys[at] * words.MULTIPLY + lines[at + k])
+        keys[at] = words.mix(keys[at] * words.MULTIPLY + lines[begins[at] + k])
         k += 1
-        at = at[key_end[at] > at + k]
-    opens = np.flatnonzero(run_end <= limit)
-    last = np.searchsorted(key_end, run_end[opens], "right") - 1
-    best, at, k = opens.copy(), np.arange(len(opens)), 1
-    while len(at := at[last[at] >= opens[at] + k]):
-        other = opens[at] + k
-        best[at] = np.where(keys[other] < keys[best[at]], other, best[at])
-        k += 1
-    places = np.unique(best)
-    return keys[places], places
+        at = at[ends[at] > begins[at] + k]
+    return keys, begins, ends
 
 
-def repeated_runs(run_words: int):
-    """Extend the matches of a text with one source both ways: (member, runs of line numbers, both ends included)."""
+def _seen_before(keys: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Which keys their text has at an earlier place too."""
+    again = np.ones(len(keys), bool)
+    again[np.unique(words.mix(keys + text.astype(np.uint64) * words.STIR), return_index=True)[1]] = False
+    return again
 
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            members, begins, ends = [], [], []
-            columns = [batch.column(c) for c in ("member", "lines", "sizes", "numbers", "source_lines", "matches")]
-            for row in range(batch.num_rows):
-                member = columns[0][row].as_py()
-                lines, sizes, numbers, source = (c[row].values.to_numpy() for c in columns[1:5])
-                matches = columns[5][row].values
-                place, origin = matches.field(0).to_numpy(), matches.field(1).to_numpy()
-                shifts = place - origin
-                for shift in np.unique(shifts):
-                    low, high = max(0, shift), min(len(lines), len(source) + shift)
-                    differ = np.flatnonzero(lines[low:high] != source[low - shift : high - shift]) + low
-                    hit = np.unique(np.searchsorted(differ, place[shifts == shift]))
-                    edges = np.concatenate([[low - 1], differ, [high]])
-                    for a, b in zip(edges[hit] + 1, edges[hit + 1], strict=True):
-                        if sizes[a:b].sum() >= run_words:
-                            members.append(member)
-                            begins.append(numbers[a])
-                            ends.append(numbers[b - 1])
-            yield pa.record_batch(
-                [pa.array(members, pa.int64()), pa.array(begins, pa.int32()), pa.array(ends, pa.int32())], names=["member", "begin", "end"]
-            )
-
-    return extend
-
-
-def without_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", run_words: int = RUN_WORDS, key_words: int = KEY_WORDS) -> DataFrame:
+
+def joined_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(member, name, line numbers, stretches) to the runs that the stretches cover, as first and last line numbers."""
+    for batch in batches:
+        runs = []
+        for row in range(batch.num_rows):
+            numbers, found = batch.column(2)[row].values.to_numpy(), batch.column(3)[row].values
+            opened, closed = (np.bincount(found.field(k).to_numpy(), minlength=len(numbers) + 1) for k in range(2))
+            covered = np.cumsum(opened - closed) > 0
+            edges = np.flatnonzero(np.diff(covered, prepend=False))
+            runs.append([{"begin": a, "end": b} for a, b in zip(numbers[edges[::2]].tolist(), numbers[edges[1::2] - 1].tolist(), strict=True)])
+        column = pa.array(runs, pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())])))
+        yield pa.record_batch([*batch.columns[:2], column], names=["member", "name", "removed_runs"])
+
+
+def without_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", run_words: int = RUN_WORDS) -> DataFrame:
     """``docs`` with repeated runs of lines deleted from the text, and ``removed_runs``, the runs' first and last line numbers.
 
     The occurrence in the smallest id stays, and the first one within it. A
     run counts from ``run_words`` words on; shorter repeats stay, such as a
-    common closing line by itself. ``removed_runs`` is null where nothing was
-    deleted. Null texts stay null, and rows whose id is null stay as they are.
+    common closing line by itself. Blank lines between deleted lines go too.
+    ``removed_runs`` is null where nothing was deleted. Null texts stay null, and rows whose id is null stay as they are.
     Of different texts under one id, one takes part and the others stay as
     they are; equal rows are treated alike. Other columns pass through.
     """
     name = F.xxhash64(F.col(text))
     source = docs.select(F.col(id).cast("long").alias("member"), name.alias("name"), F.col(text).alias("text")).where("member is not null")
-    table = cut(source.mapInArrow(line_table(key_words, run_words), LINES).where("size(keys) > 0").dropDuplicates(["member"]))
-
-    marks = table.select("member", F.explode(F.arrays_zip("keys", "places")).alias("mark")).select(
-        "member", F.col("mark.keys").alias("key"), F.col("mark.places").alias("place")
-    )
-    # A text's own first place of a key; the smallest text that has the key is its source.
-    opening = marks.groupBy("key", "member").agg(F.min("place").alias("place"), F.count("*").alias("times"))
-    origins = opening.groupBy("key").agg(
-        F.min("member").alias("source"), F.min_by("place", "member").alias("origin"), F.sum("times").alias("times")
-    ).where("times > 1").drop("times")
-    matches = marks.join(origins, "key").where("member != source or place != origin")
-    matches = matches.groupBy("member", "source").agg(F.collect_list(F.struct("place", "origin")).alias("matches"))
-    sources = table.select(F.col("member").alias("source"), F.col("lines").alias("source_lines"))
-    found = matches.join(sources, "source").join(table.select("member", "lines", "sizes", "numbers"), "member")
-    runs = found.mapInArrow(repeated_runs(run_words), "member long, begin int, end int")
-    runs = runs.groupBy("member").agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("removed_runs"))
-    runs = runs.join(table.select("member", "name"), "member").select(F.struct("member", "name").alias("__key"), "removed_runs")
+    table = cut(source.mapInArrow(line_table(run_words), LINES).where("size(key) > 0").dropDuplicates(["member"]))
+
+    marks = table.select("member", F.explode(F.arrays_zip("key", "begin", "end", "again")).alias("mark")).select("member", "mark.*")
+    # A text's own first place of a stretch; it stays in the smallest text that has it.
+    opening = marks.where("not again").drop("again")
+    origins = opening.groupBy("key").agg(F.min("member").alias("source"), F.count("*").alias("texts")).where("texts > 1").drop("texts")
+    later = opening.join(origins, "key").where("member != source").select("member", "begin", "end")
+    found = later.union(marks.where("again").select("member", "begin", "end"))
+    found = found.groupBy("member").agg(F.collect_list(F.struct("begin", "end")).alias("found"))
+    found = table.select("member", "name", "numbers").join(found, "member")
+    runs = found.mapInArrow(joined_runs, "member long, name long, removed_runs array<struct<begin: int, end: int>>")
+    runs = runs.select(F.struct("member", "name").alias("__key"), "removed_runs")
 
     own = F.struct(F.col(id).cast("long").alias("member"), name.alias("name"))
     kept = F.filter(
