@@ -111,6 +111,18 @@ def test_quality_by_rules_and_by_score(spark):
     assert all(0 <= s <= 1 for s in score.values()) and len(score) == len(texts)
 
 
+def test_texts_of_codes_or_digits_are_rejected(spark):
+    dice = np.random.default_rng(9)
+    codes = [("0123456789abcdef", 32), ("ABCDEFGHabcdefghijklmnop+/01234567", 44), ("0123456789", 5)]
+    code = lambda letters, size: " ".join("".join(dice.choice(list(letters), size)) for _ in range(60))
+    texts = [code(*codes[k // 20 % 3]) if k % 20 == 0 else prose(dice) for k in range(600)]
+    counted = documents(spark, texts).select("doc_id", text_counts(F.col("text")).alias("counts"))
+    labels = spark.createDataFrame([(k, 1) for k in range(600) if k % 20], "doc_id long, quality int")
+    kept = {r["doc_id"]: r["kept"] for r in judge(counted, fit_rules(counted, labels)).collect()}
+    assert not any(kept[k] for k in range(0, 600, 20))
+    assert np.mean([kept[k] for k in range(600) if k % 20]) > 0.99
+
+
 def test_quality_without_rows_or_labels(spark):
     none = spark.createDataFrame([], "doc_id long, quality int")
     for docs in (empty(spark), documents(spark, ["a b"])):

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
+# How far splits reach where all values are equal.
+LEAST_WIDTH = 0.05
+
 
 def expected_depth(size: np.ndarray | int) -> np.ndarray:
     """Mean depth at which a search for an absent value ends among ``size`` rows."""
@@ -12,22 +15,28 @@ def expected_depth(size: np.ndarray | int) -> np.ndarray:
 
 
 def grow(rows: np.ndarray, dice: np.random.Generator, depth: int) -> np.ndarray:
-    """One tree as an array of nodes (feature, split, left, right, depth of its rows); feature -1 is a leaf."""
+    """One tree as an array of nodes (feature, split, left, right, depth of its rows); feature -1 is a leaf.
+
+    Splits reach beyond the values of ``rows``, so that a value far outside
+    of them is set apart sooner than the outermost one.
+    """
     nodes: list[list[float]] = []
 
-    def add(part: np.ndarray, level: int) -> int:
+    def add(part: np.ndarray, level: int, low: np.ndarray, high: np.ndarray) -> int:
         at = len(nodes)
         nodes.append([-1, 0, at, at, level + float(expected_depth(len(part)))])
-        low, high = (part.min(0), part.max(0)) if len(part) else (np.zeros(1), np.zeros(1))
-        varied = np.flatnonzero(high > low)
-        if level < depth and len(varied):
-            feature = int(dice.choice(varied))
+        if level < depth and len(part) > 1:
+            feature = int(dice.integers(len(low)))
             split = dice.uniform(low[feature], high[feature])
             goes = part[:, feature] <= split
-            nodes[at][:4] = feature, split, add(part[goes], level + 1), add(part[~goes], level + 1)
+            below, above = high.copy(), low.copy()
+            below[feature] = above[feature] = split
+            nodes[at][:4] = feature, split, add(part[goes], level + 1, low, below), add(part[~goes], level + 1, above, high)
         return at
 
-    add(rows, 0)
+    low, high = rows.min(0), rows.max(0)
+    width = np.maximum(high - low, LEAST_WIDTH)
+    add(rows, 0, low - width * dice.uniform(size=len(low)), high + width * dice.uniform(size=len(low)))
     return np.array(nodes)
 
 
