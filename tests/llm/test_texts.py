@@ -151,6 +151,18 @@ def test_language_of_held_out_texts(spark):
     assert docs.select(language_of(F.col("text"), nothing)["lang_pred"]).distinct().collect() == [("und",)]
 
 
+@pytest.mark.parametrize("known", [2, 4])
+def test_texts_in_an_unlearnt_language_are_rejected(spark, known):
+    dice = np.random.default_rng(10)
+    sounds = [["ka", "ti", "mo"], ["éa", "ü", "strz"], ["lu", "ghe", "po"], ["wy", "dda", "fi"], ["xo", "zu", "be"]]
+    text = lambda k: " ".join("".join(dice.choice(sounds[k], 3)) for _ in range(30))
+    docs = spark.createDataFrame([(text(k), str(k)) for _ in range(600) for k in range(known)], "text string, lang string")
+    model = fit_languages(docs)
+    accepted = lambda texts: np.mean([r[0] for r in documents(spark, texts).select(language_of(F.col("text"), model)["accepted"]).collect()])
+    assert accepted([text(4) for _ in range(100)]) < 0.02
+    assert accepted([text(k % known) for k in range(200)]) > 0.97
+
+
 def test_urls(spark):
     urls = {
         "http://a.Example.ORG/es/1": ("a.example.org", "/es/1", "example.org/es/", "block"),

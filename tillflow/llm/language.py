@@ -27,6 +27,8 @@ ROUNDS = 5
 RATE = 20.0
 TEXTS_PER_LANGUAGE = 600
 CALIBRATION_SHARE = 0.25
+SHARPNESS = (0.25, 0.5, 1.0, 2.0, 4.0)
+LEFT_OUT = 4
 UNKNOWN = "und"
 
 BLANK = np.ones(256, bool)
@@ -75,8 +77,11 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", texts
     """Learn from a sample of about ``texts_per_language`` whole texts of each value of ``lang``.
 
     Rows without text or language are left out. A quarter of the sample sets
-    the sharpness and the threshold, below which 0.1% of the right answers
-    fall. Without rows, every text's language is unknown.
+    the sharpness and the threshold. With three languages or more, models
+    that each leave some out show how texts in an unlearnt language score. The
+    threshold rejects 99.9% of those, but never more than 0.1% of the right
+    answers. Without rows, every text's language is unknown, and a single
+    language is taken for that of every text with letters.
     """
     known = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null and text is not null")
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
@@ -92,15 +97,44 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", texts
     held = int(len(rows) * CALIBRATION_SHARE)
     model = LanguageModel(languages, descend(rows[held:], len(languages)))
     if held:
-        logits = np.stack([shares @ model.scores[buckets] for _, buckets, shares in rows[:held]])
-        right = np.array([k for k, _, _ in rows[:held]])
-        model.sharpness = min((0.25, 0.5, 1.0, 2.0, 4.0), key=lambda s: -np.log(softmax(logits * s)[np.arange(held), right] + 1e-9).sum())
+        logits, right = text_logits(rows[:held], model.scores), np.array([k for k, _, _ in rows[:held]])
+        strange = stranger_logits(rows[:held], rows[held:], len(languages))
+        model.sharpness = min(SHARPNESS, key=lambda s: surprise(logits * s, right) + sum(surprise(x * s) for x in strange) / max(len(strange), 1))
         chance = softmax(logits * model.sharpness)
         hits = chance.max(1)[chance.argmax(1) == right]
-        model.threshold = min(0.5, float(np.quantile(hits, 0.001)) / 2) if len(hits) else 0.0
+        model.threshold = float(np.quantile(hits, 0.001)) if len(hits) else 0.0
+        if strange:
+            strangers = np.concatenate([softmax(x * model.sharpness).max(1) for x in strange])
+            model.threshold = min(model.threshold, float(np.quantile(strangers, 0.999)))
     return model
 
 
+def text_logits(rows: list[tuple[int, np.ndarray, np.ndarray]], scores: np.ndarray) -> np.ndarray:
+    return np.stack([shares @ scores[buckets] for _, buckets, shares in rows]).astype(float)
+
+
+def stranger_logits(held: list[tuple[int, np.ndarray, np.ndarray]], fitted: list[tuple[int, np.ndarray, np.ndarray]], languages: int) -> list[np.ndarray]:
+    """Logits of held texts by models that never saw their language; at most ``LEFT_OUT`` models, each of two languages or more."""
+    out = []
+    for part in range(min(LEFT_OUT, languages) if languages > 2 else 0):
+        known = [k for k in range(languages) if k % LEFT_OUT != part]
+        texts = [row for row in held if row[0] not in known]
+        rest = [(known.index(k), *row) for k, *row in fitted if k in known]
+        if texts and rest:
+            out.append(text_logits(texts, descend(rest, len(known))))
+    return out
+
+
+def surprise(logits: np.ndarray, right: np.ndarray | None = None) -> float:
+    """Mean cross entropy with the right answers, held for certain but for one text's weight, or with no language in particular."""
+    chance = np.log(softmax(logits) + 1e-12)
+    even = -chance.mean(1)
+    if right is None:
+        return float(even.mean())
+    doubt = 1 / (len(right) + 1)
+    return float(np.mean((doubt - 1) * chance[np.arange(len(right)), right] + doubt * even))
+
+
 def bucket_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(text, lang) to the distinct buckets of the text and their shares."""
     for batch in batches:
