@@ -163,6 +163,17 @@ def test_texts_in_an_unlearnt_language_are_rejected(spark, known):
     assert accepted([text(k % known) for k in range(200)]) > 0.97
 
 
+def test_copies_leave_room_for_a_language(spark):
+    dice = np.random.default_rng(11)
+    sounds = {"xx": ["ka", "ti", "mo"], "yy": ["ta", "ki", "mu"]}
+    text = lambda lang: " ".join("".join(dice.choice(sounds[lang], 3)) for _ in range(30))
+    docs = spark.createDataFrame([(text(lang), lang) for _ in range(200) for lang in sounds], "text string, lang string")
+    copies = spark.range(40_000).select(F.lit(text("yy")).alias("text"), F.lit("yy").alias("lang"))
+    model = fit_languages(docs.union(copies), texts_per_language=200)
+    told = documents(spark, [text("yy") for _ in range(100)]).select(language_of(F.col("text"), model)["lang_pred"]).collect()
+    assert np.mean([r[0] == "yy" for r in told]) > 0.98
+
+
 def test_urls(spark):
     urls = {
         "http://a.Example.ORG/es/1": ("a.example.org", "/es/1", "example.org/es/", "block"),

@@ -74,7 +74,7 @@ def subwords(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
-    """Learn from a sample of about ``texts_per_language`` whole texts of each value of ``lang``.
+    """Learn from a sample of about ``texts_per_language`` different whole texts of each value of ``lang``.
 
     Rows without text or language are left out. A quarter of the sample sets
     the sharpness and the threshold. With three languages or more, models
@@ -84,15 +84,17 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", texts
     language is taken for that of every text with letters.
     """
     known = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null and text is not null")
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    known = known.withColumn("name", F.xxhash64("text"))
+    counts = {r["lang"]: r["count"] for r in known.select("lang", "name").distinct().groupBy("lang").count().collect()}
     languages = sorted(counts)
     if not languages:
         return LanguageModel()
     share = F.create_map(*[F.lit(x) for name in languages for x in (name, min(1.0, texts_per_language / counts[name]))])
-    sample = known.where(F.try_element_at(share, F.col("lang")) > lot("text")).mapInArrow(bucket_shares, "lang string, buckets binary, shares binary")
+    drawn = known.where(F.try_element_at(share, F.col("lang")) > lot("text")).dropDuplicates(["lang", "name"])
+    sample = drawn.select("text", "lang").mapInArrow(bucket_shares, "lang string, buckets binary, shares binary")
     rows = [
         (languages.index(r["lang"]), np.frombuffer(r["buckets"], np.int32), np.frombuffer(r["shares"], np.float32))
-        for r in sample.orderBy(F.xxhash64("buckets")).limit(4 * texts_per_language * len(languages)).collect()
+        for r in sample.orderBy(F.xxhash64("buckets")).collect()
     ]
     held = int(len(rows) * CALIBRATION_SHARE)
     model = LanguageModel(languages, descend(rows[held:], len(languages)))
