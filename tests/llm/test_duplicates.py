@@ -6,6 +6,7 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.test_texts import ODD_TEXTS, documents, empty
@@ -62,6 +63,22 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert near_duplicates(empty(spark)).collect() == []
 
 
+def test_links_grow_with_a_group_and_not_with_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr("tillflow.llm.near_duplicates.MEMBERS_PER_BLOCK", 64)
+    sent = []
+
+    def search(links, a, b):
+        sent.append(links.where(F.col(b).isNotNull()).distinct().count())
+        return components(links, a, b)
+
+    monkeypatch.setattr("tillflow.llm.near_duplicates.components", search)
+    base = [f"w{k}" for k in range(150)]
+    for size in (250, 500):
+        texts = [" ".join(f"{x}{k}" if at in (k % 150, k // 150) else x for at, x in enumerate(base)) for k in range(size)]
+        assert [r["component_id"] for r in near_duplicates(documents(spark, texts)).collect()] == [0] * size
+    assert sent[2] < 2.2 * sent[0] and sent[3] < 2.2 * sent[1], sent
+
+
 def test_repeated_runs_of_lines_go(spark):
     dice = np.random.default_rng(3)
     line = lambda n: " ".join(f"w{x}" for x in dice.integers(0, 10**6, n))

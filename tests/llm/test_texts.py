@@ -163,6 +163,16 @@ def test_texts_in_an_unlearnt_language_are_rejected(spark, known):
     assert accepted([text(k % known) for k in range(200)]) > 0.97
 
 
+def test_a_text_gets_one_answer_whatever_lies_beside_it(spark):
+    dice = np.random.default_rng(12)
+    sounds = {"xx": ["ka", "ti", "mo"], "yy": ["ta", "ki", "mu"]}
+    text = lambda lang: " ".join("".join(dice.choice(sounds[lang], 3)) for _ in range(30))
+    model = fit_languages(spark.createDataFrame([(text(lang), lang) for _ in range(100) for lang in sounds], "text string, lang string"))
+    texts = ["ka", "ka", "mu", "ka", None, "ka", "", "ka", "k", "ka"]
+    told = documents(spark, texts).coalesce(1).select("text", language_of(F.col("text"), model).alias("t")).where("text = 'ka'")
+    assert told.distinct().count() == 1
+
+
 def test_copies_leave_room_for_a_language(spark):
     dice = np.random.default_rng(11)
     sounds = {"xx": ["ka", "ti", "mo"], "yy": ["ta", "ki", "mu"]}

@@ -20,17 +20,19 @@ PAIRS_AT_ONCE = 1 << 20
 
 
 def deal(members: DataFrame, blocks: Column) -> DataFrame:
-    """Send every member of a ``group`` to all cells of its block, sorted by cell.
+    """Send every member of a ``group`` to all cells of its block, sorted by cell and member.
 
-    ``blocks`` says into how many blocks the member's group is cut. Adds
-    ``block``, ``low_block`` and ``high_block``.
+    ``blocks`` says into how many blocks the member's group is cut at least;
+    the next power of two makes groups with nearly the same members cut them
+    alike. Adds ``block``, ``low_block`` and ``high_block``.
     """
-    cells = members.withColumn("blocks", blocks.cast("int")).withColumn(
+    power = F.pow(F.lit(2), F.ceil(F.log2(F.greatest(blocks, F.lit(1)).cast("double"))))
+    cells = members.withColumn("blocks", power.cast("int")).withColumn(
         "block", F.pmod(F.xxhash64("member"), "blocks").cast("int")
     )
     cells = cells.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     cells = cells.withColumn("low_block", F.least("block", "other")).withColumn("high_block", F.greatest("block", "other"))
-    return cells.drop("blocks", "other").repartition(*CELL).sortWithinPartitions(*CELL)
+    return cells.drop("blocks", "other").repartition(*CELL).sortWithinPartitions(*CELL, "member")
 
 
 def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -71,23 +73,61 @@ def _joined(parts: list[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray]:
     return table, np.append(_begins(table), table.num_rows)
 
 
-def pairs(rows: pa.Table, begins: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All pairs of rows to compare, cell by cell, about ``PAIRS_AT_ONCE`` at a time."""
+def pairs(begins: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of rows of the same cell, about ``PAIRS_AT_ONCE`` at a time."""
     end = np.repeat(begins[1:], np.diff(begins))
-    at = np.arange(rows.num_rows)
+    at = np.arange(begins[-1])
     count = end - at - 1
     total = np.concatenate([[0], np.cumsum(count)])
-    block, same = rows["block"].to_numpy(), (rows["low_block"].to_numpy() == rows["high_block"].to_numpy())
     row = 0
     while row < len(at):
         stop = max(row + 1, int(np.searchsorted(total, total[row] + PAIRS_AT_ONCE, "right")) - 1)
         left = np.repeat(at[row:stop], count[row:stop])
         right = left + 1 + np.arange(len(left)) - np.repeat(total[row:stop] - total[row], count[row:stop])
-        meet = same[left] | (block[left] != block[right])
-        yield left[meet], right[meet]
+        yield left, right
         row = stop
 
 
+def counts_here(rows: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which pairs belong to this cell alone; pairs inside one block also meet in every cell of that block."""
+    block, alone = rows["block"].to_numpy(), rows["low_block"].to_numpy() == rows["high_block"].to_numpy()
+    return alone[left] | (block[left] != block[right])
+
+
+class Bridges:
+    """The fewest links that join what the added pairs of rows join, over all cells together.
+
+    A block's own cell sends one link for each member, to the smallest one it
+    is joined with. A cell of two blocks sends links between what is already
+    joined inside the blocks, so the links of a group grow with its members
+    and not with its pairs.
+    """
+
+    def __init__(self, rows: pa.Table):
+        self.block = rows["block"].to_numpy()
+        self.alone = rows["low_block"].to_numpy() == rows["high_block"].to_numpy()
+        # Hub of every row by the pairs inside its block, and by those between blocks.
+        self.inside, self.between = np.arange(len(self.block)), np.arange(len(self.block))
+
+    def add(self, left: np.ndarray, right: np.ndarray) -> None:
+        near = self.block[left] == self.block[right]
+        self.inside = _join(self.inside, left[near], right[near])
+        self.between = _join(self.between, left[~near], right[~near])
+
+    def links(self) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and the rows to link them with."""
+        row = np.arange(len(self.block))
+        joined = _join(self.inside, row, self.between)
+        hub = np.where(self.alone, self.inside, np.where(self.inside == row, joined, row))
+        ends = np.flatnonzero(hub != row)
+        return ends, hub[ends]
+
+
+def _join(hub: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    row = np.arange(len(hub))
+    return hubs(len(hub), np.concatenate([row, left]), np.concatenate([hub, right]))
+
+
 def hubs(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of ``size`` nodes, the lowest node that the given links lead to."""
     hub = np.arange(size)

@@ -47,10 +47,10 @@ class LanguageModel:
 
 def subwords(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For slices of a text column: buckets of all subwords, and the index of each text's first one."""
-    lower = pa.compute.utf8_lower(column)
+    # Blanks of its own around every text keep texts from running into each other.
+    lower = pa.compute.binary_join_element_wise(" ", pa.compute.utf8_lower(column), " ", "")
     for _, _, data, offsets in words.text_slices(lower, 1 << 19):
         text = np.where(BLANK[data], 32, data).astype(np.uint32)
-        text[offsets[1:-1] - 1] = 32  # texts don't run into each other
         solid = text != 32
         size = len(text) - 8
         found, at = [], []

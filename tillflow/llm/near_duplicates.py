@@ -105,19 +105,16 @@ def likely_links(threshold: float, tolerance: float):
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, begins in cells.whole_cells(batches):
-            values = _values(rows["values"])
-            kept = []
-            for left, right in cells.pairs(rows, begins):
+            values, bridges = _values(rows["values"]), cells.Bridges(rows)
+            for left, right in cells.pairs(begins):
                 matches = np.zeros(len(left), np.int64)
                 for n, m in least.items():
                     matches += (values[left, n - STEP : n] == values[right, n - STEP : n]).sum(1)
                     stay = matches >= m
                     left, right, matches = left[stay], right[stay], matches[stay]
-                hub = cells.hubs(rows.num_rows, left, right)
-                kept.append(np.stack([np.flatnonzero(hub != np.arange(len(hub))), hub[hub != np.arange(len(hub))]]))
-            ends = np.concatenate(kept, 1) if kept else np.zeros((2, 0), np.int64)
-            member = rows["member"].to_numpy()
-            yield pa.record_batch([pa.array(member[ends[0]]), pa.array(member[ends[1]])], names=["member", "hub"])
+                bridges.add(left, right)
+            member, (ends, hub) = rows["member"].to_numpy(), bridges.links()
+            yield pa.record_batch([pa.array(member[ends]), pa.array(member[hub])], names=["member", "hub"])
 
     return link
 
@@ -136,26 +133,42 @@ def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def exact_links(threshold: float):
-    """Compare the shingle sets of all members of each cell; one row for each member with a link."""
+    """Compare the shingle sets of all members of each cell.
+
+    One row for each member with links that count here, and one with 0 links
+    for each bridge to a hub.
+    """
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, begins in cells.whole_cells(batches):
-            member, copies, block = (rows[c].to_numpy() for c in ("member", "copies", "block"))
-            out = []
+            member, copies, bridges = rows["member"].to_numpy(), rows["copies"].to_numpy(), cells.Bridges(rows)
+            links = np.zeros(rows.num_rows, np.int64)
             for a, b in zip(begins[:-1], begins[1:], strict=True):
-                near = similar([np.frombuffer(x.as_py(), np.uint64) for x in rows["set"][a:b]], threshold)
-                if rows["low_block"][a] != rows["high_block"][a]:
-                    near &= block[a:b, None] != block[None, a:b]
-                left, right = np.nonzero(near)
-                hub = cells.hubs(b - a, left, right)
-                linked = np.flatnonzero(near.any(1))
-                out.append(np.stack([member[a:b][linked], member[a:b][hub[linked]], (near @ copies[a:b])[linked]]))
-            ends = np.concatenate(out, 1)
-            yield pa.record_batch([pa.array(x) for x in ends], names=["member", "hub", "links"])
+                left, right = np.nonzero(np.triu(similar([np.frombuffer(x.as_py(), np.uint64) for x in rows["set"][a:b]], threshold)))
+                left, right = left + a, right + a
+                bridges.add(left, right)
+                here = cells.counts_here(rows, left, right)
+                np.add.at(links, left[here], copies[right[here]])
+                np.add.at(links, right[here], copies[left[here]])
+            yield linked_members(member, links, bridges)
 
     return link
 
 
+def linked_members(member: np.ndarray, links: np.ndarray, bridges: cells.Bridges) -> pa.RecordBatch:
+    """(member, hub, links): the members that have links, without a hub, and the bridges between members."""
+    counted, (ends, hub) = np.flatnonzero(links), bridges.links()
+    none = pa.nulls(len(counted), pa.int64())
+    return pa.record_batch(
+        [
+            pa.array(np.concatenate([member[counted], member[ends]])),
+            pa.concat_arrays([none, pa.array(member[hub])]),
+            pa.array(np.concatenate([links[counted], np.zeros(len(ends), np.int64)])),
+        ],
+        names=["member", "hub", "links"],
+    )
+
+
 def similar(sets: list[np.ndarray], threshold: float) -> np.ndarray:
     """Which of the sets have a Jaccard similarity of the threshold or more, as a matrix without its diagonal."""
     size = np.array([len(x) for x in sets])

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillflow.llm import cells, words
 from tillflow.llm.components import components
 from tillflow.llm.lineage import cut
+from tillflow.llm.near_duplicates import linked_members
 
 THRESHOLD = 0.98
 # At a cosine of 0.98 two signs agree 94 times in 100, so a pair shares no table's 12 signs once in 100,000 times.
@@ -90,22 +91,19 @@ def close_vectors(threshold: float):
             codes = np.sign(spun) / np.abs(spun).sum(1, keepdims=True)
             keys = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint16).reshape(-1, TABLES)
             place, member, copies = rows["place"].to_numpy(), rows["member"].to_numpy(), rows["copies"].to_numpy()
-            links, ends = np.zeros(len(sizes), np.int64), []
-            for left, right in cells.pairs(rows, begins):
+            links, bridges = np.zeros(len(sizes), np.int64), cells.Bridges(rows)
+            for left, right in cells.pairs(begins):
                 estimate = np.einsum("ij,ij->i", spun[left], codes[right])
                 near = estimate >= threshold - error[right]
                 left, right = left[near], right[near]
                 near = np.einsum("ij,ij->i", unit[left], unit[right]) >= threshold
                 left, right = left[near], right[near]
-                first = (keys[left] == keys[right]).argmax(1) == place[left]
+                bridges.add(left, right)
+                first = ((keys[left] == keys[right]).argmax(1) == place[left]) & cells.counts_here(rows, left, right)
                 left, right = left[first], right[first]
                 np.add.at(links, left, copies[right])
                 np.add.at(links, right, copies[left])
-                ends.append((left, right))
-            left, right = (np.concatenate([e[k] for e in ends]) if ends else np.zeros(0, int) for k in range(2))
-            hub = cells.hubs(len(sizes), left, right)
-            linked = np.flatnonzero(links)
-            yield pa.record_batch([pa.array(x) for x in (member[linked], member[hub[linked]], links[linked])], names=["member", "hub", "links"])
+            yield linked_members(member, links, bridges)
 
     return link
 
