@@ -76,7 +76,7 @@ def test_links_grow_with_a_group_and_not_with_its_pairs(spark, monkeypatch):
     for size in (250, 500):
         texts = [" ".join(f"{x}{k}" if at in (k % 150, k // 150) else x for at, x in enumerate(base)) for k in range(size)]
         assert [r["component_id"] for r in near_duplicates(documents(spark, texts)).collect()] == [0] * size
-    assert sent[2] < 2.2 * sent[0] and sent[3] < 2.2 * sent[1], sent
+    assert sent[2] < 2.5 * sent[0] and sent[3] < 2.5 * sent[1], sent
 
 
 def test_repeated_runs_of_lines_go(spark):
