@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from tillflow.llm.byte_pairs import encode_texts
 from tillflow.llm.language import fit_languages, language_of
 from tillflow.llm.lineage import cut
+from tillflow.llm.mixing import mix_sources
 from tillflow.llm.near_duplicates import near_duplicates
 from tillflow.llm.near_vectors import near_vectors
 from tillflow.llm.packing import pack, token_pieces
 from tillflow.llm.quality_rules import fit_rules, judge
 from tillflow.llm.quality_score import fit_score, quality_score
+from tillflow.llm.ranked_search import ranked_search
 from tillflow.llm.repeated_lines import without_repeated_lines
 from tillflow.llm.statistics import text_counts
 from tillflow.llm.token_lengths import context_limits, token_counts
 from tillflow.llm.url_rules import judge_urls
+from tillflow.llm.vector_codes import compress
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -87,3 +90,19 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """How many documents and tokens fit every context limit."""
     return context_limits(token_counts(read(spark, folder, "documents")))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document the training mix uses, and what its source is asked for."""
+    mix = mix_sources(read(spark, folder, "documents"))
+    return mix.where("copy = 0").select("doc_id", "size", "source_size", "target", "taken", "position")
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that share most with each benchmark item, best first."""
+    return ranked_search(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as 16 codebook indexes, with the error that this costs."""
+    return compress(read(spark, folder, "embeddings"))
