@@ -35,6 +35,19 @@ def test_an_invoice_cut_anywhere_gives_nulls(spark, fields):
     assert texts.filter(decode_json("text", invoice_schema(fields)).isNotNull()).count() == 0
 
 
+def test_values_of_another_type_are_null(spark):
+    mistyped = {
+        "InvoiceNumber": True, "StoreID": 5, "PosID": {"a": 1}, "CashierID": ["x"], "CustomerType": "5", "TotalAmount": "12", "CreatedTime": "7",
+        "DeliveryAddress": {"City": 1.5, "State": "S"}, "InvoiceLineItems": [{"ItemCode": 7, "ItemDescription": "", "TotalValue": 2}],
+    }
+    payload = spark.createDataFrame([(json.dumps(mistyped),)], "text string")
+    got = payload.select(decode_json("text", invoice_schema()).alias("i")).first()["i"].asDict(recursive=True)
+    held = {name: value for name, value in got.items() if value is not None}
+    assert held.pop("DeliveryAddress") == {"AddressLine": None, "City": None, "State": "S", "PinCode": None, "ContactNumber": None}
+    assert held.pop("InvoiceLineItems") == [{"ItemCode": None, "ItemDescription": "", "ItemPrice": None, "ItemQty": None, "TotalValue": 2.0}]
+    assert held == {"CustomerType": "5"}
+
+
 def test_only_one_whole_object_is_an_object(spark):
     bad = ["{} x", "{}{}", "{}}", "{}]", "[{}]", "1", '"a"', "null", "", '{"a":1},{"v":{}', "{'a':1}"]
     good = ["{}", ' {"a": [1, {"b": null}]} ', INVOICE]

@@ -115,7 +115,7 @@ def test_deduplicate_and_bounded_state(spark, events, tmp_path):
     folder = tmp_path / "ev"
     events.write.parquet(str(folder))
     stream = spark.readStream.schema(events.schema).parquet(str(folder))
-    once = deduplicate(stream.unionByName(stream), ["event_id"], within="10 minutes", arrival="ts")
+    once = deduplicate(stream.unionByName(stream), ["event_id"], within="10 minutes")
     q = once.writeStream.format("memory").queryName("dedup_within").trigger(availableNow=True).option(
         "checkpointLocation", str(tmp_path / "ck")
     ).start()

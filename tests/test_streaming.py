@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import time
 from collections import Counter
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ import pytest
 
 from tillflow.plans import line_items, text
 from tillflow.schemas import line_item_record_type
-from tillflow.sinks.tables import batch_writer, read_batches, read_changelog, read_snapshot, read_upsert
+from tillflow.sinks.tables import batch_writer, read_batches, read_changelog, read_snapshot, read_upsert, write_first
 from tillflow.sinks.topics import publish_batch, publish_table
 from tillflow.sources.topics import create_topic
 from tillflow.streaming import jobs
@@ -135,6 +136,44 @@ def _item(number, card, value, ctype="PRIME"):
     return (number, MS0, "STR1", "POS1", ctype, card, "TAKEAWAY", None, None, None, "I1", "made-up", value, 1, value)
 
 
+def test_a_record_a_month_late_passes_once(spark, workdir):
+    month, numbers = 30 * 24 * HOUR, lambda folder: sorted(json.loads(r["value"])["TotalAmount"] for r in rows(spark.read.parquet(folder)))
+    topic = Topic(f"{workdir}/t")
+    run = lambda: [
+        supervise(job(spark, topic.folder, f"{workdir}/{job.__name__}", f"{workdir}/ck/{job.__name__}", trigger="available_now"), 120)
+        for job in (jobs.loyalty_notifications_once, jobs.customer_rewards_deduplicated, jobs.deduplicate_item_records, jobs.deduplicate_invoices)
+    ]
+    topic.add([invoice("1", MS0, values=(10.0,))])
+    run()
+    topic.add([invoice("2", MS0 - month, values=(20.0,))], arrival_ms=MS0 - month)
+    run()
+    topic.add([invoice("2", MS0 - month, values=(20.0,)), invoice("1", MS0, values=(10.0,))], arrival_ms=MS0 - month)
+    run()
+    assert numbers(f"{workdir}/loyalty_notifications_once") == [10.0, 20.0]
+    assert numbers(f"{workdir}/deduplicate_item_records") == [10.0, 20.0]
+    assert [r["TotalPurchase"] for r in rows(read_snapshot(spark, f"{workdir}/customer_rewards_deduplicated"))] == [30.0]
+    assert sorted(r["InvoiceNumber"] for r in rows(read_batches(spark, f"{workdir}/deduplicate_invoices"))) == ["1", "2"]
+
+
+def test_first_copies_pass_and_keys_are_forgotten_by_the_clock(spark, workdir):
+    def land(batch, **remember):
+        spark.createDataFrame(batch, "k string, at timestamp, n int").coalesce(1).write.mode("append").parquet(f"{workdir}/in")
+        stream = spark.readStream.schema("k string, at timestamp, n int").parquet(f"{workdir}/in")
+        for name, span in (("always", None), ("shortly", dt.timedelta(seconds=1))):
+            supervise([write_first(stream, f"{workdir}/{name}", ["k"], ["at", "n"], f"{workdir}/ck/{name}", trigger="available_now", remember=span)], 120)
+
+    later = T0 + dt.timedelta(hours=1)
+    land([("a", later, 1), ("a", T0, 3), ("a", T0, 2), (None, T0, 9)])
+    time.sleep(2)
+    land([("b", T0, 4)])
+    land([("a", T0, 5), ("b", T0, 6)])
+    got = {name: sorted((r["k"], r["n"]) for r in rows(read_batches(spark, f"{workdir}/{name}"))) for name in ("always", "shortly")}
+    assert got["always"] == [("a", 2), ("b", 4)]
+    assert got["shortly"][:2] == [("a", 2), ("a", 5)]
+    first = next(r for r in rows(read_batches(spark, f"{workdir}/always")) if r["k"] == "a")
+    assert first["at"].timestamp() == T0.timestamp()
+
+
 def test_rewards_update_mode_emits_cumulative_rows_per_batch(spark, workdir):
     topic, table, ckpt = f"{workdir}/items", f"{workdir}/table", f"{workdir}/ckpt"
     _publish_items(spark, topic, [_item("1", "c1", 100.0), _item("2", "c2", 4.0), _item("3", "c2", 4.0), _item("9", "c9", 50.0, "prime")])

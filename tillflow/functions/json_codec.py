@@ -6,12 +6,16 @@ so they run inside the JVM on batch and streaming input alike.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Spark's JSON reader accepts single-quoted strings by default; standard JSON does not.
 JSON_OPTIONS = {"allowSingleQuotes": "false"}
+# Field of the element that is put behind a payload to see that it ends there.
+END = "_end"
 
 
 def payload_text(col: Column | str) -> Column:
@@ -20,33 +24,57 @@ def payload_text(col: Column | str) -> Column:
     return F.try_validate_utf8(c.cast("string"))
 
 
-def decode_json(col: Column | str, schema: T.StructType, corrupt_column: str | None = None) -> Column:
-    """Parse JSON text into a struct of ``schema``, permissively.
+def decode_json(col: Column | str, schema: T.StructType) -> Column:
+    """Parse JSON text into a struct of ``schema``, permissively but strict in types.
 
     Field names are case-sensitive and unknown fields are ignored. A field of
-    the wrong JSON type becomes null while the others are kept. Text that is
-    not one well-formed object gives a null struct whatever fields are asked
-    for, also where the parser could read some of them before the fault. With
-    ``corrupt_column`` the raw text of records that did not parse cleanly is
-    kept in that extra field instead.
+    the wrong JSON type becomes null while the others are kept; a number or a
+    truth value is no text. Text that is not one well-formed object gives a
+    null struct whatever fields are asked for, also where the parser could
+    read some of them before the fault. One parse does all of this.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    if corrupt_column is None:
-        return F.when(is_json_object(c), F.from_json(c, schema, JSON_OPTIONS))
-    widened = T.StructType(schema.fields + [T.StructField(corrupt_column, T.StringType())])
-    return F.from_json(c, widened, {**JSON_OPTIONS, "columnNameOfCorruptRecord": corrupt_column})
+    text = F.col(col) if isinstance(col, str) else col
+    return _once(_whole_object(text, _undecided(schema)), lambda found: _typed(found, schema))
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` holds one well-formed JSON object, false otherwise, null for null.
+    """True when ``text`` holds one well-formed JSON object, false otherwise, null for null."""
+    return F.when(text.isNotNull(), _whole_object(text, T.StructType()).isNotNull())
+
 
-    The parser stops at the end of the first value, so the text is parsed as a
-    field of an object inside a list: what follows it must then fit as well.
+def _whole_object(text: Column, schema: T.StructType) -> Column:
+    """The object that ``text`` holds, or null.
+
+    The parser stops at the end of the first value, so the text is parsed as
+    the first of two elements of a list: what follows it must then fit as well.
     """
-    wrapped = F.from_json(F.concat(F.lit('[{"v":'), text, F.lit("},{}]")), "array<map<string,string>>", JSON_OPTIONS)
-    fits = F.exists(F.array(wrapped), lambda w: (F.size(w) == 2) & (F.size(F.get(w, F.lit(0))) == 1))
-    whole = text.rlike(r"^\s*\{") & fits
-    return F.when(text.isNull(), F.lit(None).cast("boolean")).otherwise(F.coalesce(whole, F.lit(False)))
+    marked = T.ArrayType(T.StructType([*schema.fields, T.StructField(END, T.BooleanType())]))
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END}":true}}]')), marked, JSON_OPTIONS)
+    return _once(pair, lambda found: F.when((F.size(found) == 2) & F.get(found, F.lit(1))[END], F.get(found, F.lit(0))))
+
+
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of a value that is computed once, however often ``then`` reads it."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
+def _undecided(kind: T.DataType) -> T.DataType:
+    """The type with every text left as a variant, which knows whether the JSON value was one."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _undecided(f.dataType)) for f in kind.fields])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_undecided(kind.elementType))
+    return T.VariantType() if isinstance(kind, T.StringType) else kind
+
+
+def _typed(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.StructType):
+        return F.when(value.isNotNull(), F.struct(*[_typed(value[f.name], f.dataType).alias(f.name) for f in kind.fields]))
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda element: _typed(element, kind.elementType))
+    if isinstance(kind, T.StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    return value
 
 
 def bad_payload_reason(value: Column) -> Column:

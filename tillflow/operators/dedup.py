@@ -4,14 +4,25 @@ Batch input ranks each set of copies with a window over the key, ordered by
 the tie-break columns: one shuffle by key and one sort, with nothing done on
 the map side, which suits data where copies are rare and far apart (a map-side
 combine would sort every partition to remove almost nothing). Streaming input
-uses a watermark on arrival time so that the set of seen keys is forgotten
-once no copy can still arrive.
+keeps the keys seen in the query's state, and forgets them by the clock: how
+late a record comes never decides whether it passes.
 """
 
 from __future__ import annotations
 
+import sys
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor
+
+from tillflow._shipping import ship_by_value
+
+ship_by_value(sys.modules[__name__])
+
+CLOCK = "_read_at"
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -28,20 +39,66 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame
     return ranked.filter(F.col("_rank") == 1).select(*keys, *order, *rest)
 
 
-def drop_redeliveries(df: DataFrame, keys: list[str], arrival: str, within: str) -> DataFrame:
-    """Streaming: pass the first copy of each key, remembering keys for ``within`` of arrival time.
+def drop_redeliveries(df: DataFrame, keys: list[str], within: str) -> DataFrame:
+    """Streaming: pass one copy of each key, and remember the key for ``within`` of clock time at least.
 
-    State is bounded by the watermark; a copy arriving later than ``within``
-    after the watermark would pass again, so ``within`` must cover the
-    redelivery delay. Copies that land in the same micro-batch are not ordered
-    by arrival, so where the kept copy's own coordinates matter (not just its
-    payload) the batch plan ``first_per_key`` states the rule exactly.
+    Rows carry the time at which their batch was read, and the watermark runs
+    on that, so keys are forgotten by the clock while no row is ever too late:
+    one that was not seen before passes however old it is. Of copies in one
+    micro-batch any may pass; ``first_seen`` keeps the first.
     """
-    return df.withWatermark(arrival, within).dropDuplicatesWithinWatermark(keys)
+    clocked = df.withColumn(CLOCK, F.current_timestamp()).withWatermark(CLOCK, within)
+    return clocked.dropDuplicatesWithinWatermark(keys).drop(CLOCK)
+
+
+def deduplicate(df: DataFrame, keys: list[str], within: str | None = None) -> DataFrame:
+    """Ignore records delivered again: by ``keys`` for all time, or for ``within`` of clock time."""
+    return df.dropDuplicates(keys) if within is None else drop_redeliveries(df, keys, within)
+
+
+class FirstSeen(StatefulProcessor):
+    """Pass the first row of a key in its first micro-batch; forget the key after ``remember_ms``, if given."""
 
+    def __init__(self, order: list[str], remember_ms: int | None):
+        self.order, self.remember_ms = order, remember_ms
 
-def deduplicate(df: DataFrame, keys: list[str], within: str | None = None, arrival: str = "timestamp") -> DataFrame:
-    """Ignore records delivered again: by ``keys`` for all time, or for ``within`` of ``arrival`` time."""
-    if within is None:
-        return df.dropDuplicates(keys)
-    return drop_redeliveries(df, keys, arrival, within)
+    def init(self, handle):
+        self.handle = handle
+        self.seen = handle.getValueState("seen", "seen boolean")
+
+    def handleInputRows(self, key, rows, timerValues):
+        if self.seen.exists():
+            return
+        self.seen.update((True,))
+        if self.remember_ms is not None:
+            self.handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + self.remember_ms)
+        yield min(rows, key=lambda row: [(row[c] is not None, row[c]) for c in self.order])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        self.seen.clear()
+        return iter(())
+
+    def close(self):
+        pass
+
+
+def first_seen(df: DataFrame, keys: list[str], order: list[str], remember: timedelta | None = None) -> DataFrame:
+    """Streaming: the row smallest in ``order`` of each key's first micro-batch; later copies are dropped.
+
+    Keys lie in the query's state, for all time or for ``remember`` of clock
+    time, so a micro-batch costs what its own rows cost, however many keys
+    were seen before it. No row is too late to be new. Needs the RocksDB state
+    store.
+    """
+    # Python would read timestamps in its machine's time zone.
+    times = [f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampType)]
+    plain = df.withColumns({c: F.unix_micros(c) for c in times})
+    schema = plain.schema
+    if remember is None:
+        step, mode = FirstSeen(order, None), "None"
+    else:
+        step, mode = FirstSeen(order, int(remember.total_seconds() * 1000)), "EventTime"
+        plain = plain.withColumn(CLOCK, F.current_timestamp()).withWatermark(CLOCK, "0 seconds")
+        schema = T.StructType([*schema.fields, T.StructField(CLOCK, T.TimestampType())])
+    first = plain.groupBy(*keys).transformWithState(step, schema, "append", mode)
+    return first.select(*[F.timestamp_micros(c).alias(c) if c in times else F.col(c) for c in df.columns])

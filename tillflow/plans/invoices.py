@@ -232,7 +232,7 @@ def invoice_messages(invoices: DataFrame) -> DataFrame:
 
 
 def _sql_string(path: str, doc: str = "j") -> str:
-    return f"json_extract_string({doc}, '$.{path}')"
+    return f"CASE WHEN json_type({doc}, '$.{path}') = 'VARCHAR' THEN json_extract_string({doc}, '$.{path}') END"
 
 
 def _sql_long(path: str, doc: str = "j") -> str:
@@ -268,9 +268,9 @@ SQL_ITEM_FIELDS = ", ".join(f"{_SQL_FIELD[t](name, 'it')} AS {name}" for name, t
 DECODED_INVOICE_RECORDS_SQL = f"""
 SELECT "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS arrival, value, j,
     {_SQL_HEADER},
-    CASE WHEN json_type(j, '$.DeliveryAddress') = 'OBJECT' THEN json_extract_string(j, '$.DeliveryAddress.City') END AS City,
-    CASE WHEN json_type(j, '$.DeliveryAddress') = 'OBJECT' THEN json_extract_string(j, '$.DeliveryAddress.State') END AS State,
-    CASE WHEN json_type(j, '$.DeliveryAddress') = 'OBJECT' THEN json_extract_string(j, '$.DeliveryAddress.PinCode') END AS PinCode,
+    {_sql_string("DeliveryAddress.City")} AS City,
+    {_sql_string("DeliveryAddress.State")} AS State,
+    {_sql_string("DeliveryAddress.PinCode")} AS PinCode,
     json_type(j, '$.DeliveryAddress') = 'OBJECT' AS has_address,
     CASE WHEN json_type(j, '$.InvoiceLineItems') = 'ARRAY' THEN CAST(json_array_length(j, '$.InvoiceLineItems') AS INTEGER) END AS item_count,
     CASE WHEN json_type(j, '$.InvoiceLineItems') = 'ARRAY' THEN json_extract(j, '$.InvoiceLineItems[*]') END AS items
@@ -320,9 +320,9 @@ FROM (SELECT InvoiceNumber, CreatedTime, StoreID, PosID, CustomerType, CustomerC
 DECODED_INVOICE_LINES_SQL = f"""
 SELECT j,
     {_SQL_HEADER},
-    CASE WHEN json_type(j, '$.DeliveryAddress') = 'OBJECT' THEN json_extract_string(j, '$.DeliveryAddress.City') END AS City,
-    CASE WHEN json_type(j, '$.DeliveryAddress') = 'OBJECT' THEN json_extract_string(j, '$.DeliveryAddress.State') END AS State,
-    CASE WHEN json_type(j, '$.DeliveryAddress') = 'OBJECT' THEN json_extract_string(j, '$.DeliveryAddress.PinCode') END AS PinCode,
+    {_sql_string("DeliveryAddress.City")} AS City,
+    {_sql_string("DeliveryAddress.State")} AS State,
+    {_sql_string("DeliveryAddress.PinCode")} AS PinCode,
     CASE WHEN json_type(j, '$.InvoiceLineItems') = 'ARRAY' THEN CAST(json_array_length(j, '$.InvoiceLineItems') AS INTEGER) END AS item_count,
     CASE WHEN json_type(j, '$.InvoiceLineItems') = 'ARRAY' THEN json_extract(j, '$.InvoiceLineItems[*]') END AS items
 FROM (

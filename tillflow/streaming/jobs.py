@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +41,8 @@ NOTIFICATIONS_TOPIC = "notifications"
 ITEMS_TOPIC = "invoice-items"
 REWARDS_TOPIC = "customer-rewards"
 ONE_MINUTE = "1 minute"
-# How far a topic partition may lag behind the others: as long as the topic keeps records.
-# Jobs that keep state drop what lags further, whether it was seen before or not.
+# As long as the topic keeps records: how long an invoice may be delivered again, and how far
+# a topic partition may lag behind the others where results wait for all of them.
 RETENTION = "7 days"
 DELIVERY_ORDER = ["arrival", "partition", "offset"]
 
@@ -139,9 +140,10 @@ def publish_line_items_once(
 ) -> list[StreamingQuery]:
     """Publish each invoice's Avro line items once, from the first of its deliveries that is read.
 
-    ``seen`` is a batch table of the invoices published so far. It outlives
-    any lag: an invoice counts as new unless it is in there, however old it
-    is. Within a micro-batch the smallest partition and offset go first.
+    ``seen`` is a batch table of the invoices published so far. The job's
+    state knows their numbers for all time, so an invoice counts as new unless
+    it was published, however old it is. Within a micro-batch the smallest
+    partition and offset go first.
     """
     decoded = invoices.decode_records(read_topic(spark, source, INVOICES_TOPIC))
 
@@ -246,14 +248,16 @@ def rewards_from_invoices(
 
 def _first_deliveries_stream(records: DataFrame, fields: list[str], within: str = RETENTION) -> DataFrame:
     decoded = invoices.decode_records(records, list(dict.fromkeys(["InvoiceNumber"] + fields)))
-    return drop_redeliveries(decoded.filter(F.col("InvoiceNumber").isNotNull()), ["InvoiceNumber"], "arrival", within)
+    return drop_redeliveries(decoded.filter(F.col("InvoiceNumber").isNotNull()), ["InvoiceNumber"], within)
 
 
 def deduplicate_invoices(spark: SparkSession, source: str, sink: str, checkpoint: str, trigger: Trigger = None) -> list[StreamingQuery]:
-    """The first delivery of every invoice in a batch table (see ``sinks.tables.write_first``)."""
+    """The first delivery of every invoice in a batch table; invoice numbers are remembered while the topic keeps records."""
     fields = ["CreatedTime", "StoreID", "CustomerType", "CustomerCardNo", "TotalAmount"]
     decoded = invoices.decode_records(read_topic(spark, source, INVOICES_TOPIC), ["InvoiceNumber", *fields])
-    return [write_first(decoded, sink, ["InvoiceNumber"], DELIVERY_ORDER, checkpoint, trigger=trigger, name="deduplicate_invoices")]
+    return [
+        write_first(decoded, sink, ["InvoiceNumber"], DELIVERY_ORDER, checkpoint, trigger=trigger, name="deduplicate_invoices", remember=timedelta(days=7))
+    ]
 
 
 def land_first_deliveries(spark: SparkSession, source: str, sink: str, checkpoint: str, trigger: Trigger = None) -> list[StreamingQuery]:
@@ -274,7 +278,7 @@ def land_first_deliveries(spark: SparkSession, source: str, sink: str, checkpoin
 def loyalty_notifications_once(
     spark: SparkSession, source: str, sink: str, checkpoint: str, trigger: Trigger = None, within: str = RETENTION
 ) -> list[StreamingQuery]:
-    """One notification per invoice number; seen invoices are remembered for ``within`` of arrival time."""
+    """One notification per invoice number; seen invoices are remembered for ``within`` of clock time."""
     kept = _first_deliveries_stream(read_topic(spark, source, INVOICES_TOPIC), ["CustomerCardNo", "TotalAmount"], within)
     notes = rewards.loyalty_notifications(kept)
     return [write_topic(notes, sink, NOTIFICATIONS_TOPIC, checkpoint, trigger=trigger, name="loyalty_notifications_once")]
@@ -449,7 +453,7 @@ def deduplicate_item_records(
     (``plans.line_items.deduplicate_item_records``).
     """
     records = read_topic(spark, source, topic)
-    once = drop_redeliveries(records, ["key", "value"], "timestamp", within)
+    once = drop_redeliveries(records, ["key", "value"], within)
     return [write_topic(once.select("key", "value"), sink, topic, checkpoint, trigger=trigger, name="deduplicate_item_records")]
 
 

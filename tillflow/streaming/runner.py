@@ -22,6 +22,8 @@ from typing import Union
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillflow.session import DEFAULT_CONF
+
 Trigger = Union[None, str, tuple]
 
 
@@ -60,22 +62,23 @@ def start(
 
 @contextmanager
 def state_width(spark: SparkSession, partitions: int | None):
-    """Within the block, new streaming queries get ``partitions`` shuffle (and state) partitions.
+    """Within the block, new streaming queries get ``partitions`` shuffle (and state) partitions, kept in RocksDB.
 
     A stateful query's shuffle width is fixed by its first start and kept in
     its checkpoint; restarts ignore the setting. The session value is
     restored on leaving the block.
     """
-    if partitions is None:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
+    wanted = {"spark.sql.streaming.stateStore.providerClass": DEFAULT_CONF["spark.sql.streaming.stateStore.providerClass"]}
+    if partitions is not None:
+        wanted["spark.sql.shuffle.partitions"] = str(partitions)
+    before = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def wait_any(queries: Iterable[StreamingQuery], timeout_s: float | None = None, poll_s: float = 0.5) -> None:
