@@ -53,6 +53,13 @@ def _whole_object(text: Column, schema: T.StructType) -> Column:
     return _once(pair, lambda found: F.when((F.size(found) == 2) & F.get(found, F.lit(1))[END], F.get(found, F.lit(0))))
 
 
+def whole_value(text: Column) -> Column:
+    """The one JSON value that ``text`` holds, as a variant, or null."""
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END}":true}}]')), "array<variant>", JSON_OPTIONS)
+    ended = lambda found: (F.size(found) == 2) & F.try_variant_get(F.get(found, F.lit(1)), f"$.{END}", "boolean")
+    return _once(pair, lambda found: F.when(ended(found), F.get(found, F.lit(0))))
+
+
 def _once(value: Column, then: Callable[[Column], Column]) -> Column:
     """``then`` of a value that is computed once, however often ``then`` reads it."""
     return F.get(F.transform(F.array(value), then), F.lit(0))

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillflow.functions.json_codec import JSON_OPTIONS, payload_text
+from tillflow.functions.json_codec import payload_text, whole_value
 from tillflow.functions.records import decode_once
-from tillflow.plans.invoices import good_records
 from tillflow.schemas import INVOICE
 
 OBJECT = "map<string,variant>"
@@ -43,6 +42,17 @@ def json_type(value: Column) -> Column:
     return F.element_at(F.create_map(*[F.lit(x) for pair in JSON_TYPES.items() for x in pair]), opening)
 
 
+def payload_objects(records: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns and the ``body`` of every payload that is one whole JSON object, as a variant.
+
+    Of a name that an object repeats, the last value counts; the session is
+    set to read such objects.
+    """
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    parsed = decode_once(records, keep, whole_value(payload_text(F.col("value"))), "body")
+    return parsed.filter(F.schema_of_variant("body").startswith("OBJECT"))
+
+
 def _fields(fields: Column, prefix: str = "") -> Column:
     """``type:path`` of every field of an object, an empty list if it is none."""
     seen = F.transform(F.map_entries(fields), lambda e: F.concat(json_type(e["value"]), F.lit(f":{prefix}"), e["key"]))
@@ -74,11 +84,9 @@ def payload_schema_drift(records: DataFrame) -> DataFrame:
     first and last arrival, and ``status``: 'unknown' for a path that is not
     declared (names are case-sensitive), 'expected' if the type fits, else
     'mistyped'. Each record sends its distinct pairs to a partial aggregation,
-    so the shuffle carries a few rows per task. Payloads whose nested objects
-    repeat a name are read only with ``spark.sql.variant.allowDuplicateKeys``.
+    so the shuffle carries a few rows per task.
     """
-    fields = F.from_json(payload_text(F.col("value")), OBJECT, JSON_OPTIONS)
-    parsed = decode_once(good_records(records), ["timestamp"], fields, "fields")
+    parsed = payload_objects(records, ["timestamp"]).select("timestamp", F.explode(F.array(F.try_variant_get("body", "$", OBJECT))).alias("fields"))
     nested = [_nested(F.col("fields"), f) for f in INVOICE.fields if isinstance(f.dataType, (T.StructType, T.ArrayType))]
     # An inner explode would make Spark compute the list once more, to skip empty ones before it.
     seen = parsed.select("timestamp", F.explode_outer(F.array_distinct(F.concat(_fields(F.col("fields")), *nested))).alias("field"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,6 +110,33 @@ def notifications_once(records: DataFrame) -> DataFrame:
     return loyalty_notifications(kept)
 
 
+def digest_columns(digests: DataFrame, span: timedelta) -> DataFrame:
+    """Digests of a card's purchases as CustomerCardNo, opened_at, due_at, invoices, TotalAmount and points, untruncated."""
+    due = F.timestamp_micros(F.unix_micros("opened") + span // timedelta(microseconds=1))
+    total = F.col("total")
+    return digests.select(
+        "CustomerCardNo",
+        F.col("opened").alias("opened_at"),
+        due.alias("due_at"),
+        F.col("events").alias("invoices"),
+        total.alias("TotalAmount"),
+        earned_points(total).alias("EarnedLoyaltyPoints"),
+    )
+
+
+def digest_messages(digests: DataFrame, span: timedelta) -> DataFrame:
+    """Digests as topic records: key = card, value = JSON with times in epoch microseconds."""
+    named = digest_columns(digests, span).withColumns({c: F.unix_micros(c) for c in ("opened_at", "due_at")})
+    return keyed(named, "CustomerCardNo", encode_json(*[F.col(c) for c in named.columns]))
+
+
+def decode_digests(records: DataFrame) -> DataFrame:
+    """The digests behind ``digest_messages``."""
+    schema = "CustomerCardNo string, opened_at long, due_at long, invoices long, TotalAmount double, EarnedLoyaltyPoints double"
+    read = records.select(F.from_json(F.col("value").cast("string"), schema).alias("digest")).select("digest.*")
+    return read.withColumns({c: F.timestamp_micros(c) for c in ("opened_at", "due_at")})
+
+
 def fan_out_outputs(decoded: DataFrame) -> dict[str, DataFrame]:
     """The two outputs fed by one decoded invoice stream.
 

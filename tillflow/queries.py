@@ -16,6 +16,7 @@ from tillflow.operators.flatten import flatten_items
 from tillflow.plans import baskets, changelog, invoices, landed_files, line_items, payload_fields, reconciliation, rewards, sales, text, topic_health
 from tillflow.session import new_run_dir
 from tillflow.sinks.tables import read_batches, read_snapshot, read_upsert
+from tillflow.sources.topics import create_topic
 from tillflow.streaming import jobs
 from tillflow.streaming.runner import state_width, supervise
 
@@ -127,6 +128,17 @@ def store_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_health.store_late_arrivals(_records(spark, tables_dir))
 
 
+def load_invoices_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The values that the load without a declared schema set aside, since they do not fit their field's type.
+
+    Columns: partition int, offset bigint, path string, position int, json_type string,
+    found_type string, value string.
+    """
+    run = new_run_dir(spark, "inferred-invoices")
+    jobs.load_invoices_inferred(spark, _path(tables_dir, "invoice_records"), run)
+    return spark.read.parquet(f"{run}/strays")
+
+
 def land_first_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first-delivery landing job run over the invoices topic; returns the day-partitioned table.
 
@@ -236,6 +248,32 @@ def invoice_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def silent_terminals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alerts of the silent-terminal job run over the invoices topic.
+
+    Columns: StoreID string, PosID string, last_arrival timestamp, alert_at timestamp, records bigint.
+    """
+    run = new_run_dir(spark, "silent-terminals")
+    records = _path(tables_dir, "invoice_records")
+    _run(spark, lambda: jobs.silent_terminals(spark, records, f"{run}/alerts", f"{run}/checkpoint", trigger="available_now", lag="0 seconds"))
+    return spark.read.schema("StoreID string, PosID string, last_arrival timestamp, alert_at timestamp, records long").parquet(f"{run}/alerts")
+
+
+def loyalty_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The digest job run over the invoices topic: digests sent to the notifications topic, and those still open.
+
+    Columns: CustomerCardNo string, opened_at timestamp, due_at timestamp, invoices bigint,
+    TotalAmount double, EarnedLoyaltyPoints double.
+    """
+    run = new_run_dir(spark, "loyalty-digest")
+    create_topic(spark, f"{run}/notifications")
+    _run(
+        spark,
+        lambda: jobs.loyalty_digest(spark, _path(tables_dir, "invoice_records"), f"{run}/notifications", f"{run}/checkpoint", trigger="available_now"),
+    )
+    return jobs.loyalty_digest_table(spark, f"{run}/notifications", f"{run}/checkpoint")
+
+
 # Line items as Avro and CSV -------------------------------------------------
 
 

@@ -26,14 +26,15 @@ from tillflow.functions.times import utc_day, utc_time
 from tillflow.operators.dedup import drop_redeliveries
 from tillflow.operators.flatten import flatten_items
 from tillflow.operators.spells import open_spells, streamed_spells
+from tillflow.operators.timers import digests, open_digests, silences
 from tillflow.operators.windows import window_agg
-from tillflow.plans import invoices, line_items, rewards, sales, text
+from tillflow.plans import inferred, invoices, line_items, rewards, sales, text
 from tillflow.schemas import INVOICE
 from tillflow.sinks.files import write_files
 from tillflow.sinks.tables import batch_writer, write_first, write_snapshot, write_upsert
 from tillflow.sinks.topics import publish_batch, publish_table, write_topic
 from tillflow.sources.files import read_files, read_lines
-from tillflow.sources.topics import create_topic, is_kafka, read_topic
+from tillflow.sources.topics import create_topic, is_kafka, read_topic, topic_table
 from tillflow.streaming.runner import Trigger, start, state_width, stop_all, supervise
 
 INVOICES_TOPIC = "invoices"
@@ -384,6 +385,43 @@ def card_activity_spells_table(spark: SparkSession, sink: str, checkpoint: str)
     return spark.read.parquet(sink).unionByName(still_open)
 
 
+def silent_terminals(
+    spark: SparkSession, source: str, sink: str, checkpoint: str, trigger: Trigger = None, gap: timedelta = timedelta(hours=24), lag: str = "10 minutes"
+) -> list[StreamingQuery]:
+    """An alert for every terminal from which no invoice has arrived for ``gap``, raised while it is silent.
+
+    Arrival time of the whole topic drives the clock, so a terminal needs no
+    further record for its alert; ``lag`` is how far topic partitions may lag
+    behind each other. A terminal is forgotten with its alert.
+    """
+    decoded = invoices.decode_records(read_topic(spark, source, INVOICES_TOPIC), ["StoreID", "PosID"], keep=["arrival"])
+    alerts = silences(decoded, ["StoreID", "PosID"], "arrival", gap, lag).withColumnRenamed("last", "last_arrival")
+    return [write_files(alerts, sink, checkpoint, "parquet", trigger=trigger, name="silent_terminals")]
+
+
+def loyalty_digest(
+    spark: SparkSession, source: str, sink: str, checkpoint: str, trigger: Trigger = None, span: timedelta = timedelta(hours=24), lag: str = "10 minutes"
+) -> list[StreamingQuery]:
+    """At most one notification per card in ``span``: it gathers the purchases since the first one not yet notified.
+
+    Each invoice number counts once while the topic keeps its deliveries. The
+    digest goes to the notifications topic when it falls due, even if the card
+    buys nothing more.
+    """
+    fields = ["InvoiceNumber", "CustomerCardNo", "TotalAmount"]
+    decoded = invoices.decode_records(read_topic(spark, source, INVOICES_TOPIC), fields, keep=["arrival"])
+    # A record without a number is no invoice, but its arrival still moves the time on.
+    card = F.when(F.col("InvoiceNumber").isNotNull(), F.col("CustomerCardNo"))
+    sent = digests(decoded.withColumn("CustomerCardNo", card), "CustomerCardNo", "InvoiceNumber", "arrival", "TotalAmount", span, timedelta(days=7), lag)
+    return [write_topic(rewards.digest_messages(sent, span), sink, NOTIFICATIONS_TOPIC, checkpoint, trigger=trigger, name="loyalty_digest")]
+
+
+def loyalty_digest_table(spark: SparkSession, sink: str, checkpoint: str, span: timedelta = timedelta(hours=24)) -> DataFrame:
+    """After a bounded run of ``loyalty_digest``: the digests it sent, and those still open in its state."""
+    sent = rewards.decode_digests(topic_table(spark, sink, NOTIFICATIONS_TOPIC))
+    return sent.unionByName(rewards.digest_columns(open_digests(spark, checkpoint, "CustomerCardNo"), span))
+
+
 def join_invoices_rewards(
     spark: SparkSession,
     invoices_source: str,
@@ -494,6 +532,17 @@ def publish_line_items_csv(spark: SparkSession, source: str, sink: str, topic: s
     publish_table(line_items.csv_messages(line_items.typed_line_items(spark.read.parquet(source))), sink, topic)
 
 
+def load_invoices_inferred(spark: SparkSession, source: str, sink: str, quarantine: str | None = None) -> None:
+    """Batch job: load the invoices topic into a table whose types are found in the data.
+
+    Values that do not fit go to ``quarantine`` (by default the folder
+    ``strays`` below the table's own), with the coordinates of their record.
+    """
+    table, strays = inferred.infer_invoices(topic_table(spark, source, INVOICES_TOPIC))
+    table.write.parquet(f"{sink}/invoices")
+    strays.write.parquet(quarantine or f"{sink}/strays")
+
+
 # Reports over the invoices topic whose plans are valid streaming aggregations:
 # their running results are the same for any split of the input into batches.
 RUNNING_REPORTS = {
@@ -556,11 +605,14 @@ JOBS = {
     "card-activity-spells": card_activity_spells,
     "deduplicate-item-records": deduplicate_item_records,
     "land-first-deliveries": land_first_deliveries,
+    "silent-terminals": silent_terminals,
+    "loyalty-digest": loyalty_digest,
 }
 
 BATCH_JOBS = {
     "publish-invoices-json": publish_invoices_json,
     "publish-line-items-csv": publish_line_items_csv,
+    "load-invoices-inferred": load_invoices_inferred,
 }
 
 
