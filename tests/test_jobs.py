@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tillflow import queries as Q
+from tillflow.plans import line_items
 from tillflow.plans.landed_files import read_flattened_files
 from tillflow.schemas import LAYOUTS
 from tillflow.sinks.tables import read_batches, read_snapshot
@@ -14,6 +15,7 @@ from tillflow.sources.topics import topic_table
 from tillflow.streaming import jobs
 from tillflow.streaming.runner import supervise
 from tests.test_oracle_sql import assert_same_rows
+from tests.test_streaming import MS0, Topic, invoice
 
 
 def _records(odd_dir):
@@ -135,3 +137,29 @@ def test_reports_from_landed_first_deliveries(spark, odd_dir, workdir):
     records = Q.table(spark, odd_dir, "invoice_records")
     for report in [sales.daily_store_sales, sales.payment_mix_by_store, sales.returns_by_store, rewards.customer_rewards_deduplicated]:
         assert_same_rows(_rows(report(landed)), _rows(report(records)))
+
+
+def test_missing_line_items_are_published_once(spark, workdir):
+    topic, items = Topic(f"{workdir}/t"), f"{workdir}/items"
+    topic.add([invoice("1", MS0, values=(1.0, 1.0, 2.0))])
+    supervise(jobs.publish_line_items_avro(spark, topic.folder, items, f"{workdir}/ck", trigger="available_now"), 120)
+    topic.add([invoice("2", MS0, values=(5.0, float("nan"), 5.0)), invoice("1", MS0, values=(1.0, 1.0, 2.0))])
+    published = lambda: Counter((r["key"], str(r["TotalValue"])) for r in line_items.decode_line_item_messages(spark, topic_table(spark, items)).collect())
+    for _ in range(2):
+        jobs.republish_missing_items(spark, topic.folder, items)
+        assert published() == {("1", "1.0"): 2, ("1", "2.0"): 1, ("2", "5.0"): 2, ("2", "nan"): 1}
+
+
+def test_sales_corrections_are_appended(spark, workdir):
+    day, topic, sink = 24 * 3_600_000, Topic(f"{workdir}/t"), f"{workdir}/reports"
+    reports = lambda: sorted((r["StoreID"], r["reported_on"].day, r["version"], r["new_invoices"], r["invoices"], r["amount"]) for r in spark.read.parquet(sink).collect())
+    topic.add([invoice("1", MS0, store="A", values=(1.0,)), invoice("2", MS0, store="B", values=(2.0,))], arrival_ms=MS0)
+    jobs.daily_sales_corrections(spark, topic.folder, sink)
+    topic.add([invoice("3", MS0, store="A", values=(4.0,)), invoice("1", MS0, store="A", values=(1.0,))], arrival_ms=MS0 + 2 * day)
+    topic.add([invoice("4", MS0, store="A", values=(8.0,))], arrival_ms=MS0 + 3 * day)
+    jobs.daily_sales_corrections(spark, topic.folder, sink, through="2026-03-04")
+    want = [("A", 2, 1, 1, 1, 1.0), ("A", 4, 2, 1, 2, 5.0), ("B", 2, 1, 1, 1, 2.0)]
+    assert reports() == want
+    jobs.daily_sales_corrections(spark, topic.folder, sink)
+    jobs.daily_sales_corrections(spark, topic.folder, sink)
+    assert reports() == sorted([*want, ("A", 5, 3, 1, 3, 13.0)])

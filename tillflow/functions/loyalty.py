@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillflow.functions.sums import exact_sum
+
 LOYALTY_RATE = 0.2
 
 INT_MIN = -2147483648.0
@@ -30,6 +32,6 @@ def line_points(total_value: Column, rate: float = LOYALTY_RATE) -> Column:
 def reward_totals(total_value: Column, rate: float = LOYALTY_RATE) -> list[Column]:
     """The two running reward aggregates over line items: purchase and granted points."""
     return [
-        F.sum(total_value).alias("TotalPurchase"),
+        exact_sum(total_value).alias("TotalPurchase"),
         F.sum(line_points(total_value, rate)).cast("bigint").alias("AggregatedRewards"),
     ]

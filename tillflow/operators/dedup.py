@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor
 
 from tillflow._shipping import ship_by_value
+from tillflow.session import keep_state_in_rocksdb
 
 ship_by_value(sys.modules[__name__])
 
@@ -100,5 +101,6 @@ def first_seen(df: DataFrame, keys: list[str], order: list[str], remember: timed
         step, mode = FirstSeen(order, int(remember.total_seconds() * 1000)), "EventTime"
         plain = plain.withColumn(CLOCK, F.current_timestamp()).withWatermark(CLOCK, "0 seconds")
         schema = T.StructType([*schema.fields, T.StructField(CLOCK, T.TimestampType())])
+    keep_state_in_rocksdb(df.sparkSession)
     first = plain.groupBy(*keys).transformWithState(step, schema, "append", mode)
     return first.select(*[F.timestamp_micros(c).alias(c) if c in times else F.col(c) for c in df.columns])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 
 from tillflow._shipping import ship_by_value
+from tillflow.session import keep_state_in_rocksdb
 
 ship_by_value(sys.modules[__name__])
 
@@ -76,6 +77,7 @@ def silences(df: DataFrame, keys: list[str], time: str, gap: timedelta, lag: str
     """
     types = "".join(f"{c} {df.schema[c].dataType.simpleString()}, " for c in keys)
     timed = df.select(*keys, F.unix_micros(time).alias("micros"), F.col(time).alias(TIME)).withWatermark(TIME, lag)
+    keep_state_in_rocksdb(df.sparkSession)
     found = timed.groupBy(*keys).transformWithState(Silence(keys, _micros(gap)), f"{types}last long, records long", "append", "EventTime")
     return found.select(
         *keys, F.timestamp_micros("last").alias("last"), F.timestamp_micros(F.col("last") + _micros(gap)).alias("alert_at"), "records"
@@ -153,6 +155,7 @@ def digests(df: DataFrame, key: str, id: str, time: str, value: str, span: timed
         key, F.col(id).alias("id"), F.unix_micros(time).alias("micros"), F.col(value).cast("double").alias("value"), F.col(time).alias(TIME)
     ).withWatermark(TIME, lag)
     step = Digest(key, _micros(span), _micros(remember))
+    keep_state_in_rocksdb(df.sparkSession)
     sent = timed.groupBy(key).transformWithState(step, f"{key} string, {DIGEST}", "append", "EventTime")
     return sent.withColumn("opened", F.timestamp_micros("opened"))
 

@@ -41,3 +41,17 @@ def window_agg(
         *keys,
         *names,
     )
+
+
+def windows_from_panes(panes: DataFrame, keys: list[str], aggs: list[Column], panes_per_window: int) -> DataFrame:
+    """Sliding windows over rows already folded per pane (``pane_start``, ``pane_end``) and key.
+
+    The windows slide by one pane; ``aggs`` combine the panes' columns.
+    """
+    size = F.unix_micros("pane_end") - F.unix_micros("pane_start")
+    starts = F.transform(F.sequence(F.lit(0), F.lit(panes_per_window - 1)), lambda k: F.unix_micros("pane_start") - k * size)
+    spread = panes.withColumn("_size", size * panes_per_window).withColumn("_start", F.explode(starts))
+    combined = spread.groupBy("_start", "_size", *keys).agg(*aggs)
+    names = [c for c in combined.columns if c not in ("_start", "_size", *keys)]
+    ends = [F.timestamp_micros("_start").alias("window_start"), F.timestamp_micros(F.col("_start") + F.col("_size")).alias("window_end")]
+    return combined.select(*ends, *keys, *names)

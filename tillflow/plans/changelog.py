@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.json_codec import decode_json, payload_text
 from tillflow.functions.records import decode_once
+from tillflow.operators.asof import latest_before
 from tillflow.operators.sequence import with_previous
+from tillflow.plans.invoices import FIRST_DELIVERIES_SQL, first_deliveries
 from tillflow.schemas import REWARD_VALUE
 
 # The changelog carries at most one update per card per micro-batch, so an hour
@@ -47,6 +49,17 @@ def latest_rewards(reward_records: DataFrame) -> DataFrame:
     )
 
 
+def balance_at_purchase(invoice_records: DataFrame, reward_records: DataFrame) -> DataFrame:
+    """Every invoice with the reward totals that its card had when the invoice first arrived.
+
+    The newest update counts, not the largest. Invoices without a card, and
+    those before the card's first update, have none.
+    """
+    invoices = first_deliveries(invoice_records, ["CustomerCardNo"]).select("InvoiceNumber", "CustomerCardNo", "arrival")
+    found = latest_before(invoices, decode_reward_records(reward_records), "CustomerCardNo", "arrival", ["updated_at", "offset", "partition"])
+    return found.select(*invoices.columns, "latest.TotalPurchase", "latest.AggregatedRewards", "latest.updated_at")
+
+
 def changelog_audit(reward_records: DataFrame) -> DataFrame:
     """Per card: updates, replayed copies, decreases of TotalPurchase, first and last update time.
 
@@ -118,3 +131,16 @@ SELECT CustomerCardNo, count(*) AS updates,
     min(updated_at) AS first_update, max(updated_at) AS last_update
 FROM ordered GROUP BY CustomerCardNo
 """
+
+# The balance of every invoice's card, from linked invoices (with their JSON) and linked rewards.
+BALANCE_AT_PURCHASE_SQL = f"""
+WITH bought AS (
+    SELECT InvoiceNumber, CustomerCardNo, arrival FROM ({FIRST_DELIVERIES_SQL.replace("FROM invoice_records", "FROM linked_invoice_records")})
+), updates AS (
+    SELECT decode(key) AS card, "timestamp" AT TIME ZONE 'UTC' AS updated_at, "offset", "partition", decode(value) AS j FROM linked_reward_records
+)
+SELECT InvoiceNumber, CustomerCardNo, arrival, CAST(json_extract(j, '$.TotalPurchase') AS DOUBLE) AS TotalPurchase,
+    CAST(json_extract(j, '$.AggregatedRewards') AS BIGINT) AS AggregatedRewards, updated_at
+FROM bought LEFT JOIN updates ON card = CustomerCardNo AND updated_at <= arrival
+QUALIFY row_number() OVER (PARTITION BY InvoiceNumber ORDER BY updated_at DESC NULLS LAST, "offset" DESC, "partition" DESC) = 1
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.plans.payload_fields import OBJECT, json_type, payload_objects
+from tillflow.plans.payload_fields import OBJECT, json_type, json_type_of, payload_objects
 
 # In this order the first type that enough values fit is taken.
 TYPES = ["boolean", "integer", "decimal", "string", "object", "array"]
@@ -27,12 +27,10 @@ def _fits(kind: Column, found: Column | str) -> Column:
 
 
 def _values(fields: Column, prefix: str = "", position: Column | None = None) -> Column:
-    """(path, position, json_type, value) of every field of an object that is not null."""
+    """(path, position, value) of every field of an object."""
     place = F.lit(None).cast("int") if position is None else position
-    one = lambda e: F.struct(
-        F.concat(F.lit(prefix), e["key"]).alias("path"), place.alias("position"), json_type(e["value"]).alias("json_type"), e["value"].alias("value")
-    )
-    return F.filter(F.transform(F.map_entries(fields), one), lambda v: v["json_type"] != "null")
+    one = lambda e: F.struct(F.concat(F.lit(prefix), e["key"]).alias("path"), place.alias("position"), e["value"].alias("value"))
+    return F.transform(F.map_entries(fields), one)
 
 
 def _items(body: Column) -> Column:
@@ -41,7 +39,7 @@ def _items(body: Column) -> Column:
 
 def field_values(body: Column) -> Column:
     """Every value of an invoice, with the path of its field and its line item's index."""
-    none = F.array().cast("array<struct<path:string,position:int,json_type:string,value:variant>>")
+    none = F.array().cast("array<struct<path:string,position:int,value:variant>>")
     address = F.coalesce(_values(F.try_variant_get(body, f"$.{ADDRESS}", OBJECT), f"{ADDRESS}."), none)
     item = lambda member, at: F.coalesce(_values(F.try_variant_get(member, "$", OBJECT), f"{ITEMS}.", at), none)
     items = F.coalesce(F.flatten(F.transform(_items(body), item)), none)
@@ -50,8 +48,10 @@ def field_values(body: Column) -> Column:
 
 def found_types(objects: DataFrame) -> dict[str, str]:
     """The type of every path, over all of its values; one row per path comes to the driver, as for any table's schema."""
-    kinds = F.transform(field_values(F.col("body")), lambda v: F.struct(v["path"].alias("path"), v["json_type"].alias("json_type")))
-    seen = objects.select(F.explode(kinds).alias("v")).groupBy("v.path", "v.json_type").count()
+    values = objects.select(F.explode_outer(field_values(F.col("body"))).alias("v"))
+    # The variant's own type first: there are few, and each is named once.
+    seen = values.groupBy("v.path", F.schema_of_variant("v.value").alias("held")).count()
+    seen = seen.select("path", json_type_of("held").alias("json_type"), "count").where("path is not null and json_type != 'null'")
     total, fit = F.sum("count"), lambda t: F.sum(F.when(_fits(F.col("json_type"), t), F.col("count")))
     found = F.coalesce(*[F.when(fit(t) >= total * ENOUGH, F.lit(t)) for t in TYPES], F.lit(TEXT))
     return {r["path"]: r["found"] for r in seen.groupBy("path").agg(found.alias("found")).orderBy("path").collect()}
@@ -62,20 +62,23 @@ def stray_values(objects: DataFrame, types: dict[str, str]) -> DataFrame:
     if not types:
         types = {"": TEXT}
     of = F.create_map(*[F.lit(x) for pair in types.items() for x in pair])
-    stray = F.filter(field_values(F.col("body")), lambda v: ~_fits(v["json_type"], F.element_at(of, v["path"])))
-    rows = objects.select("partition", "offset", F.explode(stray).alias("v"))
-    return rows.select(
-        "partition", "offset", "v.path", "v.position", "v.json_type", F.element_at(of, F.col("v.path")).alias("found_type"), F.to_json("v.value").alias("value")
-    )
+    values = objects.select("partition", "offset", F.explode_outer(field_values(F.col("body"))).alias("v")).select("partition", "offset", "v.*")
+    rows = values.withColumn("json_type", json_type(F.col("value"))).withColumn("found_type", F.element_at(of, F.col("path")))
+    stray = rows.where((F.col("json_type") != "null") & ~_fits(F.col("json_type"), F.col("found_type")))
+    return stray.select("partition", "offset", "path", "position", "json_type", "found_type", F.to_json("value").alias("value"))
 
 
 def _cell(value: Column, kind: str) -> Column:
     """A value as its column's type, null if it does not fit; objects and lists without known fields as JSON text."""
-    held = json_type(value)
     if kind in CASTS:
-        return F.when(_fits(held, kind), F.try_variant_get(value, "$", CASTS[kind]))
-    text = F.when(held == "string", F.try_variant_get(value, "$", "string")).when(held != "null", F.to_json(value))
-    return F.when(_fits(held, kind), text)
+        held = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0) if kind == "decimal" else json_type(value)
+        fitting = ["BIGINT", "DECIMAL", "DOUBLE"] if kind == "decimal" else [kind]
+        return F.when(held.isin(fitting), F.try_variant_get(value, "$", CASTS[kind]))
+    held = json_type(value)
+    text = F.to_json(value)
+    if kind == TEXT:
+        return F.when(held == "string", F.try_variant_get(value, "$", "string")).when(held != "null", text)
+    return F.when(held == kind, text)
 
 
 def _columns(fields: Column, types: dict[str, str], prefix: str = "") -> list[Column]:

@@ -38,7 +38,12 @@ JSON_TYPES = {
 
 def json_type(value: Column) -> Column:
     """Type of a JSON value: string, boolean, null, object, array, integer, or decimal (also NaN)."""
-    opening = F.regexp_extract(F.schema_of_variant(value), r"^(DECIMAL\((?:19|[23]\d),0|[A-Z]+)", 1)
+    return json_type_of(F.schema_of_variant(value))
+
+
+def json_type_of(held: Column | str) -> Column:
+    """The same from the name of a variant's type."""
+    opening = F.regexp_extract(held, r"^(DECIMAL\((?:19|[23]\d),0|[A-Z]+)", 1)
     return F.element_at(F.create_map(*[F.lit(x) for pair in JSON_TYPES.items() for x in pair]), opening)
 
 

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.loyalty import earned_points, line_points
 from tillflow.functions.sketches import distinct_estimate
+from tillflow.functions.sums import exact_sum
 from tillflow.functions.times import DAY_MS, utc_day, utc_time
 from tillflow.operators.flatten import flatten_items, item_count
 from tillflow.operators.folds import count_by_value, reduce, reduce_by_key
 from tillflow.operators.joins import TimeBound, join_streams
 from tillflow.operators.spells import spells
-from tillflow.operators.windows import window_agg
+from tillflow.operators.windows import window_agg, windows_from_panes
 from tillflow.plans.changelog import DECODE_REWARD_RECORDS_SQL
 from tillflow.plans.invoices import (
     DECODED_INVOICE_RECORDS_SQL,
@@ -63,6 +64,31 @@ def daily_store_sales(records: DataFrame) -> DataFrame:
     )
 
 
+def daily_sales_corrections(records: DataFrame) -> DataFrame:
+    """Every report of a store's day: the first when its first invoices are in, then one for each later date that brought more.
+
+    Invoices count on the UTC date on which they first arrived; ``version``
+    numbers a day's reports, and ``invoices`` and ``amount`` cover all that
+    had arrived by the end of ``reported_on``. Later arrivals add versions and
+    change none.
+    """
+    inv = first_deliveries(records, ["CreatedTime", "StoreID", "TotalAmount"]).filter(F.col("CreatedTime").isNotNull())
+    arrived = F.floor(F.unix_micros("arrival") / 1000).cast("long")
+    parts = inv.groupBy("StoreID", utc_day(F.col("CreatedTime")).alias("day"), utc_day(arrived).alias("reported_on")).agg(
+        F.count(F.lit(1)).alias("new_invoices"), exact_sum("TotalAmount").alias("new_amount")
+    )
+    so_far = Window.partitionBy("StoreID", "day").orderBy("reported_on")
+    return parts.select(
+        "StoreID",
+        "day",
+        "reported_on",
+        F.row_number().over(so_far).alias("version"),
+        "new_invoices",
+        F.sum("new_invoices").over(so_far).alias("invoices"),
+        F.sum("new_amount").over(so_far).alias("amount"),
+    )
+
+
 def cashier_daily_sales(records: DataFrame) -> DataFrame:
     """Per UTC day, store and cashier: invoices, amount, first and last sale."""
     inv = deduplicated_headers(records, ["CreatedTime", "StoreID", "CashierID", "TotalAmount"])
@@ -300,7 +326,7 @@ def sales_totals(records: DataFrame) -> DataFrame:
         dec,
         F.count(F.lit(1)).alias("records"),
         F.count("InvoiceNumber").alias("invoices"),
-        F.sum("TotalAmount").alias("amount"),
+        exact_sum("TotalAmount").alias("amount"),
         F.max("TotalAmount").alias("max_amount"),
         F.min("CreatedTime").alias("first_created"),
         F.max("CreatedTime").alias("last_created"),
@@ -320,7 +346,7 @@ def store_sales(records: DataFrame) -> DataFrame:
         dec,
         ["StoreID"],
         F.count(F.lit(1)).alias("invoices"),
-        F.sum("TotalAmount").alias("amount"),
+        exact_sum("TotalAmount").alias("amount"),
         F.sum("item_count").cast("bigint").alias("items"),
         F.count(F.when(F.col("DeliveryType") == "HOME-DELIVERY", F.lit(1))).alias("home_deliveries"),
     )
@@ -337,21 +363,24 @@ def tumbling_store_sales(records: DataFrame, size: str = "15 minutes") -> DataFr
         _timed_records(records),
         "event_time",
         size,
-        [F.count(F.lit(1)).alias("invoices"), F.sum("TotalAmount").alias("amount")],
+        [F.count(F.lit(1)).alias("invoices"), exact_sum("TotalAmount").alias("amount")],
         keys=["StoreID"],
     )
 
 
-def sliding_store_sales(records: DataFrame, size: str = "60 minutes", slide: str = "15 minutes") -> DataFrame:
-    """Per store and sliding event-time window: invoices and amount."""
-    return window_agg(
-        _timed_records(records),
-        "event_time",
-        size,
-        [F.count(F.lit(1)).alias("invoices"), F.sum("TotalAmount").alias("amount")],
-        keys=["StoreID"],
-        slide=slide,
-    )
+def store_panes(records: DataFrame, size: str = "15 minutes") -> DataFrame:
+    """Invoices and amount per store and pane: the tumbling windows that longer, sliding ones are made of."""
+    return tumbling_store_sales(records, size).withColumnsRenamed({"window_start": "pane_start", "window_end": "pane_end"})
+
+
+def windows_of_panes(panes: DataFrame, panes_per_window: int = 4) -> DataFrame:
+    """Sliding windows from panes; each pane, not each record, is given to the windows it lies in."""
+    return windows_from_panes(panes, ["StoreID"], [F.sum("invoices").alias("invoices"), exact_sum("amount").alias("amount")], panes_per_window)
+
+
+def sliding_store_sales(records: DataFrame) -> DataFrame:
+    """Per store and one-hour window sliding by 15 minutes: invoices and amount."""
+    return windows_of_panes(store_panes(records))
 
 
 def approx_distinct_cards_by_store(records: DataFrame, lg_k: int = 14) -> DataFrame:

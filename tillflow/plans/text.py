@@ -46,6 +46,21 @@ def distinct_words_approx(lines: DataFrame, lg_k: int = 16) -> DataFrame:
     )
 
 
+def frequent_words(lines: DataFrame, share: float = 0.0009, tracked: int = 1 << 16) -> DataFrame:
+    """The words that make up ``share`` of all words or more by estimate: word, est_count, total_words.
+
+    One frequent-items sketch per task holds at most ``tracked`` words, and
+    sketches are merged, so memory stays the same however many words there
+    are. With N words in all, an estimate is at most 3.5 N / ``tracked`` off
+    (0.006% of N); every word whose true share is that much above ``share`` is
+    found, and none that is as much below.
+    """
+    top = F.expr(f"approx_top_k(word, {int(1.1 / share)}, {tracked})")
+    found = words(lines).agg(F.count(F.lit(1)).alias("total_words"), top.alias("top"))
+    found = found.select(F.explode("top").alias("top"), "total_words").select(F.col("top.item").alias("word"), F.col("top.count").alias("est_count"), "total_words")
+    return found.where(F.col("est_count") >= share * F.col("total_words"))
+
+
 # DuckDB statements stating what the text queries return.
 WORD_COUNT_SQL = """
 SELECT word, count(*) AS count FROM (SELECT unnest(string_split(value, ' ')) AS word FROM text_lines) GROUP BY word

@@ -16,7 +16,7 @@ from tillflow.operators.flatten import flatten_items
 from tillflow.plans import baskets, changelog, invoices, landed_files, line_items, payload_fields, reconciliation, rewards, sales, text, topic_health
 from tillflow.session import new_run_dir
 from tillflow.sinks.tables import read_batches, read_snapshot, read_upsert
-from tillflow.sources.topics import create_topic
+from tillflow.sources.topics import create_topic, topic_table
 from tillflow.streaming import jobs
 from tillflow.streaming.runner import state_width, supervise
 
@@ -289,6 +289,16 @@ def publish_line_items_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_items.decode_line_item_messages(spark, line_items.line_item_messages(spark, items))
 
 
+def republish_missing_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The line items that the republishing job sent, since the line-item topic had lost them.
+
+    Columns: as ``publish_line_items_avro``.
+    """
+    run = new_run_dir(spark, "missing-items")
+    jobs.republish_missing_items(spark, _path(tables_dir, "linked_invoice_records"), _path(tables_dir, "linked_item_records"), run)
+    return line_items.decode_line_item_messages(spark, topic_table(spark, run))
+
+
 def decode_item_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every Avro line-item record decoded with the supplied schema.
 
@@ -438,6 +448,15 @@ def latest_rewards_from_changelog(spark: SparkSession, tables_dir: str) -> DataF
     return changelog.latest_rewards(table(spark, tables_dir, "reward_records"))
 
 
+def balance_at_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every invoice with its card's reward balance on arrival.
+
+    Columns: InvoiceNumber string, CustomerCardNo string, arrival timestamp, TotalPurchase double,
+    AggregatedRewards bigint, updated_at timestamp.
+    """
+    return changelog.balance_at_purchase(table(spark, tables_dir, "linked_invoice_records"), table(spark, tables_dir, "linked_reward_records"))
+
+
 def reward_changelog_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Updates, replays and decreases per card in the changelog.
 
@@ -459,6 +478,17 @@ def daily_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.daily_store_sales(_records(spark, tables_dir))
 
 
+def daily_sales_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily sales reports and their corrections, as the reporting job appends them.
+
+    Columns: StoreID string, day date, reported_on date, version int, new_invoices bigint,
+    invoices bigint, amount double.
+    """
+    run = new_run_dir(spark, "sales-corrections")
+    jobs.daily_sales_corrections(spark, _path(tables_dir, "invoice_records"), run)
+    return spark.read.parquet(run)
+
+
 def cashier_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily sales per store and cashier.
 
@@ -713,6 +743,14 @@ def text_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.text_file_stats(table(spark, tables_dir, "text_lines"))
 
 
+def frequent_words_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most frequent words of the text stream, counted in bounded memory.
+
+    Columns: word string, est_count bigint, total_words bigint.
+    """
+    return text.frequent_words(table(spark, tables_dir, "text_lines"))
+
+
 def distinct_words_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word pieces and an estimate of distinct words.
 

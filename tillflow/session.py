@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 # Settings every job wants: adaptive execution for runtime re-planning and skew
 # splitting, UTC so that epoch milliseconds map to calendar days the same way
 # everywhere, and Arrow for the few Pandas UDFs.
@@ -15,7 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
+    STATE_STORE: (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.ui.enabled": "false",
@@ -36,6 +38,11 @@ def build_session(
     return builder.getOrCreate()
 
 
+def keep_state_in_rocksdb(spark: SparkSession) -> None:
+    """Set the session's state store for new queries, where another builder left Spark's default: timers need RocksDB."""
+    spark.conf.set(STATE_STORE, DEFAULT_CONF[STATE_STORE])
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

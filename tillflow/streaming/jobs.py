@@ -31,7 +31,7 @@ from tillflow.operators.windows import window_agg
 from tillflow.plans import inferred, invoices, line_items, rewards, sales, text
 from tillflow.schemas import INVOICE
 from tillflow.sinks.files import write_files
-from tillflow.sinks.tables import batch_writer, write_first, write_snapshot, write_upsert
+from tillflow.sinks.tables import batch_writer, exists, write_first, write_snapshot, write_upsert
 from tillflow.sinks.topics import publish_batch, publish_table, write_topic
 from tillflow.sources.files import read_files, read_lines
 from tillflow.sources.topics import create_topic, is_kafka, read_topic, topic_table
@@ -143,8 +143,8 @@ def publish_line_items_once(
 
     ``seen`` is a batch table of the invoices published so far. The job's
     state knows their numbers for all time, so an invoice counts as new unless
-    it was published, however old it is. Within a micro-batch the smallest
-    partition and offset go first.
+    it was published, however old it is. Copies of an invoice hold the same
+    items, so any of those in one micro-batch may go.
     """
     decoded = invoices.decode_records(read_topic(spark, source, INVOICES_TOPIC))
 
@@ -152,8 +152,7 @@ def publish_line_items_once(
         publish_batch(line_items.line_item_messages(spark, flatten_items(landed, "avro")), sink, ITEMS_TOPIC, batch_id)
 
     create_topic(spark, sink)
-    order = ["partition", "offset"]
-    return [write_first(decoded, seen, ["InvoiceNumber"], order, checkpoint, trigger=trigger, name="publish_line_items_once", then=publish)]
+    return [write_first(decoded, seen, ["InvoiceNumber"], None, checkpoint, trigger=trigger, name="publish_line_items_once", then=publish)]
 
 
 def _decoded_items(spark: SparkSession, source: str, topic: str) -> DataFrame:
@@ -543,6 +542,32 @@ def load_invoices_inferred(spark: SparkSession, source: str, sink: str, quaranti
     strays.write.parquet(quarantine or f"{sink}/strays")
 
 
+def republish_missing_items(spark: SparkSession, invoices_source: str, items_topic: str, sink: str | None = None) -> None:
+    """Batch job: publish the line items that the invoices topic holds but the line-item topic lost.
+
+    They go back to ``items_topic`` unless ``sink`` names another. What is
+    missing is worked out from both topics on every run, so a run after a
+    failure sends only what is still missing.
+    """
+    missing = line_items.missing_line_items(spark, topic_table(spark, invoices_source, INVOICES_TOPIC), topic_table(spark, items_topic, ITEMS_TOPIC))
+    publish_table(line_items.line_item_messages(spark, missing), sink or items_topic, ITEMS_TOPIC)
+
+
+def daily_sales_corrections(spark: SparkSession, source: str, sink: str, through: str | None = None) -> None:
+    """Batch job for the end of a day: append the sales reports and corrections that ``sink`` does not hold yet.
+
+    ``through`` is the last UTC date that is over; without it all arrivals
+    count. Reports already issued are never written again.
+    """
+    reports = sales.daily_sales_corrections(topic_table(spark, source, INVOICES_TOPIC))
+    if through:
+        reports = reports.where(F.col("reported_on") <= F.lit(through).cast("date"))
+    if exists(spark, sink):
+        last = spark.read.parquet(sink).agg(F.max("reported_on")).first()[0]
+        reports = reports.where(F.col("reported_on") > F.lit(last)) if last else reports
+    reports.write.mode("append").parquet(sink)
+
+
 # Reports over the invoices topic whose plans are valid streaming aggregations:
 # their running results are the same for any split of the input into batches.
 RUNNING_REPORTS = {
@@ -551,13 +576,16 @@ RUNNING_REPORTS = {
     "store_sales": sales.store_sales,
     "approx_distinct_cards_by_store": sales.approx_distinct_cards_by_store,
     "tumbling_store_sales": sales.tumbling_store_sales,
-    "sliding_store_sales": sales.sliding_store_sales,
+    "sliding_store_sales": sales.store_panes,
 }
+# What is made of a running result before each snapshot.
+FINISHING = {"sliding_store_sales": sales.windows_of_panes}
 
 # The same over a stream of text lines.
 RUNNING_TEXT_REPORTS = {
     "text_file_stats": text.text_file_stats,
     "distinct_words_approx": text.distinct_words_approx,
+    "frequent_words_approx": text.frequent_words,
 }
 
 
@@ -583,7 +611,7 @@ def running_report(
         result = RUNNING_REPORTS[report](read_topic(spark, source, INVOICES_TOPIC, max_per_trigger=max_per_trigger))
     else:
         raise ValueError(f"unknown running report {report!r}; choose from {sorted(RUNNING_REPORTS) + sorted(RUNNING_TEXT_REPORTS)}")
-    return [write_snapshot(result, sink, checkpoint, trigger=trigger, name=f"running_{report}")]
+    return [write_snapshot(result, sink, checkpoint, trigger=trigger, name=f"running_{report}", finish=FINISHING.get(report))]
 
 
 JOBS = {
@@ -613,6 +641,8 @@ BATCH_JOBS = {
     "publish-invoices-json": publish_invoices_json,
     "publish-line-items-csv": publish_line_items_csv,
     "load-invoices-inferred": load_invoices_inferred,
+    "daily-sales-corrections": daily_sales_corrections,
+    "republish-missing-items": republish_missing_items,
 }
 
 
