@@ -29,7 +29,7 @@ class Schedule:
 # Given to the sources in order, over and over: bulk first, small sources late.
 SCHEDULES = (Schedule(5, -0.4), Schedule(2, 0.2), Schedule(1, 0.6))
 MOST_PASSES = 3
-ROWS_PER_STRETCH = 50_000
+ROWS_PER_STRETCH = 5_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 

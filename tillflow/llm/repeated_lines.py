@@ -1,10 +1,12 @@
 """Delete runs of lines that an earlier document, or an earlier place of the same one, already has.
 
 A line goes if some run of ``RUN_WORDS`` words or more around it occurs
-earlier. The shortest runs decide that: from every line on, and up to every
-line, the fewest lines that hold so many words. Each of these stretches is
-matched with its first occurrence among all documents. Lines are equal if
-their words are.
+earlier. Windows of the fewest lines with so many words slide over every text,
+and the smallest line hash of each window is a fingerprint. Two texts that
+share such a run share its windows, hence their fingerprints. Only where a
+fingerprint occurs in several texts are the windows around it compared, each
+with its own first occurrence; together they cover the match as far as it
+extends both ways. Lines are equal if their words are.
 """
 
 from __future__ import annotations
@@ -21,17 +23,17 @@ from tillflow.llm.lineage import cut
 
 RUN_WORDS = 50
 
-LINES = "member long, name long, numbers array<int>, key array<long>, begin array<int>, end array<int>, again array<boolean>"
+LINES = "member long, name long, numbers array<int>, key array<long>, least array<long>, begin array<int>, end array<int>, again array<boolean>"
 
 
 def line_table(run_words: int):
-    """(id, text hash, text) to the numbers of its lines with words, and its stretches."""
+    """(id, text hash, text) to the numbers of its lines with words, and its windows."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, offsets in words.text_slices(batch.column(2)):
                 lines, sizes, numbers, first = _lines(data, offsets)
-                keys, begins, ends = stretches(lines, sizes, first, run_words)
+                keys, least, begins, ends = windows(lines, sizes, first, run_words)
                 owner = np.searchsorted(begins, first)
                 opening = np.repeat(first[:-1], np.diff(owner))
                 part = batch.slice(row, end - row)
@@ -40,11 +42,12 @@ def line_table(run_words: int):
                         *part.columns[:2],
                         _lists(first, numbers.astype(np.int32)),
                         _lists(owner, keys.view(np.int64)),
+                        _lists(owner, least.view(np.int64)),
                         _lists(owner, (begins - opening).astype(np.int32)),
                         _lists(owner, (ends - opening).astype(np.int32)),
                         _lists(owner, _seen_before(keys, opening)),
                     ],
-                    names=["member", "name", "numbers", "key", "begin", "end", "again"],
+                    names=["member", "name", "numbers", "key", "least", "begin", "end", "again"],
                 )
 
     return read
@@ -69,8 +72,8 @@ def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return lines, sizes, full - np.repeat(opening, np.diff(first)), first
 
 
-def stretches(lines: np.ndarray, sizes: np.ndarray, first: np.ndarray, run_words: int) -> tuple[np.ndarray, ...]:
-    """Hashes, first lines and ends of the fewest lines with ``run_words`` words from each line on and up to each line, in order."""
+def windows(lines: np.ndarray, sizes: np.ndarray, first: np.ndarray, run_words: int) -> tuple[np.ndarray, ...]:
+    """The fewest lines with ``run_words`` words from each line on and up to each line, in order: hash, least line hash, first line, end."""
     before = np.concatenate([[0], np.cumsum(sizes)])
     run_end = np.searchsorted(before, before[:-1] + run_words)
     run_begin = np.searchsorted(before, before[1:] - run_words, "right") - 1
@@ -81,11 +84,13 @@ def stretches(lines: np.ndarray, sizes: np.ndarray, first: np.ndarray, run_words
     order = np.lexsort([ends, begins])
     begins, ends = begins[order], ends[order]
     keys, at, k = np.zeros(len(begins), np.uint64), np.arange(len(begins)), 0
+    least = np.full(len(begins), np.iinfo(np.uint64).max, np.uint64)
     while len(at):
         keys[at] = words.mix(keys[at] * words.MULTIPLY + lines[begins[at] + k])
+        least[at] = np.minimum(least[at], lines[begins[at] + k])
         k += 1
         at = at[ends[at] > begins[at] + k]
-    return keys, begins, ends
+    return keys, least, begins, ends
 
 
 def _seen_before(keys: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -95,8 +100,24 @@ def _seen_before(keys: np.ndarray, text: np.ndarray) -> np.ndarray:
     return again
 
 
+def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(member, key, least, begin, end, again) to one row for each fingerprint of a text, with the windows that chose it."""
+    for batch in batches:
+        size = batch.column(1).value_lengths().to_numpy()
+        text = np.repeat(np.arange(len(size)), size)
+        key, least, begin, end, again = (c.flatten() for c in batch.columns[1:])
+        order = np.lexsort([least.to_numpy(), text])
+        text, least = text[order], least.to_numpy()[order]
+        new = np.ones(len(order), bool)
+        new[1:] = (text[1:] != text[:-1]) | (least[1:] != least[:-1])
+        at = np.flatnonzero(new)
+        around = pa.StructArray.from_arrays([c.take(pa.array(order)) for c in (key, begin, end, again)], names=["key", "begin", "end", "again"])
+        held = pa.ListArray.from_arrays(pa.array(np.append(at, len(order)).astype(np.int32)), around)
+        yield pa.record_batch([pa.array(least[at]), batch.column(0).take(pa.array(text[at])), held], names=["print", "member", "windows"])
+
+
 def joined_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(member, name, line numbers, stretches) to the runs that the stretches cover, as first and last line numbers."""
+    """(member, name, line numbers, windows) to the runs that the windows cover, as first and last line numbers."""
     for batch in batches:
         runs = []
         for row in range(batch.num_rows):
@@ -123,12 +144,16 @@ def without_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "tex
     source = docs.select(F.col(id).cast("long").alias("member"), name.alias("name"), F.col(text).alias("text")).where("member is not null")
     table = cut(source.mapInArrow(line_table(run_words), LINES).where("size(key) > 0").dropDuplicates(["member"]))
 
-    marks = table.select("member", F.explode(F.arrays_zip("key", "begin", "end", "again")).alias("mark")).select("member", "mark.*")
-    # A text's own first place of a stretch; it stays in the smallest text that has it.
-    opening = marks.where("not again").drop("again")
+    window = "struct<key: long, begin: int, end: int, again: boolean>"
+    places = table.select("member", "key", "least", "begin", "end", "again").mapInArrow(fingerprints, f"print long, member long, windows array<{window}>")
+    shared = places.groupBy("print").agg(F.count("*").alias("texts")).where("texts > 1").select("print")
+    # A text's own first place of a window; it stays in the smallest text that has it.
+    opening = places.join(shared, "print").select("member", F.inline(F.filter("windows", lambda w: ~w["again"]))).drop("again")
+    opening = cut(opening)
     origins = opening.groupBy("key").agg(F.min("member").alias("source"), F.count("*").alias("texts")).where("texts > 1").drop("texts")
     later = opening.join(origins, "key").where("member != source").select("member", "begin", "end")
-    found = later.union(marks.where("again").select("member", "begin", "end"))
+    repeated = places.select("member", F.inline(F.filter("windows", lambda w: w["again"]))).select("member", "begin", "end")
+    found = later.union(repeated)
     found = found.groupBy("member").agg(F.collect_list(F.struct("begin", "end")).alias("found"))
     found = table.select("member", "name", "numbers").join(found, "member")
     runs = found.mapInArrow(joined_runs, "member long, name long, removed_runs array<struct<begin: int, end: int>>")
