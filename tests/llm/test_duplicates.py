@@ -128,7 +128,9 @@ def test_repeated_runs_equal_brute_force(spark):
     assert dict(without_repeated_lines(docs).select("doc_id", "text").collect()) == want
 
 
-def test_near_vectors_equal_brute_force(spark):
+@pytest.mark.parametrize("members_per_block", [4, 512])
+def test_near_vectors_equal_brute_force(spark, monkeypatch, members_per_block):
+    monkeypatch.setattr("tillflow.llm.near_vectors.MEMBERS_PER_BLOCK", members_per_block)
     dice, rows = np.random.default_rng(4), []
     for label in (1, 2):
         for _ in range(15):
