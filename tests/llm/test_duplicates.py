@@ -164,3 +164,25 @@ def test_every_stage_takes_odd_documents(spark, tmp_path, rows):
         stage(spark, docs, str(tmp_path)).collect()
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.count() >= (20 if rows == "odd" else 0)
+
+
+def test_stages_keep_columns_with_the_names_they_use(spark, tmp_path):
+    dice = np.random.default_rng(8)
+    names = ["counts", "base_failed", "anomaly", "kept", "removed_runs", "rest", "doc", "row", "component_id"]
+    texts = [" ".join(f"wo{x}" for x in dice.integers(0, 500, 90)) for _ in range(30)]
+    columns = "doc_id long, text string, lang string, n_chars long, " + ", ".join(f"{n} string" for n in names)
+    docs = spark.createDataFrame([(k, t, "en", len(t), *[f"{n}{k}" for n in names]) for k, t in enumerate(texts)], columns)
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.schema.names == docs.columns
+        found = kept.select("doc_id", *names).collect()
+        assert len(found) > 20 and all(r[n] == f"{n}{r['doc_id']}" for r in found for n in names)
+
+
+def test_different_texts_under_one_id_stay(spark):
+    dice = np.random.default_rng(9)
+    one, two, three = (" ".join(f"w{x}" for x in dice.integers(0, 10**6, 60)) for _ in range(3))
+    docs = spark.createDataFrame([(5, one), (5, two), (5, one), (3, two + " more"), (None, one), (None, three)], "doc_id long, text string")
+    kept = corpus_pipeline.first_of_near_duplicates(spark, docs, "")
+    assert {tuple(r) for r in kept.collect()} == {(5, one), (3, two + " more"), (None, three)} and kept.count() == 3

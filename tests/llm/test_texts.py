@@ -16,8 +16,8 @@ from tillflow.llm.isolation import anomaly, fit_forest
 from tillflow.llm.language import fit_languages, language_of
 from tillflow.llm.packing import cut_tokens, pack, plan_best_fit, token_pieces
 from tillflow.llm.quality_rules import fit_rules, judge
-from tillflow.llm.quality_score import fit_score, isotonic, quality_score
-from tillflow.llm.statistics import count_texts, text_counts
+from tillflow.llm.quality_score import feature_scale, fit_score, isotonic, quality_score
+from tillflow.llm.statistics import COUNTS, count_texts, features, text_counts
 from tillflow.llm.token_lengths import CONTEXT_LIMITS_SQL, context_limits, token_counts
 from tillflow.llm.url_rules import UrlRule, RuleAutomaton, judge_urls, rule_of
 from tillflow.llm.vocabulary import SPLIT, read_ranks, tokenizer_file
@@ -123,6 +123,25 @@ def test_texts_of_codes_or_digits_are_rejected(spark):
     assert np.mean([kept[k] for k in range(600) if k % 20]) > 0.99
 
 
+def test_few_good_labels_already_set_the_thresholds(spark):
+    dice = np.random.default_rng(12)
+    codes = lambda: " ".join("".join(dice.choice(list("0123456789abcdef"), 32)) for _ in range(60))
+    counted = documents(spark, [codes() if k % 20 == 0 else prose(dice) for k in range(600)]).select("doc_id", text_counts(F.col("text")).alias("counts"))
+    labels = spark.createDataFrame([(k, 1) for k in range(1, 20)], "doc_id long, quality int")
+    kept = {r["doc_id"]: r["kept"] for r in judge(counted, fit_rules(counted, labels)).collect()}
+    assert not any(kept[k] for k in range(0, 600, 20))
+    assert np.mean([kept[k] for k in range(600) if k % 20]) > 0.9
+
+
+def test_features_are_scaled_by_every_row(spark):
+    dice = np.random.default_rng(13)
+    counted = documents(spark, [prose(dice) for _ in range(300)] + ODD_TEXTS).select("doc_id", text_counts(F.col("text")).alias("counts")).repartition(5)
+    rows = counted.select("counts.*").toArrow()
+    values = features(np.stack([rows[name].to_numpy() for name in COUNTS], 1))
+    mean, spread = feature_scale(counted)
+    assert np.allclose(mean, values.mean(0)) and np.allclose(spread, values.std(0), atol=1e-6)
+
+
 def test_quality_without_rows_or_labels(spark):
     none = spark.createDataFrame([], "doc_id long, quality int")
     for docs in (empty(spark), documents(spark, ["a b"])):

@@ -24,8 +24,6 @@ TREES = 100  # for each statistic
 # Small parts keep groups of similar junk from hiding each other.
 ROWS_PER_TREE = 16
 GOOD_LOSS = 0.003
-# The highest scores of fewer good rows say little about those of other good texts.
-LEAST_GOOD = 100
 BINS = 1000
 STATISTICS = 5
 # Words that a rate is thinned by, so that one repeat in a short text weighs little.
@@ -60,7 +58,9 @@ def fit_rules(counted: DataFrame, labels: DataFrame, id: str = "doc_id", good_lo
     ``counted`` has the ids and ``counts`` of documents, ``labels`` the ids
     and ``quality`` (1 good, 0 bad) of some. The thresholds are the lowest
     ones that together reject at most a share ``good_loss`` of the good rows.
-    With fewer than ``LEAST_GOOD`` good rows the forest rejects nothing.
+    The fewer good rows there are, the less their highest scores say about
+    other good texts: of n rows, thresholds rise by 1 / (n + 1) of the way to
+    the highest possible score. So without good rows nothing is rejected.
     """
     rows = bounded_sample(counted, FOREST_ROWS, id).select("counts.*").toArrow()
     counts = np.stack([rows[name].to_numpy() for name in COUNTS], 1) if len(rows) else np.zeros((0, len(COUNTS)))
@@ -71,11 +71,11 @@ def fit_rules(counted: DataFrame, labels: DataFrame, id: str = "doc_id", good_lo
     found = np.zeros((STATISTICS, BINS + 1), np.int64)
     for r in scored.groupBy("statistic", "bin").count().collect():
         found[r["statistic"], r["bin"]] = r["count"]
-    if found[0].sum() >= LEAST_GOOD:
-        # Rows in each bin and above; the highest bin with too many of them is the last to pass.
-        above = np.cumsum(found[:, ::-1], 1)[:, ::-1]
-        too_many = above > good_loss / STATISTICS * found.sum(1, keepdims=True)
-        model.limits = np.maximum(BINS - np.argmax(too_many[:, ::-1], 1), 1) / BINS
+    # Rows in each bin and above; the highest bin with too many of them is the last to pass.
+    above = np.cumsum(found[:, ::-1], 1)[:, ::-1]
+    too_many = above > good_loss / STATISTICS * found.sum(1, keepdims=True)
+    limits = np.maximum(BINS - np.argmax(too_many[:, ::-1], 1), 1) / BINS
+    model.limits = limits + (1 - limits) / (found[0].sum() + 1)
     return model
 
 

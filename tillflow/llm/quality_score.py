@@ -16,13 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.samples import bounded_sample, lot
+from tillflow.llm.samples import lot
 from tillflow.llm.statistics import COUNTS, features, struct_counts
 
 WAVES = 256
 WIDTH = 2.0
 RIDGE = 1e-3
-SCALE_ROWS = 20_000
 CALIBRATION_SHARE = 0.25
 BINS = 1000
 
@@ -48,14 +47,13 @@ class ScoreModel:
 def fit_score(counted: DataFrame, labels: DataFrame, id: str = "doc_id") -> ScoreModel:
     """Fit on all rows of ``labels`` (ids and ``quality`` 0 or 1) that ``counted`` (ids and ``counts``) has.
 
-    The features' scale comes from a sample of at most ``SCALE_ROWS`` rows.
-    Without labelled rows every score is 0.5.
+    Every row of ``counted`` has its part in the features' scale. Without
+    labelled rows every score is 0.5.
     """
-    rows = bounded_sample(counted, SCALE_ROWS, id).select("counts.*").toArrow()
-    seen = features(np.stack([rows[name].to_numpy() for name in COUNTS], 1)) if len(rows) else np.zeros((1, features(np.zeros((1, len(COUNTS)))).shape[1]))
+    mean, spread = feature_scale(counted)
     dice = np.random.default_rng(5)
-    waves = dice.normal(0, 1 / WIDTH, (seen.shape[1], WAVES))
-    model = ScoreModel(seen.mean(0), seen.std(0) + 0.05, waves, dice.uniform(0, 2 * np.pi, WAVES), np.zeros(WAVES + 1), np.array([0.0]), np.array([0.5]))
+    waves = dice.normal(0, 1 / WIDTH, (len(mean), WAVES))
+    model = ScoreModel(mean, spread + 0.05, waves, dice.uniform(0, 2 * np.pi, WAVES), np.zeros(WAVES + 1), np.array([0.0]), np.array([0.5]))
 
     known = labels.where("quality in (0, 1)").select(F.col(id).alias("__id"), F.col("quality").cast("double").alias("quality"))
     known = counted.join(known, counted[id] == known["__id"]).select(id, "counts", "quality")
@@ -76,6 +74,26 @@ def fit_score(counted: DataFrame, labels: DataFrame, id: str = "doc_id") -> Scor
     return model
 
 
+def feature_scale(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and standard deviation of every feature over all rows; 0 without rows."""
+    parts = counted.select("counts").mapInArrow(feature_sums, "feature int, n long, total double, squares double")
+    sums = parts.groupBy("feature").agg(*[F.sum(c).alias(c) for c in ("n", "total", "squares")]).orderBy("feature").collect()
+    if not sums:
+        size = features(np.zeros((1, len(COUNTS)))).shape[1]
+        return np.zeros(size), np.zeros(size)
+    n, total, squares = np.array([r[1:] for r in sums], float).T
+    return total / n, np.sqrt(np.maximum(squares / n - (total / n) ** 2, 0))
+
+
+def feature_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each batch and feature: rows, sum and sum of squares."""
+    for batch in batches:
+        if batch.num_rows:
+            x = features(struct_counts(batch.column(0)))
+            columns = [np.arange(x.shape[1], dtype=np.int32), np.full(x.shape[1], len(x)), x.sum(0), (x**2).sum(0)]
+            yield pa.record_batch([pa.array(c) for c in columns], names=["feature", "n", "total", "squares"])
+
+
 def partial_sums(model: ScoreModel):
     """Sum one partition's part of the normal equations: a row for each of their lines."""
 
