@@ -30,20 +30,30 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     """Documents that pass the quality rules, whose threshold the labelled documents set."""
     counted = cut(docs.select("doc_id", text_counts(F.col("text")).alias("counts")))
     model = fit_rules(counted, spark.read.parquet(f"{folder}/labels.parquet"))
-    return judge(docs.withColumn("counts", text_counts(F.col("text"))), model).where("kept").select(*docs.columns)
+    # Columns of the documents may have the names that the rules add, so they travel in one of their own.
+    packed = docs.select(F.struct(*docs.columns).alias("doc"), text_counts(F.col("text")).alias("counts"))
+    return judge(packed, model).where("kept").select("doc.*")
 
 
 def fresh_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the runs of lines that earlier ones have; those of which nothing is left go."""
-    left = without_repeated_lines(docs).where("removed_runs is null or text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    rest = F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")]).alias("rest")
+    left = without_repeated_lines(docs.select("doc_id", "text", rest)).where("removed_runs is null or text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
+    size = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return left.select("doc_id", "text", "rest.*").withColumn("n_chars", size).select(*docs.columns)
 
 
 def first_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; documents without an id stay."""
-    first = near_duplicates(docs).where("component_id = doc_id").select("doc_id")
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(*docs.columns).union(docs.where("doc_id is null"))
+    """The document with the smallest id of each group of near duplicates.
+
+    Rows are compared and not ids: different texts under one id, or without
+    one, stay unless they are near duplicates. Rows without an id come last.
+    """
+    rows = cut(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")))
+    groups = near_duplicates(rows.select("row", "doc.text"), "row").select("row", "component_id")
+    order = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row")
+    first = rows.join(groups, "row").groupBy("component_id").agg(F.min(order)["row"].alias("row"))
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
