@@ -11,9 +11,9 @@ late a record comes never decides whether it passes.
 from __future__ import annotations
 
 import sys
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor
@@ -104,3 +104,36 @@ def first_seen(df: DataFrame, keys: list[str], order: list[str], remember: timed
     keep_state_in_rocksdb(df.sparkSession)
     first = plain.groupBy(*keys).transformWithState(step, schema, "append", mode)
     return first.select(*[F.timestamp_micros(c).alias(c) if c in times else F.col(c) for c in df.columns])
+
+
+class FirstArrival(FirstSeen):
+    """Pass the first row of a key, with its time as a timestamp; forget the key ``remember_ms`` of stream time later."""
+
+    def __init__(self, time: str, order: list[str], remember_ms: int):
+        super().__init__([time, *order], remember_ms)
+        self.time = time
+
+    def handleInputRows(self, key, rows, timerValues):
+        if None in tuple(key) or self.seen.exists():
+            return
+        first = min(rows, key=lambda row: [row[c] for c in self.order]).asDict()
+        micros = first[self.time]
+        self.seen.update((True,))
+        self.handle.registerTimer(micros // 1000 + self.remember_ms)
+        first[self.time] = datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
+        del first[CLOCK]
+        yield Row(**first)
+
+
+def first_arrivals(df: DataFrame, keys: list[str], time: str, order: list[str], remember: timedelta, lag: str) -> DataFrame:
+    """Streaming: each key's first row by ``time`` and ``order``, for steps that follow the same ``time``.
+
+    The clock is ``time`` itself: keys are forgotten after ``remember`` of it,
+    and rows that lag more than ``lag`` behind it are left out. Rows with a
+    null key only move it on. Apart from ``time`` no column may be a timestamp.
+    """
+    plain = df.withColumn(CLOCK, F.col(time)).withColumn(time, F.unix_micros(time)).withWatermark(CLOCK, lag)
+    schema = T.StructType([df.schema[c] for c in df.columns])
+    keep_state_in_rocksdb(df.sparkSession)
+    step = FirstArrival(time, order, int(remember.total_seconds() * 1000))
+    return plain.groupBy(*keys).transformWithState(step, schema, "append", "EventTime", eventTimeColumnName=time)

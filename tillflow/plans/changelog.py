@@ -15,6 +15,8 @@ from tillflow.schemas import REWARD_VALUE
 # The changelog carries at most one update per card per micro-batch, so an hour
 # bounds the rows one card can put in one ordering task.
 HOUR_US = 3_600_000_000
+# How soon after an invoice its card's new reward total is due.
+CONFIRMATION_SECONDS = 300
 
 
 def decode_reward_records(reward_records: DataFrame) -> DataFrame:
@@ -60,6 +62,34 @@ def balance_at_purchase(invoice_records: DataFrame, reward_records: DataFrame) -
     return found.select(*invoices.columns, "latest.TotalPurchase", "latest.AggregatedRewards", "latest.updated_at")
 
 
+def reward_updates(reward_records: DataFrame) -> DataFrame:
+    """Card and time of every published reward total."""
+    return reward_records.select(payload_text(F.col("key")).alias("reward_card"), F.col("timestamp").alias("reward_time"))
+
+
+def confirm_rewards(invoices: DataFrame, updates: DataFrame, seconds: int = CONFIRMATION_SECONDS) -> DataFrame:
+    """Every PRIME invoice with the first reward update of its card within ``seconds`` after its arrival.
+
+    ``invoices`` has one row for each invoice, ``updates`` comes from
+    ``reward_updates``. Both may be tables, or streams with watermarks on
+    ``arrival`` and ``reward_time``. A card's rows meet within slots of time:
+    an invoice waits in its own, and an update goes there and to the slot
+    before, so a card with many rows spreads over many tasks.
+    """
+    slot = lambda time: F.floor(F.unix_micros(time) / (seconds * 1_000_000))
+    prime = invoices.where("CustomerType = 'PRIME' and CustomerCardNo is not null").withColumn("slot", slot("arrival"))
+    offered = updates.withColumn("reward_slot", F.explode(F.array(slot("reward_time"), slot("reward_time") - 1)))
+    near = F.expr(f"reward_card = CustomerCardNo and reward_slot = slot and reward_time >= arrival and reward_time <= arrival + interval {seconds} seconds")
+    found = prime.join(offered, near, "left").groupBy("InvoiceNumber", "CustomerCardNo", "arrival").agg(F.min("reward_time").alias("reward_time"))
+    return found.withColumn("status", F.when(F.col("reward_time").isNull(), "missing").otherwise("confirmed"))
+
+
+def reward_confirmations(invoice_records: DataFrame, reward_records: DataFrame) -> DataFrame:
+    """``confirm_rewards`` for the first delivery of every invoice in a topic."""
+    invoices = first_deliveries(invoice_records, ["CustomerType", "CustomerCardNo"]).drop("partition", "offset")
+    return confirm_rewards(invoices, reward_updates(reward_records))
+
+
 def changelog_audit(reward_records: DataFrame) -> DataFrame:
     """Per card: updates, replayed copies, decreases of TotalPurchase, first and last update time.
 
@@ -144,3 +174,14 @@ SELECT InvoiceNumber, CustomerCardNo, arrival, CAST(json_extract(j, '$.TotalPurc
 FROM bought LEFT JOIN updates ON card = CustomerCardNo AND updated_at <= arrival
 QUALIFY row_number() OVER (PARTITION BY InvoiceNumber ORDER BY updated_at DESC NULLS LAST, "offset" DESC, "partition" DESC) = 1
 """
+
+# Every PRIME invoice and its card's first reward update within five minutes, from the linked topics.
+REWARD_CONFIRMATIONS_SQL = f"""
+WITH bought AS (
+    SELECT InvoiceNumber, CustomerCardNo, arrival FROM ({FIRST_DELIVERIES_SQL.replace("FROM invoice_records", "FROM linked_invoice_records")})
+    WHERE CustomerType = 'PRIME' AND CustomerCardNo IS NOT NULL
+), updates AS (SELECT decode(key) AS card, "timestamp" AT TIME ZONE 'UTC' AS published FROM linked_reward_records WHERE key IS NOT NULL)
+SELECT InvoiceNumber, CustomerCardNo, arrival, min(published) AS reward_time, CASE WHEN min(published) IS NULL THEN 'missing' ELSE 'confirmed' END AS status
+FROM bought LEFT JOIN updates ON card = CustomerCardNo AND published BETWEEN arrival AND arrival + INTERVAL 5 MINUTES
+GROUP BY ALL
+"""

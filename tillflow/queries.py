@@ -457,6 +457,18 @@ def balance_at_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changelog.balance_at_purchase(table(spark, tables_dir, "linked_invoice_records"), table(spark, tables_dir, "linked_reward_records"))
 
 
+def reward_confirmations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The confirmation job run over the linked topics: PRIME invoices with or without a reward total in time.
+
+    Columns: InvoiceNumber string, CustomerCardNo string, arrival timestamp, reward_time timestamp,
+    status string.
+    """
+    run = new_run_dir(spark, "reward-confirmations")
+    topics = [_path(tables_dir, "linked_invoice_records"), _path(tables_dir, "linked_reward_records")]
+    _run(spark, lambda: jobs.reward_confirmations(spark, *topics, f"{run}/reports", f"{run}/checkpoint", trigger="available_now"))
+    return jobs.reward_confirmations_table(spark, *topics, f"{run}/reports")
+
+
 def reward_changelog_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Updates, replays and decreases per card in the changelog.
 

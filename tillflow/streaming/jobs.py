@@ -23,12 +23,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.json_codec import JSON_OPTIONS
 from tillflow.functions.times import utc_day, utc_time
-from tillflow.operators.dedup import drop_redeliveries
+from tillflow.operators.dedup import drop_redeliveries, first_arrivals
 from tillflow.operators.flatten import flatten_items
 from tillflow.operators.spells import open_spells, streamed_spells
 from tillflow.operators.timers import digests, open_digests, silences
 from tillflow.operators.windows import window_agg
-from tillflow.plans import inferred, invoices, line_items, rewards, sales, text
+from tillflow.plans import changelog, inferred, invoices, line_items, rewards, sales, text
 from tillflow.schemas import INVOICE
 from tillflow.sinks.files import write_files
 from tillflow.sinks.tables import batch_writer, exists, write_first, write_snapshot, write_upsert
@@ -441,6 +441,32 @@ def join_invoices_rewards(
     return [write_files(pairs, sink, checkpoint, "parquet", trigger=trigger, name="join_invoices_rewards")]
 
 
+def reward_confirmations(
+    spark: SparkSession, invoices_source: str, rewards_source: str, sink: str, checkpoint: str, trigger: Trigger = None, lag: str = "10 minutes"
+) -> list[StreamingQuery]:
+    """For every PRIME invoice, whether its card's reward total was published within five minutes.
+
+    An invoice is reported once both topics have passed its five minutes by
+    ``lag``, which is how far partitions of a topic may lag behind each other;
+    then its state and that of the updates is dropped. Neither topic can run
+    ahead of the other. Invoice numbers are remembered for seven days.
+    """
+    fields = ["InvoiceNumber", "CustomerType", "CustomerCardNo"]
+    decoded = invoices.decode_records(read_topic(spark, invoices_source, INVOICES_TOPIC), fields, keep=["arrival", "partition", "offset"])
+    first = first_arrivals(decoded, ["InvoiceNumber"], "arrival", ["partition", "offset"], timedelta(days=7), lag)
+    updates = changelog.reward_updates(read_topic(spark, rewards_source, REWARDS_TOPIC)).withWatermark("reward_time", lag)
+    confirmed = changelog.confirm_rewards(first, updates)
+    return [write_files(confirmed, sink, checkpoint, "parquet", trigger=trigger, name="reward_confirmations")]
+
+
+def reward_confirmations_table(spark: SparkSession, invoices_source: str, rewards_source: str, sink: str) -> DataFrame:
+    """After a bounded run of ``reward_confirmations``: what it reported, and how the invoices still waiting stand now."""
+    kind = "InvoiceNumber string, CustomerCardNo string, arrival timestamp, reward_time timestamp, status string"
+    reported = spark.read.schema(kind).parquet(sink)
+    now = changelog.reward_confirmations(topic_table(spark, invoices_source, INVOICES_TOPIC), topic_table(spark, rewards_source, REWARDS_TOPIC))
+    return reported.unionByName(now.join(reported.select("InvoiceNumber"), "InvoiceNumber", "left_anti"))
+
+
 def quarantine_and_validate(
     spark: SparkSession,
     source: str,
@@ -649,12 +675,12 @@ BATCH_JOBS = {
 def main(argv: list[str] | None = None) -> int:
     """Run one job until its queries end (or forever for continuing triggers)."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    two_sided = ["invoice-fan-out", "rewards-from-invoices", "join-invoices-rewards", "invoice-validation", "quarantine-bad-invoices", "running-report", "publish-line-items-once"]
+    two_sided = ["invoice-fan-out", "rewards-from-invoices", "join-invoices-rewards", "reward-confirmations", "invoice-validation", "quarantine-bad-invoices", "running-report", "publish-line-items-once"]
     parser.add_argument("job", choices=sorted(JOBS) + sorted(BATCH_JOBS) + two_sided)
     parser.add_argument("--source", required=True, help="input folder, file or kafka://servers")
     parser.add_argument("--sink", required=True, help="output folder or kafka://servers")
     parser.add_argument("--checkpoint", help="checkpoint folder shared by the cluster (streaming jobs)")
-    parser.add_argument("--second-source", help="the reward topic for join-invoices-rewards")
+    parser.add_argument("--second-source", help="the reward topic for join-invoices-rewards and reward-confirmations")
     parser.add_argument(
         "--second-sink",
         help=(
@@ -693,6 +719,8 @@ def _start_named(args: argparse.Namespace, spark: SparkSession, kw: dict) -> lis
         queries = publish_line_items_once(spark, args.source, args.sink, args.second_sink, args.checkpoint, **kw)
     elif args.job == "join-invoices-rewards":
         queries = join_invoices_rewards(spark, args.source, args.second_source, args.sink, args.checkpoint, **kw)
+    elif args.job == "reward-confirmations":
+        queries = reward_confirmations(spark, args.source, args.second_source, args.sink, args.checkpoint, **kw)
     elif args.job == "invoice-validation":
         queries = quarantine_and_validate(spark, args.source, args.sink, args.second_sink, args.checkpoint, **kw)
     elif args.job == "running-report":
