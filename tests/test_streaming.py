@@ -174,6 +174,16 @@ def test_first_copies_pass_and_keys_are_forgotten_by_the_clock(spark, workdir):
     assert first["at"].timestamp() == T0.timestamp()
 
 
+def test_first_deliveries_land_without_a_python_call_per_invoice(spark, workdir):
+    topic = Topic(f"{workdir}/t")
+    topic.add([invoice("1", MS0), invoice("1", MS0), invoice("2", MS0)])
+    [query] = jobs.land_first_deliveries(spark, topic.folder, f"{workdir}/out", f"{workdir}/ckpt", trigger="available_now")
+    supervise([query], 120)
+    assert {s["operatorName"] for p in query.recentProgress for s in json.loads(p.json)["stateOperators"]} == {"dedupe"}
+    landed = rows(read_batches(spark, f"{workdir}/out"))
+    assert sorted((r["InvoiceNumber"], r["offset"]) for r in landed) == [("1", 0), ("2", 2)]
+
+
 def test_rewards_update_mode_emits_cumulative_rows_per_batch(spark, workdir):
     topic, table, ckpt = f"{workdir}/items", f"{workdir}/table", f"{workdir}/ckpt"
     _publish_items(spark, topic, [_item("1", "c1", 100.0), _item("2", "c2", 4.0), _item("3", "c2", 4.0), _item("9", "c9", 50.0, "prime")])
