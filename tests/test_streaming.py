@@ -287,6 +287,21 @@ def test_flatten_files_takes_one_file_per_batch_and_resumes(spark, workdir):
     assert read_flattened_files(spark, out).count() == 6
 
 
+def test_shares_of_a_landing_folder_are_flattened_side_by_side(spark, workdir):
+    from tillflow.plans.landed_files import read_flattened_files
+
+    src, out, ckpt = f"{workdir}/landing", f"{workdir}/out", f"{workdir}/ckpt"
+    for i in range(4):
+        _json_file(src, i, [invoice(str(i), MS0, values=(1.0, 2.0)).decode()])
+    names = sorted(os.listdir(src))
+    for _ in range(2):  # the second run finds nothing new
+        queries = jobs.flatten_invoice_files(spark, src, out, ckpt, trigger="available_now", shares=[names[0], f"{{{','.join(names[1:])}}}", "none"])
+        supervise(queries, 180)
+        got = [r["InvoiceNumber"] for r in rows(read_flattened_files(spark, out, 3))]
+        assert sorted(got) == ["0", "0", "1", "1", "2", "2", "3", "3"]
+        assert all(p["numInputRows"] <= 1 for q in queries for p in q.recentProgress)
+
+
 def test_incremental_load_adds_only_new_records(spark, workdir):
     topic, table, ckpt = Topic(f"{workdir}/t"), f"{workdir}/table", f"{workdir}/ckpt"
     # Made-up records; the second is deliberately truncated.
