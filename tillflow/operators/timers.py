@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import sys
 from datetime import timedelta
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 
 from tillflow._shipping import ship_by_value
+from tillflow.operators.dedup import NEW
 from tillflow.session import keep_state_in_rocksdb
 
 ship_by_value(sys.modules[__name__])
@@ -85,58 +88,65 @@ def silences(df: DataFrame, keys: list[str], time: str, gap: timedelta, lag: str
 
 
 DIGEST = "opened long, events long, total double"
+GROUPS = 1024
 
 
 class Digest(StatefulProcessor):
-    """Gather a key's events for ``span`` microseconds from the first one on, then send them as one."""
+    """Gather each key's new events for ``span`` microseconds from the first one on, then send them as one.
 
-    def __init__(self, name: str, span: int, remember: int):
-        self.name, self.span, self.remember = name, span, remember
+    Many keys share a group of state and its timer, since every group and
+    every call for state costs far more than a row.
+    """
+
+    def __init__(self, name: str, span: int):
+        self.name, self.span = name, span
 
     def init(self, handle):
         self.handle = handle
-        self.open = handle.getValueState("digest", DIGEST)
-        self.seen = handle.getMapState("seen", "id string", "at long")
+        self.open = handle.getMapState("digests", "name string", DIGEST)
 
-    def _sent(self, key, digest):
-        return Row(**{self.name: key[0]}, opened=digest[0], events=digest[1], total=digest[2])
+    def _sent(self, name, digest):
+        return Row(**{self.name: name}, opened=digest[0], events=digest[1], total=digest[2])
 
     def _timer(self, opened):
         return -(-(opened + self.span) // 1000)
 
     def handleInputRows(self, key, rows, timerValues):
-        if key[0] is None:
-            return
-        first = {}
+        first, new = {}, set()
         for row in rows:
-            event = (row["micros"], row["value"])
-            if row["id"] not in first or event[0] < first[row["id"]][0]:
-                first[row["id"]] = event
-        digest = before = tuple(self.open.get()) if self.open.exists() else None
-        for name, (at, value) in sorted(first.items(), key=lambda item: (item[1][0], item[0])):
-            if self.seen.containsKey((name,)):
+            event, at = (row[self.name], row["id"]), row["micros"]
+            if event[0] is None:
                 continue
-            self.seen.updateValue((name,), (at,))
-            if digest is not None and at >= digest[0] + self.span:
-                yield self._sent(key, digest)
-                digest = None
-            opened, events, total = digest or (at, 0, None)
-            digest = (opened, events + 1, total if value is None else value + (total or 0.0))
-        if digest != before:
-            if before is not None and before[0] != digest[0]:
-                self.handle.deleteTimer(self._timer(before[0]))
-            self.open.update(digest)
-            self.handle.registerTimer(self._timer(digest[0]))
-            self.handle.registerTimer(self._timer(digest[0]) + self.remember // 1000)
+            if row[NEW]:
+                new.add(event)
+            elif event not in first or at < first[event][0]:
+                first[event] = (at, row["value"])
+        opened = []
+        for name, events in groupby(sorted((name, first[name, id][0], id) for name, id in new), itemgetter(0)):
+            digest = before = self.open.getValue((name,))
+            for _, at, id in events:
+                if digest is not None and at >= digest[0] + self.span:
+                    yield self._sent(name, digest)
+                    digest = None
+                start, count, total = digest or (at, 0, None)
+                value = first[name, id][1]
+                digest = (start, count + 1, total if value is None else value + (total or 0.0))
+            self.open.updateValue((name,), digest)
+            if before is None or before[0] != digest[0]:
+                opened.append(digest[0])
+        if opened:
+            self.handle.registerTimer(self._timer(min(opened)))
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        now = expiredTimerInfo.getExpiryTimeInMs()
-        if self.open.exists() and self._timer(self.open.get()[0]) <= now:
-            yield self._sent(key, self.open.get())
-            self.open.clear()
-        old = [tuple(name) for name, at in self.seen.iterator() if at[0] // 1000 <= now - self.remember // 1000]
-        for name in old:
-            self.seen.removeKey(name)
+        waiting = []
+        for (name,), digest in list(self.open.iterator()):
+            if self._timer(digest[0]) <= timerValues.getCurrentWatermarkInMs():
+                yield self._sent(name, digest)
+                self.open.removeKey((name,))
+            else:
+                waiting.append(digest[0])
+        if waiting:
+            self.handle.registerTimer(self._timer(min(waiting)))
 
     def close(self):
         pass
@@ -147,20 +157,26 @@ def digests(df: DataFrame, key: str, id: str, time: str, value: str, span: timed
 
     An event belongs to the open digest of its key if it comes less than
     ``span`` after the digest was opened, else it opens the next one. Events
-    of one ``id`` count once; ids are remembered for ``remember``. ``total``
-    adds up ``value`` without its nulls. Digests are sent when the time of the
-    stream, less ``lag``, reaches their end; ``open_digests`` gives the others.
+    of one ``id`` count once; ids are remembered for ``remember`` at least, and
+    only what lags further behind is left out. ``total`` adds up ``value``
+    without its nulls. Digests are sent when the time of the stream, less
+    ``lag``, reaches their end; ``open_digests`` gives the others.
     """
+    # Spark keeps ids for as long as the watermark is delayed. Times moved ahead by that delay, less the lag, leave the watermark itself at the lag.
+    ahead = F.col(time) + F.lit(remember) - F.expr(f"INTERVAL '{lag}'")
     timed = df.select(
-        key, F.col(id).alias("id"), F.unix_micros(time).alias("micros"), F.col(value).cast("double").alias("value"), F.col(time).alias(TIME)
-    ).withWatermark(TIME, lag)
-    step = Digest(key, _micros(span), _micros(remember))
+        key, F.col(id).alias("id"), F.unix_micros(time).alias("micros"), F.col(value).cast("double").alias("value"), ahead.alias(TIME)
+    ).withWatermark(TIME, f"{remember.total_seconds()} seconds")
+    new = timed.select(key, "id", TIME).dropDuplicatesWithinWatermark([key, "id"])
+    marked = timed.withColumn(NEW, F.lit(False)).unionByName(new.withColumn(NEW, F.lit(True)), allowMissingColumns=True)
     keep_state_in_rocksdb(df.sparkSession)
-    sent = timed.groupBy(key).transformWithState(step, f"{key} string, {DIGEST}", "append", "EventTime")
+    groups = marked.withColumn("_group", F.pmod(F.xxhash64(key), F.lit(GROUPS))).groupBy("_group")
+    sent = groups.transformWithState(Digest(key, _micros(span)), f"{key} string, {DIGEST}", "append", "EventTime")
     return sent.withColumn("opened", F.timestamp_micros("opened"))
 
 
 def open_digests(spark: SparkSession, checkpoint: str, key: str) -> DataFrame:
     """Digests not yet sent by a stopped query of ``digests``, read from its checkpoint."""
-    state = spark.read.format("statestore").option("stateVarName", "digest").load(checkpoint)
-    return state.select(F.col("key")[key].alias(key), F.timestamp_micros("value.opened").alias("opened"), "value.events", "value.total")
+    state = spark.read.format("statestore").option("stateVarName", "digests").load(checkpoint)
+    state = state.select(F.col("user_map_key.name").alias(key), "user_map_value.*")
+    return state.withColumn("opened", F.timestamp_micros("opened"))
