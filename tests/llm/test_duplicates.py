@@ -128,6 +128,24 @@ def test_repeated_runs_equal_brute_force(spark):
     assert dict(without_repeated_lines(docs).select("doc_id", "text").collect()) == want
 
 
+def test_texts_with_a_common_passage_are_split_between_tasks(spark):
+    small = {"coalescePartitions.enabled": "false", "advisoryPartitionSizeInBytes": "1k"}
+    small |= {"skewJoin.skewedPartitionThresholdInBytes": "1k", "skewJoin.skewedPartitionFactor": "1.5"}
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1"} | {f"spark.sql.adaptive.{name}": value for name, value in small.items()}
+    common = " ".join(f"c{k}" for k in range(60))
+    docs = documents(spark, [f"{common}\nown {k}" for k in range(3000)])
+    before = {name: spark.conf.get(name) for name in conf}
+    try:
+        for name, value in conf.items():
+            spark.conf.set(name, value)
+        out = without_repeated_lines(docs)
+        assert {r["doc_id"]: r["text"] for r in out.collect()} == {k: f"own {k}" if k else f"{common}\nown 0" for k in range(3000)}
+        assert "SortMergeJoin(skew=true)" in out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @pytest.mark.parametrize("members_per_block", [4, 512])
 def test_near_vectors_equal_brute_force(spark, monkeypatch, members_per_block):
     monkeypatch.setattr("tillflow.llm.near_vectors.MEMBERS_PER_BLOCK", members_per_block)

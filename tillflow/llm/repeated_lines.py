@@ -146,11 +146,12 @@ def without_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "tex
 
     window = "struct<key: long, begin: int, end: int, again: boolean>"
     places = table.select("member", "key", "least", "begin", "end", "again").mapInArrow(fingerprints, f"print long, member long, windows array<{window}>")
-    shared = places.groupBy("print").agg(F.count("*").alias("texts")).where("texts > 1").select("print")
+    # Written first, the counted sides are dealt anew for their joins, and Spark can split what a very common line or passage brings together.
+    shared = cut(places.groupBy("print").agg(F.count("*").alias("texts")).where("texts > 1").select("print"))
     # A text's own first place of a window; it stays in the smallest text that has it.
     opening = places.join(shared, "print").select("member", F.inline(F.filter("windows", lambda w: ~w["again"]))).drop("again")
     opening = cut(opening)
-    origins = opening.groupBy("key").agg(F.min("member").alias("source"), F.count("*").alias("texts")).where("texts > 1").drop("texts")
+    origins = cut(opening.groupBy("key").agg(F.min("member").alias("source"), F.count("*").alias("texts")).where("texts > 1").drop("texts"))
     later = opening.join(origins, "key").where("member != source").select("member", "begin", "end")
     repeated = places.select("member", F.inline(F.filter("windows", lambda w: w["again"]))).select("member", "begin", "end")
     found = later.union(repeated)
