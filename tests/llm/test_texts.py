@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.byte_pairs import BytePairs, Coder, Prefixes, encode_texts
 from tillflow.llm.isolation import anomaly, fit_forest
-from tillflow.llm.language import fit_languages, language_of
+from tillflow.llm.language import LanguageModel, fit_languages, language_of
+from tillflow.llm.near_duplicates import near_duplicates
 from tillflow.llm.packing import cut_tokens, pack, plan_best_fit, token_pieces
 from tillflow.llm.quality_rules import fit_rules, judge
 from tillflow.llm.quality_score import feature_scale, fit_score, isotonic, quality_score
+from tillflow.llm.repeated_lines import without_repeated_lines
 from tillflow.llm.statistics import COUNTS, count_texts, features, text_counts
 from tillflow.llm.token_lengths import CONTEXT_LIMITS_SQL, context_limits, token_counts
 from tillflow.llm.url_rules import UrlRule, RuleAutomaton, judge_urls, rule_of
 from tillflow.llm.vocabulary import SPLIT, read_ranks, tokenizer_file
+from tillflow.session import BATCH_BYTES
 
 ODD_TEXTS = [
     None, "", " ", "\n", "\n\n \n", "a", "a b", "a b c a b c", "a\na\n a\n\n\na", "  x\ty  é", "a a a a a", "don't WE'LL 's",
@@ -192,6 +195,36 @@ def test_a_text_gets_one_answer_whatever_lies_beside_it(spark):
     assert told.distinct().count() == 1
 
 
+@pytest.mark.parametrize(
+    "prepare",
+    [
+        lambda docs: fit_languages(docs.withColumn("lang", F.lit("xx"))),
+        lambda docs: language_of(F.col("text"), LanguageModel()),
+        lambda docs: text_counts(F.col("text")),
+        without_repeated_lines,
+        near_duplicates,
+        token_pieces,
+    ],
+)
+def test_long_texts_reach_python_in_small_batches(spark, prepare):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes])], names=["size"])
+
+    spark.conf.unset(BATCH_BYTES)
+    prepare(documents(spark, ["a b", "c d"]))
+    long = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+    found = [r["size"] for r in long.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) >= 30_000_000 and max(found) < 5_000_000
+
+
+def test_a_session_keeps_its_own_batch_size(spark):
+    spark.conf.set(BATCH_BYTES, "1m")
+    text_counts(F.col("text"))
+    assert spark.conf.get(BATCH_BYTES) == "1m"
+    spark.conf.unset(BATCH_BYTES)
+
+
 def test_copies_leave_room_for_a_language(spark):
     dice = np.random.default_rng(11)
     sounds = {"xx": ["ka", "ti", "mo"], "yy": ["ta", "ki", "mu"]}

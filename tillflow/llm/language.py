@@ -14,11 +14,12 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm import words
 from tillflow.llm.samples import lot
+from tillflow.session import bound_text_batches
 
 BUCKETS = 1 << 15
 SIZES = (2, 3, 4)
@@ -83,6 +84,7 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", texts
     answers. Without rows, every text's language is unknown, and a single
     language is taken for that of every text with letters.
     """
+    bound_text_batches(docs.sparkSession)
     known = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null and text is not null")
     known = known.withColumn("name", F.xxhash64("text"))
     counts = {r["lang"]: r["count"] for r in known.select("lang", "name").distinct().groupBy("lang").count().collect()}
@@ -181,6 +183,7 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     and where the model knows no language. ``accepted`` is false for those
     and for scores below the model's threshold.
     """
+    bound_text_batches(SparkSession.active())
     letter = regex.compile(r"\p{L}")
 
     def tell(column: pa.Array) -> pa.Array:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tillflow.llm import cells, words
 from tillflow.llm.components import components
 from tillflow.llm.lineage import cut
+from tillflow.session import bound_text_batches
 
 THRESHOLD = 0.8
 # 24 bands of 4 values: a pair at the threshold shares no band once in 300,000 times.
@@ -202,6 +203,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", thr
     once; if their texts differ, one of them stands for all, the same in
     every run.
     """
+    bound_text_batches(docs.sparkSession)
     source = docs.select(F.col(id).cast("long").alias("member"), F.col(text).alias("text")).where("member is not null")
     sketches = cut(source.mapInArrow(sketch_texts, "member long, name long, more long, shingles long, values binary"))
     named = sketches.groupBy("member").agg(

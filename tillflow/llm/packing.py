@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.lineage import cut
 from tillflow.llm.vocabulary import SPLIT, read_ranks, tokenizer_file
+from tillflow.session import bound_text_batches
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
@@ -39,6 +40,7 @@ def token_pieces(docs: DataFrame, id: str = "doc_id", text: str = "text", ranks_
     little-endian 32-bit integers with ``keep_ids``. A null text is an empty
     one, which has the end token alone. Ids may be null or repeated.
     """
+    bound_text_batches(docs.sparkSession)
     ranks = read_ranks(ranks_path or tokenizer_file("byte_bpe_50k.tiktoken"))
     kind = docs.schema[id].dataType.simpleString()
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillflow.llm import words
 from tillflow.llm.lineage import cut
+from tillflow.session import bound_text_batches
 
 RUN_WORDS = 50
 
@@ -140,6 +141,7 @@ def without_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "tex
     Of different texts under one id, one takes part and the others stay as
     they are; equal rows are treated alike. Other columns pass through.
     """
+    bound_text_batches(docs.sparkSession)
     name = F.xxhash64(F.col(text))
     source = docs.select(F.col(id).cast("long").alias("member"), name.alias("name"), F.col(text).alias("text")).where("member is not null")
     table = cut(source.mapInArrow(line_table(run_words), LINES).where("size(key) > 0").dropDuplicates(["member"]))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm import words
+from tillflow.session import bound_text_batches
 
 COUNTS = [
     "n_words",  # runs of characters other than ASCII blanks
@@ -106,6 +108,7 @@ def features(counts: np.ndarray) -> np.ndarray:
 
 def text_counts(text):
     """Column: the counts of a text as a struct."""
+    bound_text_batches(SparkSession.active())
 
     def count(column: pa.Array) -> pa.Array:
         return pa.StructArray.from_arrays([pa.array(x) for x in count_texts(column).T], names=COUNTS)
